@@ -47,7 +47,7 @@ def int32_value(token: Column) -> Column:
     digits = F.regexp_extract(token, "^[+-]?0*([0-9]+)$", 1)
     signed = F.concat(F.when(token.startswith("-"), F.lit("-")).otherwise(F.lit("")), digits)
     value = F.when((digits != "") & (F.length(digits) <= 10), signed.cast("bigint"))
-    return F.when(value.between(INT_MIN, INT_MAX), value)
+    return F.when((value >= INT_MIN) & (value <= INT_MAX), value)
 
 
 def classify_pairs(df, col: str = "line"):
@@ -55,22 +55,25 @@ def classify_pairs(df, col: str = "line"):
 
     ``status`` is 'valid', 'blank' (no token), 'bad_first' or 'bad_second'.
     Keys are null unless the line is valid; a missing second token is 0.
+    Each step is its own column, so no token is extracted or converted twice.
     """
     line = F.col(col)
-    tokens = df.withColumn("_t1", first_token(line)).withColumn("_t2", second_token(line))
-    v1 = int32_value(F.col("_t1"))
-    v2 = int32_value(F.col("_t2"))
-    has2 = F.col("_t2") != ""
+    staged = (
+        df.withColumn("_t1", first_token(line))
+        .withColumn("_t2", second_token(line))
+        .withColumn("_v1", int32_value(F.col("_t1")))
+        .withColumn("_v2", int32_value(F.col("_t2")))
+    )
     status = (
         F.when(F.col("_t1") == "", F.lit(BLANK))
-        .when(v1.isNull(), F.lit(BAD_FIRST))
-        .when(has2 & v2.isNull(), F.lit(BAD_SECOND))
+        .when(F.col("_v1").isNull(), F.lit(BAD_FIRST))
+        .when((F.col("_t2") != "") & F.col("_v2").isNull(), F.lit(BAD_SECOND))
         .otherwise(F.lit(VALID))
     )
-    ok = status == VALID
+    ok = F.col("status") == VALID
     return (
-        tokens.withColumn("status", status)
-        .withColumn("first_key", F.when(ok, v1.cast("int")))
-        .withColumn("second_key", F.when(ok, F.coalesce(v2, F.lit(0)).cast("int")))
-        .drop("_t1", "_t2")
+        staged.withColumn("status", status)
+        .withColumn("first_key", F.when(ok, F.col("_v1").cast("int")))
+        .withColumn("second_key", F.when(ok, F.coalesce(F.col("_v2"), F.lit(0)).cast("int")))
+        .drop("_t1", "_t2", "_v1", "_v2")
     )

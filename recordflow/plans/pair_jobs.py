@@ -108,3 +108,73 @@ def secondary_sort_report(spark: SparkSession, base: str) -> DataFrame:
     report = ordering.grouped_report(valid_pairs(spark, base), "first_key", "second_key", SORT_SHARDS)
     write_report(report, work_dir(spark, "sort-report"), mode="error")
     return report
+
+
+RANGE_SHARDS = 16  # shards of the global sort
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 42
+MERGE_CUTOFF = "2026-04-15 00:00:00"  # rows landed from here on are merged into published groups
+
+
+def total_order_sort(spark: SparkSession, base: str) -> DataFrame:
+    """Sort all pairs into 16 ordered shard files and return the rows as read back."""
+    from recordflow.operators import ranges
+
+    placed = ranges.total_order_sort(valid_pairs(spark, base), RANGE_SHARDS)
+    out = work_dir(spark, "total-order")
+    placed.select("first_key", "second_key", "shard").write.mode("error").parquet(out)
+    return spark.read.parquet(out)
+
+
+def exact_range_shard_bounds(spark: SparkSession, base: str) -> DataFrame:
+    from recordflow.operators import ranges
+
+    return ranges.exact_bounds_frame(valid_pairs(spark, base), RANGE_SHARDS)
+
+
+def range_shard_bounds(spark: SparkSession, base: str) -> DataFrame:
+    from recordflow.operators import ranges
+
+    return ranges.approx_bounds_frame(valid_pairs(spark, base), RANGE_SHARDS)
+
+
+def sample_pairs(spark: SparkSession, base: str) -> DataFrame:
+    from recordflow.operators import sketches
+
+    return sketches.bernoulli_sample(valid_pairs(spark, base), SAMPLE_FRACTION, SAMPLE_SEED)
+
+
+def approx_distinct_first_keys(spark: SparkSession, base: str) -> DataFrame:
+    from recordflow.operators import sketches
+
+    return sketches.approx_distinct(valid_pairs(spark, base), "first_key")
+
+
+def approx_hot_first_keys(spark: SparkSession, base: str) -> DataFrame:
+    from recordflow.operators import sketches
+
+    return sketches.heavy_hitters(valid_pairs(spark, base).select("first_key"), "first_key", support=0.01)
+
+
+def approx_second_key_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    from recordflow.operators import sketches
+
+    return sketches.group_quantiles(valid_pairs(spark, base), "first_key", "second_key")
+
+
+def incremental_sorted_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the groups of earlier files, then merge the later files into them."""
+    from recordflow.operators import incremental
+
+    lines = pair_lines(spark, base)
+    early = lines.where(F.col("landed_at") < F.lit(MERGE_CUTOFF).cast("timestamp_ntz"))
+    late = lines.where(F.col("landed_at") >= F.lit(MERGE_CUTOFF).cast("timestamp_ntz"))
+    out = work_dir(spark, "incremental-groups")
+
+    def groups(df):
+        parsed = pairs.parse_int_pairs(df.select("src_file", "byte_offset", "line"))
+        return ordering.sorted_groups(parsed, "first_key", "second_key")
+
+    incremental.publish_groups(groups(early), out, "first_key")
+    incremental.merge_groups(spark, out, groups(late), "first_key", "second_keys")
+    return incremental.read_groups(spark, out).select("first_key", "second_keys", "updated_in_merge")

@@ -143,3 +143,25 @@ UNION ALL
 SELECT DISTINCT shard, first_key, 0 AS line_no, repeat('-', 48) AS line FROM p
 """
 )
+
+EXACT_RANGE_SHARD_BOUNDS = (
+    VALID_PAIRS
+    + """
+, n AS (SELECT COUNT(*) AS t FROM pairs),
+ranked AS (SELECT first_key, second_key, ROW_NUMBER() OVER (ORDER BY first_key, second_key) AS rn FROM pairs),
+b AS (SELECT CAST(range AS INTEGER) AS boundary, CAST(floor(range * t / 16) AS BIGINT) AS n_before FROM range(1, 16), n)
+SELECT boundary, first_key AS bound_first, second_key AS bound_second, n_before
+FROM b JOIN ranked ON ranked.rn = b.n_before + 1
+"""
+)
+
+INCREMENTAL_SORTED_GROUPS = (
+    VALID_PAIRS
+    + """
+SELECT first_key, LIST(second_key ORDER BY second_key) AS second_keys,
+       bool_or(landed_at >= TIMESTAMP '2026-04-15 00:00:00') AS updated_in_merge
+FROM pairs GROUP BY first_key
+"""
+)
+
+APPROX_DISTINCT_FIRST_KEYS_EXACT = VALID_PAIRS + "SELECT COUNT(DISTINCT first_key) AS distinct_keys, COUNT(*) AS n_pairs FROM pairs"
