@@ -18,9 +18,6 @@ DELIMS = " \\t\\n\\r\\f"
 FIRST_TOKEN = f"^[{DELIMS}]*([^{DELIMS}]+)"
 SECOND_TOKEN = f"^[{DELIMS}]*[^{DELIMS}]+[{DELIMS}]+([^{DELIMS}]+)"
 
-INT_MIN = -2147483648
-INT_MAX = 2147483647
-
 VALID = "valid"
 BLANK = "blank"
 BAD_FIRST = "bad_first"
@@ -38,16 +35,13 @@ def second_token(line: Column) -> Column:
 
 
 def int32_value(token: Column) -> Column:
-    """The token's value as BIGINT when it is a valid 32-bit int, else null.
+    """The token's value as INT when it is a valid 32-bit int, else null.
 
-    Leading zeros are stripped before the cast, so arbitrarily long zero
-    padding is accepted while any value of more than ten digits is rejected
-    without overflowing.
+    The pattern admits only an optional sign and ASCII digits, so the cast
+    sees nothing else; ``try_cast`` accepts any number of leading zeros and
+    gives null outside the 32-bit range.
     """
-    digits = F.regexp_extract(token, "^[+-]?0*([0-9]+)$", 1)
-    signed = F.concat(F.when(token.startswith("-"), F.lit("-")).otherwise(F.lit("")), digits)
-    value = F.when((digits != "") & (F.length(digits) <= 10), signed.cast("bigint"))
-    return F.when((value >= INT_MIN) & (value <= INT_MAX), value)
+    return F.when(token.rlike("^[+-]?[0-9]+$"), token.try_cast("int"))
 
 
 def classify_pairs(df, col: str = "line"):
@@ -73,7 +67,7 @@ def classify_pairs(df, col: str = "line"):
     ok = F.col("status") == VALID
     return (
         staged.withColumn("status", status)
-        .withColumn("first_key", F.when(ok, F.col("_v1").cast("int")))
-        .withColumn("second_key", F.when(ok, F.coalesce(F.col("_v2"), F.lit(0)).cast("int")))
+        .withColumn("first_key", F.when(ok, F.col("_v1")))
+        .withColumn("second_key", F.when(ok, F.coalesce(F.col("_v2"), F.lit(0))))
         .drop("_t1", "_t2", "_v1", "_v2")
     )

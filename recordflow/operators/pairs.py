@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 from recordflow.functions.tokens import BAD_FIRST, BAD_SECOND, BLANK, VALID, classify_pairs
 
 
+def keep_rows(df: DataFrame, keep, cols) -> DataFrame:
+    """Rows of ``df`` where ``keep`` holds, projected to ``cols``.
+
+    The selection is a generator rather than a filter: a filter on a derived
+    column is pushed below the projection that derives it and re-evaluates
+    the whole token classification there, doubling the regex work per line.
+    """
+    return df.select(F.inline(F.filter(F.array(F.struct(*cols)), lambda _: keep)))
+
+
 def parse_int_pairs(df: DataFrame, col: str = "line", strict: bool = False) -> DataFrame:
     """Valid lines as ``first_key INT, second_key INT``; the text column is dropped.
 
@@ -30,17 +40,15 @@ def parse_int_pairs(df: DataFrame, col: str = "line", strict: bool = False) -> D
         )
     else:
         keep = status == VALID
-    return classified.where(keep).drop("status", col)
+    cols = [c for c in classified.columns if c not in ("status", col)]
+    return keep_rows(classified, keep, cols)
 
 
 def quarantine_pair_lines(df: DataFrame, col: str = "line") -> DataFrame:
     """Malformed lines, unchanged, with ``reason`` 'bad_first' or 'bad_second'."""
-    classified = classify_pairs(df, col)
-    return (
-        classified.where(F.col("status").isin(BAD_FIRST, BAD_SECOND))
-        .withColumnRenamed("status", "reason")
-        .drop("first_key", "second_key")
-    )
+    classified = classify_pairs(df, col).withColumnRenamed("status", "reason")
+    cols = [c for c in classified.columns if c not in ("first_key", "second_key")]
+    return keep_rows(classified, F.col("reason").isin(BAD_FIRST, BAD_SECOND), cols)
 
 
 def line_counts(df: DataFrame, col: str = "line") -> DataFrame:

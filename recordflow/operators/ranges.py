@@ -1,7 +1,7 @@
 """Range shards of ordered pairs: boundaries and a global sort into shards.
 
-Pairs ``(first, second)`` of INTs are packed into one order-preserving BIGINT,
-``first * 2^32 + (second + 2^31)``, so a range boundary is a single value.
+Pairs ``(first, second)`` of INTs are packed into one order-preserving BIGINT
+equal to ``first * 2^32 + (second + 2^31)``, so a range boundary is a single value.
 
 Exact boundaries are found by radix selection instead of a full sort: each pass
 counts the rows per 16-bit digit of the packed key, restricted to the digit
@@ -23,8 +23,13 @@ EXACT_LIMIT = 200_000  # candidate rows below which exact values are counted dir
 
 
 def pack(first: Column, second: Column) -> Column:
-    """Order-preserving BIGINT of an INT pair."""
-    return first.cast("bigint") * F.lit(TWO_32) + (second.cast("bigint") + F.lit(TWO_31))
+    """Order-preserving BIGINT of an INT pair, built with bit operations only.
+
+    The high word is the first value; the low word is the second value in
+    offset binary (sign bit flipped), which orders like the signed value.
+    """
+    low = second.cast("bigint").bitwiseAND(F.lit(TWO_32 - 1)).bitwiseXOR(F.lit(TWO_31))
+    return F.shiftleft(first.cast("bigint"), 32).bitwiseOR(low)
 
 
 def unpack(value: int) -> tuple[int, int]:
