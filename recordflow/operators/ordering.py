@@ -57,12 +57,17 @@ def sorted_groups(df: DataFrame, group_by: str, value: str, name: str | None = N
     a hot group ships one row per distinct value instead of one per record; the
     list is expanded from the sorted counts at the end.
     """
-    name = name or f"{value}s"
     counted = df.groupBy(group_by, value).agg(F.count(F.lit(1)).alias("_n"))
+    return groups_from_counts(counted, group_by, value, "_n", name)
+
+
+def groups_from_counts(counted: DataFrame, group_by: str, value: str, count: str, name: str | None = None) -> DataFrame:
+    """Sorted value lists from ``(group, value, count)`` rows, each value repeated ``count`` times."""
+    name = name or f"{value}s"
     runs = counted.groupBy(group_by).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(value), F.col("_n")))).alias("_runs")
+        F.array_sort(F.collect_list(F.struct(F.col(value), F.col(count).alias("_c")))).alias("_runs")
     )
-    expanded = F.flatten(F.transform("_runs", lambda r: F.array_repeat(r[value], r["_n"].cast("int"))))
+    expanded = F.flatten(F.transform("_runs", lambda r: F.array_repeat(r[value], r["_c"].cast("int"))))
     return runs.select(group_by, expanded.alias(name))
 
 

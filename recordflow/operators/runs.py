@@ -56,7 +56,7 @@ def final_records(job_runs: DataFrame, run_records: DataFrame, modes=ALL_MODES)
         .groupBy(F.col("target").alias("_t"), F.col("part_key").alias("_p"))
         .agg(F.max("seq").alias("_pub"))
     )
-    on = (recs["target"] == published["_t"]) & recs["part_key"].eqNullSafe(published["_p"])
+    on = (F.col("target") == F.col("_t")) & F.col("part_key").eqNullSafe(F.col("_p"))
     survived = (
         recs.join(resets, "target", "left")
         .join(published, on, "left")

@@ -101,7 +101,7 @@ def replay_statements(statements: DataFrame, kinds=(OVERWRITE, APPEND, INSERT))
         .groupBy("part_x", "part_y")
         .agg(F.max(F.struct("issued_at", "stmt_id")).alias("_last"))
     )
-    on = rows["x"].eqNullSafe(last["part_x"]) & rows["y"].eqNullSafe(last["part_y"])
+    on = F.col("x").eqNullSafe(F.col("part_x")) & F.col("y").eqNullSafe(F.col("part_y"))
     kept = rows.join(last, on, "left").where(F.col("_last").isNull() | (F.col("_at") >= F.col("_last")))
     return kept.select("i", "x", "y")
 
