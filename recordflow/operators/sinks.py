@@ -119,3 +119,24 @@ def publish(
     )
     if mark_success_file:
         mark_success(df, path)
+
+
+def has_success_marker(df: DataFrame, path: str) -> bool:
+    fs, jpath = hadoop_fs(df.sparkSession, path)
+    return bool(fs.exists(jpath.suffix("/" + SUCCESS)))
+
+
+def restartable_write(df: DataFrame, path: str, write) -> bool:
+    """Run ``write(df, path)`` so that a stop part-way and a restart give one run's output.
+
+    A target with a success marker holds a committed run, which is reused
+    (returns False).  Otherwise staging left by a stopped run is removed and
+    the whole output is redone with overwrite; Spark's commit protocol keeps
+    task output out of the target until the job commits and writes the
+    marker last, so readers never see partial or doubled output.
+    """
+    if has_success_marker(df, path):
+        return False
+    remove_stale_staging(df, path)
+    write(df, path)
+    return True

@@ -178,3 +178,59 @@ def incremental_sorted_groups(spark: SparkSession, base: str) -> DataFrame:
     incremental.publish_groups(groups(early), out, "first_key")
     incremental.merge_groups(spark, out, groups(late), "first_key", "second_keys")
     return incremental.read_groups(spark, out).select("first_key", "second_keys", "updated_in_merge")
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """Report lines read back from the per-shard text files: ``shard, first_key, line_no, line``.
+
+    The shard is the part file's number.  Value lines give the key and value;
+    each group's values are numbered in ascending order, and every group must
+    be preceded by one separator in its file, which is checked per shard.
+    """
+    from recordflow.operators.ordering import SEPARATOR
+
+    raw = spark.read.text(path, lineSep="\n").select(
+        F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("int").alias("shard"),
+        F.col("value").alias("line"),
+    )
+    values = raw.where(F.col("line") != SEPARATOR).select(
+        "shard",
+        F.split("line", "\t")[0].cast("int").alias("first_key"),
+        F.split("line", "\t")[1].cast("int").alias("second_key"),
+        "line",
+    )
+    from pyspark.sql import Window
+
+    numbered = values.withColumn(
+        "line_no", F.row_number().over(Window.partitionBy("shard", "first_key").orderBy("second_key")).cast("bigint")
+    )
+    groups = numbered.where(F.col("line_no") == 1).select("shard", "first_key")
+    seps = raw.where(F.col("line") == SEPARATOR).groupBy("shard").agg(F.count(F.lit(1)).alias("_s"))
+    check = groups.groupBy("shard").agg(F.count(F.lit(1)).alias("_g")).join(seps, "shard", "full")
+    mismatch = check.where(~F.coalesce(F.col("_g"), F.lit(0)).eqNullSafe(F.coalesce(F.col("_s"), F.lit(0))))
+    if mismatch.limit(1).count():
+        raise RuntimeError(f"report at {path} has groups without a separator or separators without a group")
+    separators = groups.select("shard", "first_key", F.lit(0).cast("bigint").alias("line_no"), F.lit(SEPARATOR).alias("line"))
+    return numbered.select("shard", "first_key", "line_no", "line").unionByName(separators)
+
+
+def restart_secondary_sort_report(spark: SparkSession, base: str) -> DataFrame:
+    """The sort job stopped part-way and restarted; returns the report as read from its files.
+
+    The first run fails in the task of the last shard after the other shards'
+    tasks have written their output; the restart finds no success marker,
+    removes the staging and redoes the job.
+    """
+    from recordflow.operators.sinks import restartable_write, write_report
+
+    report = ordering.grouped_report(valid_pairs(spark, base), "first_key", "second_key", SORT_SHARDS)
+    out = work_dir(spark, "sort-report-restart")
+    stop = F.when(F.col("shard") == SORT_SHARDS - 1, F.raise_error(F.lit("stopped part-way"))).otherwise(F.col("line"))
+    try:
+        write_report(report.withColumn("line", stop), out, mode="overwrite")
+    except Exception as stopped:
+        if "stopped part-way" not in str(stopped):
+            raise
+    restartable_write(report, out, lambda df, path: write_report(df, path, mode="overwrite"))
+    restartable_write(report, out, lambda df, path: write_report(df, path, mode="overwrite"))
+    return read_report(spark, out)

@@ -103,3 +103,23 @@ def test_secondary_sort_plan_has_one_exchange(spark):
     parsed = pairs.parse_int_pairs(_lines(spark, FIXTURE_LINES))
     plan = ordering.secondary_sort(parsed, "first_key", "second_key")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_restarted_report_equals_one_run(spark, base):
+    assert_same_rows(pair_jobs.restart_secondary_sort_report(spark, base), pair_sql.SECONDARY_SORT_REPORT, base)
+
+
+def test_restart_removes_stale_staging_and_reuses_commit(spark, scratch):
+    import os
+
+    from recordflow.operators.sinks import restartable_write, write_lines
+
+    df = spark.createDataFrame([("a",), ("b",)], "line string")
+    out = scratch + "/job"
+    stale = out + "/_temporary/0/task_202001010000_0001_m_000000"
+    os.makedirs(stale)
+    open(stale + "/part-stale", "w").write("stale\n")
+    assert restartable_write(df, out, lambda d, p: write_lines(d, p, mode="overwrite"))
+    assert not restartable_write(df, out, lambda d, p: write_lines(d, p, mode="overwrite"))
+    assert sorted(r.value for r in spark.read.text(out).collect()) == ["a", "b"]
+    assert not os.path.exists(out + "/_temporary")
