@@ -119,3 +119,40 @@ def mysql_fields(line: Column) -> Column:
         return F.when(f != "", f)
 
     return F.transform(F.split(marked, "\t", -1), unescape)
+
+
+# Null as the CSV library's MYSQL format prints it.
+MYSQL_NULL = "\\N"
+
+
+def _printer_quoted(text: Column, delimiter: str, first: bool) -> Column:
+    """A field as the CSV library's minimal-quoting printer writes it.
+
+    Differences from :func:`quote_field`: an empty field is quoted only when
+    it starts the record; the first field is also quoted when its first
+    character is not an ASCII letter or digit; null is written as nothing.
+    """
+    head = F.substring(text, 1, 1)
+    needs = (
+        text.contains(delimiter)
+        | text.contains('"')
+        | text.contains("\r")
+        | text.contains("\n")
+        | (head <= F.lit("#"))
+        | (F.substring(text, -1, 1) <= F.lit(" "))
+    )
+    if first:
+        needs = (text == "") | ~head.rlike("^[0-9A-Za-z]$") | needs
+    else:
+        needs = (text != "") & needs
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), F.lit("")).when(needs, quoted).otherwise(text)
+
+
+def printer_record(texts: list[Column], d: Dialect) -> Column:
+    """One record exactly as the CSV library (version 1.2) prints it, without its end."""
+    if d.quoted:
+        fields = [_printer_quoted(t, d.delimiter, i == 0) for i, t in enumerate(texts)]
+    else:
+        fields = [F.when(t.isNull(), F.lit(MYSQL_NULL)).otherwise(escape_field(t)) for t in texts]
+    return F.concat_ws(d.delimiter, *fields)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.delimited import DIALECTS, dialect, field_text, mysql_fields, record
+from recordflow.functions.delimited import DIALECTS, dialect, field_text, mysql_fields, printer_record, record
 from recordflow.operators.sinks import save
 
 _NULL_MARK = "null"
@@ -24,21 +24,32 @@ def field_texts(df: DataFrame, columns=None, timestamp_format: str | None = None
     return df.select(*[field_text(c, types[c], **kwargs).alias(c) for c in columns])
 
 
-def export_records(df: DataFrame, dialect_name: str, keep=(), timestamp_format: str | None = None) -> DataFrame:
-    """``record`` per row in the dialect, plus the columns named in ``keep``."""
+def export_records(
+    df: DataFrame, dialect_name: str, keep=(), timestamp_format: str | None = None, exact_printer: bool = False
+) -> DataFrame:
+    """``record`` per row in the dialect, plus the columns named in ``keep``.
+
+    With ``exact_printer`` the record is byte for byte what the CSV library's
+    printer writes (see :func:`recordflow.functions.delimited.printer_record`).
+    """
     d = dialect(dialect_name)
     texts = field_texts(df, timestamp_format=timestamp_format)
-    rec = record([F.col(c) for c in texts.columns], d)
+    build = printer_record if exact_printer else record
+    rec = build([F.col(c) for c in texts.columns], d)
     kept = [F.col(k).alias(f"_keep_{k}") for k in keep]
     out = df.select(*kept, *[field_text(c, t).alias(c) for c, t in ((f.name, f.dataType) for f in df.schema.fields)])
     out = out.select(*[F.col(f"_keep_{k}").alias(k) for k in keep], rec.alias("record"))
     return out.withColumn("dialect", F.lit(d.name))
 
 
-def export_delimited(df: DataFrame, path: str, dialect_name: str, mode: str = "error", timestamp_format=None) -> None:
+def export_delimited(
+    df: DataFrame, path: str, dialect_name: str, mode: str = "error", timestamp_format=None, exact_printer=False
+) -> None:
     """Write ``df`` as records of one dialect, no header, records ended by the dialect."""
     d = dialect(dialect_name)
-    records = export_records(df, d.name, timestamp_format=timestamp_format).select(F.col("record").alias("value"))
+    records = export_records(df, d.name, timestamp_format=timestamp_format, exact_printer=exact_printer).select(
+        F.col("record").alias("value")
+    )
     save(records, path, "text", mode, lineSep=d.record_end)
 
 

@@ -48,6 +48,16 @@ def export_delimited(spark: SparkSession, base: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).select("dialect", "customer_id", "record")
 
 
+def csv_byte_identical_export(spark: SparkSession, base: str) -> DataFrame:
+    """Every customer row in each dialect exactly as the CSV library's printer writes it; files too."""
+    df = customers(spark, base)
+    out = work_dir(spark, "delimited-exact")
+    for name in delimited.dialect_names():
+        delimited.export_delimited(df, f"{out}/{name}", name, exact_printer=True)
+    parts = [delimited.export_records(df, n, keep=["customer_id"], exact_printer=True) for n in delimited.dialect_names()]
+    return reduce(DataFrame.unionByName, parts).select("dialect", "customer_id", "record")
+
+
 def export_delimited_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Write each dialect, parse the files back and return the fields as text."""
     df = customers(spark, base)

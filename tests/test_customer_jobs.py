@@ -110,3 +110,22 @@ def test_codec_extensions(spark, scratch):
     with pytest.raises(ValueError):
         write_compressed(lines, f"{scratch}/zstd", codec="zstd")
     assert not os.path.exists(f"{scratch}/zstd")
+
+
+PRINTER = {
+    "DEFAULT": ['hello,"aaa""/aa","b,""""""""""""""b"', '"",," x "', 'a\tb,c\\d,"e\nf"', '"-1","#x",é'],
+    "TDF": ['hello\t"aaa""/aa"\t"b,""""""""""""""b"', '""\t\t" x "', '"a\tb"\tc\\d\t"e\nf"', '"-1"\t"#x"\té'],
+    "MYSQL": ['hello\taaa"/aa\tb,"""""""b', "\t\\N\t x ", "a\\\tb\tc\\\\d\te\\nf", "-1\t#x\té"],
+}
+
+
+@pytest.mark.parametrize("name", list(PRINTER))
+def test_printer_records(spark, name):
+    df = spark.createDataFrame(ROWS, "a string, b string, c string")
+    recs = delimited.export_records(df, name, exact_printer=True).collect()
+    assert [r.record for r in recs] == PRINTER[name]
+
+
+def test_printer_leaves_inner_empty_fields_unquoted(spark):
+    df = spark.createDataFrame([("x", "", None)], "a string, b string, c string")
+    assert delimited.export_records(df, "DEFAULT", exact_printer=True).collect()[0].record == "x,,"
