@@ -72,12 +72,16 @@ def groups_from_counts(counted: DataFrame, group_by: str, value: str, count: str
 
 
 def group_sizes(df: DataFrame, group_by: str, value: str) -> DataFrame:
-    """Per group: pair count, smallest and largest value, share of all rows."""
+    """Per group: pair count, smallest and largest value, share of all rows.
+
+    The per-group sizes are checkpointed, so the total behind every share is
+    summed from them rather than by a second pass over the input.
+    """
     sizes = df.groupBy(group_by).agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.min(value).alias("min_second"),
         F.max(value).alias("max_second"),
-    )
+    ).checkpoint()
     total = sizes.agg(F.sum("n_pairs")).scalar()
     return sizes.withColumn("share", F.col("n_pairs") / total)
 

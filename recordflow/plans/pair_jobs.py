@@ -102,12 +102,13 @@ def shard_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def secondary_sort_report(spark: SparkSession, base: str) -> DataFrame:
-    """The sort job: one report file per shard, then the report lines."""
+    """The sort job: one report file per shard; returns the report lines as read from the files."""
     from recordflow.operators.sinks import write_report
 
     report = ordering.grouped_report(valid_pairs(spark, base), "first_key", "second_key", SORT_SHARDS)
-    write_report(report, work_dir(spark, "sort-report"), mode="error")
-    return report
+    out = work_dir(spark, "sort-report")
+    write_report(report, out, mode="error")
+    return read_report(spark, out)
 
 
 RANGE_SHARDS = 16  # shards of the global sort
