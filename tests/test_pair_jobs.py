@@ -123,3 +123,16 @@ def test_restart_removes_stale_staging_and_reuses_commit(spark, scratch):
     assert not restartable_write(df, out, lambda d, p: write_lines(d, p, mode="overwrite"))
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["a", "b"]
     assert not os.path.exists(out + "/_temporary")
+
+
+def test_report_plan_has_one_exchange(spark):
+    parsed = pairs.parse_int_pairs(_lines(spark, FIXTURE_LINES))
+    report = ordering.grouped_report(parsed, "first_key", "second_key", shards=3)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_parse_stays_in_the_jvm(spark, base):
+    plan = pair_jobs.valid_pairs(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
+    assert "ReadSchema: struct<src_file:string,byte_offset:bigint,line:string>" in plan
