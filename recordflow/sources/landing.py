@@ -40,12 +40,20 @@ _BATCH_ROWS = 8192
 
 
 def binary_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """A listing of the files under ``path`` read with Spark's ``binaryFile`` source."""
+    """A listing of the files under folder ``path`` read with Spark's ``binaryFile`` source.
+
+    Without ``recursive`` only the folder's own files are kept.  Spark's file
+    listing already leaves out names starting with '_' or '.'.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    if not recursive:
+        from recordflow.session import hadoop_fs
+
+        fs, jpath = hadoop_fs(spark, path)
+        folder = fs.makeQualified(jpath).toString().rstrip("/")
+        files = files.where(F.regexp_extract("path", "^(.*)/[^/]*$", 1) == F.lit(folder))
     return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", str(recursive).lower())
-        .load(path)
-        .select(
+        files.select(
             F.regexp_replace("path", "^file:", "").alias("path"),
             F.lit(False).alias("is_dir"),
             F.col("length").alias("size_bytes"),
