@@ -24,7 +24,7 @@ def test_listing_jobs_match_sql(spark, base, name, sql):
     assert_same_rows(getattr(landing_jobs, name)(spark, base), sql, base)
 
 
-def _reference_lines(base):
+def _plain_python_lines(base):
     """Lines of every data file by a direct, unoptimised reading of the rules."""
     t = pq.read_table(f"{base}/landing_files.parquet").to_pylist()
     out = []
@@ -48,8 +48,8 @@ def _reference_lines(base):
     return out
 
 
-def test_lines_match_reference_reader(spark, base):
-    want = Counter(_reference_lines(base))
+def test_lines_match_plain_python_reader(spark, base):
+    want = Counter(_plain_python_lines(base))
     got = rows_of_spark(landing_jobs.lines(spark, base))
     assert got == want
 
@@ -60,7 +60,7 @@ def test_count_and_profile_laws(spark, base):
         assert r.n_lines == r.n_lf + r.n_crlf + r.n_cr + (1 if r.unterminated else 0)
     total = landing_jobs.count_rows(spark, base).collect()[0]
     assert total.n_files == len(prof)
-    assert total.n_rows == len(_reference_lines(base))
+    assert total.n_rows == len(_plain_python_lines(base))
 
 
 def test_split_and_quarantine_cover_every_line(spark, base):
