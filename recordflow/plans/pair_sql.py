@@ -165,3 +165,8 @@ FROM pairs GROUP BY first_key
 )
 
 APPROX_DISTINCT_FIRST_KEYS_EXACT = VALID_PAIRS + "SELECT COUNT(DISTINCT first_key) AS distinct_keys, COUNT(*) AS n_pairs FROM pairs"
+
+STREAM_PAIR_COUNTS = (
+    VALID_PAIRS
+    + "SELECT first_key, COUNT(*) AS n_pairs, MAX(landed_at) AS last_landed_at FROM pairs GROUP BY first_key"
+)

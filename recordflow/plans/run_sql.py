@@ -42,3 +42,46 @@ JOIN run_records r USING (run_id, attempt)
 WHERE j.status IN ('failed', 'killed')
 GROUP BY j.run_id, j.attempt, j.target
 """
+
+_ORDERED = """
+WITH a AS (
+  SELECT DISTINCT ON (run_id, attempt) *, lower(trim(save_mode)) AS mode FROM job_runs
+), e AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY target ORDER BY finished_at NULLS LAST, run_id) AS seq
+  FROM a WHERE status = 'succeeded' AND mode IN ('append', 'overwrite', 'error', 'ignore', 'publish')
+), ap AS (
+  SELECT * FROM e WHERE seq = 1 OR mode IN ('append', 'overwrite', 'publish')
+)
+"""
+
+RUN_OUTCOMES = (
+    _ORDERED
+    + """
+, per_run AS (SELECT run_id, COUNT(DISTINCT attempt)::INTEGER AS n_attempts, MAX(attempt) AS final_attempt FROM a GROUP BY run_id),
+recs AS (SELECT run_id, attempt, COUNT(*) AS n FROM run_records GROUP BY run_id, attempt)
+SELECT p.run_id, p.n_attempts, p.final_attempt,
+  CASE WHEN f.status <> 'succeeded' THEN 'not_committed'
+       WHEN f.mode IS NULL OR f.mode NOT IN ('append', 'overwrite', 'error', 'ignore', 'publish') THEN 'bad_mode'
+       WHEN f.mode = 'error' AND e.seq > 1 THEN 'rejected_exists'
+       WHEN f.mode = 'ignore' AND e.seq > 1 THEN 'skipped_exists'
+       ELSE 'applied' END AS outcome,
+  COALESCE(recs.n, 0)::BIGINT AS n_records
+FROM per_run p JOIN a f ON f.run_id = p.run_id AND f.attempt = p.final_attempt
+LEFT JOIN e ON e.run_id = f.run_id AND e.attempt = f.attempt
+LEFT JOIN recs ON recs.run_id = f.run_id AND recs.attempt = f.attempt
+"""
+)
+
+TARGET_STATUS = f"""
+WITH fin AS ({REPLAY_OUTPUT_RUNS}),
+c AS (SELECT target, COUNT(*) AS n_records, COUNT(DISTINCT COALESCE(part_key, chr(0))) AS n_partitions FROM fin GROUP BY target),
+s AS ({_ORDERED}
+  , ow AS (SELECT target, MAX(seq) AS last_ow FROM ap WHERE mode = 'overwrite' GROUP BY target)
+  SELECT ap.target, arg_max(ap.run_id, ap.seq) AS last_run_id,
+         bool_or(ap.seq >= COALESCE(ow.last_ow, 0) AND COALESCE(ap.mark_success, TRUE)) AS marker
+  FROM ap LEFT JOIN ow USING (target) GROUP BY ap.target),
+t AS (SELECT DISTINCT target FROM job_runs)
+SELECT t.target, s.last_run_id IS NOT NULL AS "exists", COALESCE(c.n_records, 0)::BIGINT AS n_records,
+       COALESCE(c.n_partitions, 0)::BIGINT AS n_partitions, s.last_run_id, COALESCE(s.marker, FALSE) AS has_success_marker
+FROM t LEFT JOIN s USING (target) LEFT JOIN c USING (target)
+"""

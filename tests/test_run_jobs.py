@@ -113,3 +113,13 @@ def test_job_matches_sql(spark, base, name):
     from tests.conftest import assert_same_rows
 
     assert_same_rows(getattr(run_jobs, name)(spark, base), getattr(run_sql, name.upper()), base)
+
+
+@pytest.mark.parametrize("name", ["run_outcomes", "target_status"])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_audits_match_sql(spark, name, sf):
+    from recordflow.plans import run_sql
+    from tests.conftest import assert_same_rows, data_dir
+
+    base = data_dir(sf)
+    assert_same_rows(getattr(run_jobs, name)(spark, base), getattr(run_sql, name.upper()), base)
