@@ -129,3 +129,12 @@ def test_printer_records(spark, name):
 def test_printer_leaves_inner_empty_fields_unquoted(spark):
     df = spark.createDataFrame([("x", "", None)], "a string, b string, c string")
     assert delimited.export_records(df, "DEFAULT", exact_printer=True).collect()[0].record == "x,,"
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_export_matches_sql(spark, sf):
+    from recordflow.plans.customer_sql_export import EXPORT_DELIMITED
+    from tests.conftest import data_dir
+
+    base = data_dir(sf)
+    assert_same_rows(customer_jobs.export_delimited(spark, base), EXPORT_DELIMITED, base)
