@@ -80,3 +80,28 @@ def read_delimited(spark: SparkSession, path: str, dialect_name: str, columns: l
 
 def dialect_names():
     return list(DIALECTS)
+
+
+def all_dialect_records(df: DataFrame, keep=(), exact_printer: bool = False, names=None) -> DataFrame:
+    """``dialect, record`` in every dialect for each row, from a single pass over ``df``."""
+    names = list(names or DIALECTS)
+    texts = field_texts(df)
+    cols = [F.col(c) for c in texts.columns]
+    build = printer_record if exact_printer else record
+    kept = [field_text(c, t).alias(c) for c, t in ((f.name, f.dataType) for f in df.schema.fields)]
+    staged = df.select(*[F.col(k).alias(f"_keep_{k}") for k in keep], *kept)
+    entries = F.array(*[F.struct(F.lit(n).alias("dialect"), build(cols, DIALECTS[n]).alias("record")) for n in names])
+    return staged.select(*[F.col(f"_keep_{k}").alias(k) for k in keep], F.inline(entries))
+
+
+def write_all_dialects(records: DataFrame, path: str, mode: str = "error") -> None:
+    """Write ``dialect, record`` rows as one folder per dialect (``dialect=<NAME>``) in one job.
+
+    Each record ends with its dialect's record end: the writer ends lines
+    with LF, and CRLF dialects carry the CR at the end of the record.
+    """
+    ends = F.coalesce(
+        *[F.when(F.col("dialect") == n, F.lit(d.record_end[:-1])) for n, d in DIALECTS.items()], F.lit("")
+    )
+    lines = records.select("dialect", F.concat(F.col("record"), ends).alias("value"))
+    save(lines, path, "text", mode, lineSep="\n", partitionBy="dialect")

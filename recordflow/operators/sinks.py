@@ -43,12 +43,15 @@ def remove_stale_staging(df: DataFrame, path: str) -> bool:
     return False
 
 
-def save(df: DataFrame, path: str, format: str = "parquet", mode: str = "error", **options) -> None:
+def save(df: DataFrame, path: str, format: str = "parquet", mode: str = "error", partitionBy=None, **options) -> None:
     """Write ``df`` to ``path`` under append, overwrite, error or ignore semantics."""
     spark_mode = check_mode(mode)
     if spark_mode == "append":
         remove_stale_staging(df, path)
-    df.write.format(format).mode(spark_mode).options(**options).save(path)
+    writer = df.write.format(format).mode(spark_mode).options(**options)
+    if partitionBy:
+        writer = writer.partitionBy(*([partitionBy] if isinstance(partitionBy, str) else partitionBy))
+    writer.save(path)
 
 
 def write_lines(df: DataFrame, path: str, col: str = "line", mode: str = "error", **options) -> None:

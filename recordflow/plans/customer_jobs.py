@@ -39,34 +39,26 @@ def preview(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_delimited(spark: SparkSession, base: str) -> DataFrame:
-    """Every customer row as a record in each dialect; each dialect is also written out."""
-    df = customers(spark, base)
-    out = work_dir(spark, "delimited")
-    for name in delimited.dialect_names():
-        delimited.export_delimited(df, f"{out}/{name}", name)
-    parts = [delimited.export_records(df, name, keep=["customer_id"]) for name in delimited.dialect_names()]
-    return reduce(DataFrame.unionByName, parts).select("dialect", "customer_id", "record")
+    """Every customer row as a record in each dialect; all five are written in one job."""
+    records = delimited.all_dialect_records(customers(spark, base), keep=["customer_id"])
+    delimited.write_all_dialects(records.select("dialect", "record"), work_dir(spark, "delimited"))
+    return records.select("dialect", "customer_id", "record")
 
 
 def csv_byte_identical_export(spark: SparkSession, base: str) -> DataFrame:
     """Every customer row in each dialect exactly as the CSV library's printer writes it; files too."""
-    df = customers(spark, base)
-    out = work_dir(spark, "delimited-exact")
-    for name in delimited.dialect_names():
-        delimited.export_delimited(df, f"{out}/{name}", name, exact_printer=True)
-    parts = [delimited.export_records(df, n, keep=["customer_id"], exact_printer=True) for n in delimited.dialect_names()]
-    return reduce(DataFrame.unionByName, parts).select("dialect", "customer_id", "record")
+    records = delimited.all_dialect_records(customers(spark, base), keep=["customer_id"], exact_printer=True)
+    delimited.write_all_dialects(records.select("dialect", "record"), work_dir(spark, "delimited-exact"))
+    return records.select("dialect", "customer_id", "record")
 
 
 def export_delimited_roundtrip(spark: SparkSession, base: str) -> DataFrame:
-    """Write each dialect, parse the files back and return the fields as text."""
-    df = customers(spark, base)
+    """Write every dialect in one job, parse each folder back and return the fields as text."""
     out = work_dir(spark, "delimited-roundtrip")
+    delimited.write_all_dialects(delimited.all_dialect_records(customers(spark, base)), out)
     parts = []
     for name in delimited.dialect_names():
-        path = f"{out}/{name}"
-        delimited.export_delimited(df, path, name)
-        back = delimited.read_delimited(spark, path, name, CUSTOMER_COLUMNS)
+        back = delimited.read_delimited(spark, f"{out}/dialect={name}", name, CUSTOMER_COLUMNS)
         parts.append(back.select(F.lit(name).alias("dialect"), *CUSTOMER_COLUMNS))
     return reduce(DataFrame.unionByName, parts)
 
