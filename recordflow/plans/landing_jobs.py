@@ -61,19 +61,21 @@ def read_lines_with_offsets(spark: SparkSession, base: str) -> DataFrame:
     return lines(spark, base).select("path", "byte_offset", "line")
 
 
-LINE_COUNT = Observation("landing_line_count")
-
-
 def format_offset_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Each line rendered as ``<byte_offset>,<line>``; the total line count is observed.
+    """Each line rendered as ``<byte_offset>,<line>``, written as text, with the total line count.
 
-    The count is collected by a Spark observation while the rows are produced,
-    so no second pass is needed; read it from ``LINE_COUNT.get`` after an action.
+    The count is gathered by a Spark observation while the lines are written,
+    so it costs no second pass, and is stored beside them in ``_line_count``.
     """
     rendered = lines(spark, base).select(
         "path", "byte_offset", format_lines(["byte_offset", "line"], sep=",").alias("rendered")
     )
-    return rendered.observe(Observation("landing_line_count"), F.count(F.lit(1)).alias("n_lines"))
+    out = work_dir(spark, "offset-lines")
+    observed = Observation("line_count")
+    write_lines(rendered.observe(observed, F.count(F.lit(1)).alias("n_lines")), out, "rendered", "error")
+    total = observed.get["n_lines"]
+    spark.createDataFrame([(total,)], "n_lines bigint").coalesce(1).write.json(f"{out}/_line_count")
+    return rendered
 
 
 def split_key_value(spark: SparkSession, base: str) -> DataFrame:

@@ -34,9 +34,10 @@ def replay_output_runs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def save(spark: SparkSession, base: str) -> DataFrame:
-    """Final contents when only append, overwrite, error and ignore writes are applied."""
+    """Final contents when only append, overwrite, error and ignore writes are applied, stored and read back."""
     final = runs.final_records(job_runs(spark, base), run_records(spark, base), runs.SAVE_MODES)
-    return final.select("target", "run_id", "part_key", "record_key", "payload")
+    stored = _published(spark, final, "saved-targets")
+    return stored.select("target", "run_id", "part_key", "record_key", "payload")
 
 
 def publish(spark: SparkSession, base: str) -> DataFrame:

@@ -108,3 +108,15 @@ def test_kv_groups_sort_by_bytes(spark):
 
     df = spark.createDataFrame([("k", v) for v in ["é", "a", "B", "a"]], "key string, value string")
     assert [list(r.values) for r in sorted_groups(df, "key", "value", name="values").collect()] == [["B", "a", "a", "é"]]
+
+
+def test_offset_lines_report_their_count(spark, base):
+    import glob
+    import json
+
+    rendered = landing_jobs.format_offset_lines(spark, base)
+    root = spark.conf.get("spark.checkpoint.dir")
+    newest = max(glob.glob(f"{root}/recordflow/offset-lines-*"), key=lambda p: __import__("os").path.getmtime(p))
+    count = json.loads(open(glob.glob(newest + "/_line_count/part-*")[0]).read())["n_lines"]
+    assert count == rendered.count() == landing_jobs.lines(spark, base).count()
+    assert spark.read.text(newest).count() == count
