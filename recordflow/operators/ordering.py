@@ -144,3 +144,38 @@ def grouped_report(
     return numbered.select("shard", key, F.explode(entries).alias("_e")).select(
         "shard", key, "_e.line_no", "_e.line"
     )
+
+
+def report_shard_sizes(df: DataFrame, key: str, value: str, shards: int) -> DataFrame:
+    """Per shard 0..n-1: groups, report lines and UTF-8 bytes (LF included) the report file would hold.
+
+    Computed from per-key counts and byte totals with map-side combining, so
+    no report line is built; empty shards are listed with zeros.
+    """
+    text_bytes = F.octet_length(F.col(key).cast("string")) + F.lit(1) + F.octet_length(F.col(value).cast("string")) + F.lit(1)
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.sum(text_bytes).alias("_b"))
+    per_shard = (
+        per_key.withColumn("shard", shard_of(F.col(key), shards))
+        .groupBy("shard")
+        .agg(
+            F.count(F.lit(1)).alias("n_groups"),
+            (F.sum("_n") + F.count(F.lit(1))).alias("n_lines"),
+            (F.sum("_b") + F.count(F.lit(1)) * F.lit(len(SEPARATOR) + 1)).alias("n_bytes"),
+        )
+    )
+    all_shards = df.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
+    return all_shards.join(F.broadcast(per_shard), "shard", "left").select(
+        "shard",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_groups", "n_lines", "n_bytes")],
+    )
+
+
+def key_profile(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key: values, distinct values and source files, with the key's share of all pairs."""
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_values"),
+        F.count_distinct(value).alias("n_distinct_values"),
+        F.count_distinct("path").alias("n_files"),
+    ).checkpoint()
+    total = per_key.agg(F.sum("n_values")).scalar()
+    return per_key.withColumn("share", F.col("n_values") / total)

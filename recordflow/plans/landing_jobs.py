@@ -105,3 +105,8 @@ def save_key_value_pairs(spark: SparkSession, base: str, mode: str = "error") ->
 def save_listing(spark: SparkSession, base: str, path: str, mode: str = "error") -> None:
     """Keep a copy of the listing (without contents) as parquet under a save mode."""
     save(listing(spark, base).drop("content"), path, "parquet", mode)
+
+
+def kv_key_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Skew of the key/value feed: per key, its values, distinct values, files and share of all pairs."""
+    return ordering.key_profile(split_key_value(spark, base), "key", "value")

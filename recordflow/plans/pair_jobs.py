@@ -235,3 +235,8 @@ def restart_secondary_sort_report(spark: SparkSession, base: str) -> DataFrame:
     restartable_write(report, out, lambda df, path: write_report(df, path, mode="overwrite"))
     restartable_write(report, out, lambda df, path: write_report(df, path, mode="overwrite"))
     return read_report(spark, out)
+
+
+def report_shard_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Size of each report file of the sort job (3 shards): groups, lines and bytes."""
+    return ordering.report_shard_sizes(valid_pairs(spark, base), "first_key", "second_key", SORT_SHARDS)

@@ -170,3 +170,16 @@ STREAM_PAIR_COUNTS = (
     VALID_PAIRS
     + "SELECT first_key, COUNT(*) AS n_pairs, MAX(landed_at) AS last_landed_at FROM pairs GROUP BY first_key"
 )
+
+REPORT_SHARD_SIZES = (
+    VALID_PAIRS
+    + f"""
+, p AS (SELECT {_SHARD.format(n=3)} AS shard, first_key,
+               strlen(CAST(first_key AS VARCHAR)) + strlen(CAST(second_key AS VARCHAR)) + 2 AS b FROM pairs),
+k AS (SELECT shard, first_key, COUNT(*) AS n, SUM(b) AS b FROM p GROUP BY shard, first_key),
+s AS (SELECT shard, COUNT(*) AS g, SUM(n) + COUNT(*) AS l, SUM(b) + COUNT(*) * 49 AS bytes FROM k GROUP BY shard)
+SELECT r.shard::INTEGER AS shard, COALESCE(g, 0)::BIGINT AS n_groups, COALESCE(l, 0)::BIGINT AS n_lines,
+       COALESCE(bytes, 0)::BIGINT AS n_bytes
+FROM range(3) r(shard) LEFT JOIN s ON s.shard = r.shard
+"""
+)

@@ -120,3 +120,12 @@ def test_offset_lines_report_their_count(spark, base):
     count = json.loads(open(glob.glob(newest + "/_line_count/part-*")[0]).read())["n_lines"]
     assert count == rendered.count() == landing_jobs.lines(spark, base).count()
     assert spark.read.text(newest).count() == count
+
+
+def test_kv_key_profile_agrees_with_groups(spark, base):
+    prof = {r.key: r for r in landing_jobs.kv_key_profile(spark, base).collect()}
+    groups = {r.key: list(r.values) for r in landing_jobs.kv_sorted_groups(spark, base).collect()}
+    assert set(prof) == set(groups)
+    for k, vals in groups.items():
+        assert prof[k].n_values == len(vals) and prof[k].n_distinct_values == len(set(vals))
+    assert abs(sum(r.share for r in prof.values()) - 1) < 1e-9

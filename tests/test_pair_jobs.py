@@ -136,3 +136,17 @@ def test_parse_stays_in_the_jvm(spark, base):
     plan = pair_jobs.valid_pairs(spark, base)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert "ReadSchema: struct<src_file:string,byte_offset:bigint,line:string>" in plan
+
+
+def test_report_shard_sizes_match_sql_and_files(spark, base, scratch):
+    import glob
+    import os
+
+    from recordflow.operators.sinks import write_report
+
+    sizes = pair_jobs.report_shard_sizes(spark, base)
+    assert_same_rows(sizes, pair_sql.REPORT_SHARD_SIZES, base)
+    report = ordering.grouped_report(pair_jobs.valid_pairs(spark, base), "first_key", "second_key", 3)
+    write_report(report, scratch + "/r")
+    on_disk = {int(os.path.basename(f).split("-")[1]): os.path.getsize(f) for f in glob.glob(scratch + "/r/part-*")}
+    assert {r.shard: r.n_bytes for r in sizes.collect() if r.n_bytes} == on_disk
