@@ -129,3 +129,36 @@ def test_kv_key_profile_agrees_with_groups(spark, base):
     for k, vals in groups.items():
         assert prof[k].n_values == len(vals) and prof[k].n_distinct_values == len(set(vals))
     assert abs(sum(r.share for r in prof.values()) - 1) < 1e-9
+
+
+def _plain_python_pairs(base):
+    out = []
+    for path, no, _, line in _plain_python_lines(base):
+        fields = line.rstrip(" ").split(" ")
+        if len(fields) >= 2:
+            out.append((path, no, fields[0], fields[1]))
+    return out
+
+
+def test_split_key_value_matches_python(spark, base):
+    assert rows_of_spark(landing_jobs.split_key_value(spark, base)) == Counter(_plain_python_pairs(base))
+
+
+def test_saved_pairs_match_python(spark, base):
+    want = Counter(f"{k}\t{v}" for _, _, k, v in _plain_python_pairs(base))
+    got = Counter(r.line for r in landing_jobs.save_key_value_pairs(spark, base).collect())
+    assert got == want
+
+
+def test_rendered_offsets_match_python(spark, base):
+    want = Counter((p, off, f"{off},{line}") for p, _, off, line in _plain_python_lines(base))
+    assert rows_of_spark(landing_jobs.format_offset_lines(spark, base)) == want
+
+
+def test_kv_groups_match_python(spark, base):
+    groups = {}
+    for _, _, k, v in _plain_python_pairs(base):
+        groups.setdefault(k, []).append(v)
+    want = {k: sorted(v, key=lambda s: s.encode("utf-8")) for k, v in groups.items()}
+    got = {r.key: list(r.values) for r in landing_jobs.kv_sorted_groups(spark, base).collect()}
+    assert got == want
