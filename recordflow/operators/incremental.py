@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from recordflow.session import checkpointed
 
 DEFAULT_BUCKETS = 64
 
@@ -42,7 +43,7 @@ def merge_groups(
     if not touched:
         return
     old = spark.read.parquet(path).where(F.col("bucket").isin(touched)).select(key, "bucket", F.col(values).alias("_old"))
-    merged = (
+    merged = checkpointed(
         old.join(new, [key, "bucket"], "full")
         .select(
             key,
@@ -50,7 +51,6 @@ def merge_groups(
             F.array_sort(F.concat(F.coalesce("_old", F.array()), F.coalesce("_new", F.array()))).alias(values),
             F.col("_new").isNotNull().alias("updated_in_merge"),
         )
-        .checkpoint()
     )
     (
         merged.repartition("bucket")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.shard import shard_of
+from recordflow.session import checkpointed
 
 SEPARATOR = "-" * 48  # the line written before each group of the report
 
@@ -81,7 +82,8 @@ def group_sizes(df: DataFrame, group_by: str, value: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_pairs"),
         F.min(value).alias("min_second"),
         F.max(value).alias("max_second"),
-    ).checkpoint()
+    )
+    sizes = checkpointed(sizes)
     total = sizes.agg(F.sum("n_pairs")).scalar()
     return sizes.withColumn("share", F.col("n_pairs") / total)
 
@@ -176,6 +178,7 @@ def key_profile(df: DataFrame, key: str, value: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_values"),
         F.count_distinct(value).alias("n_distinct_values"),
         F.count_distinct("path").alias("n_files"),
-    ).checkpoint()
+    )
+    per_key = checkpointed(per_key)
     total = per_key.agg(F.sum("n_values")).scalar()
     return per_key.withColumn("share", F.col("n_values") / total)

@@ -145,16 +145,13 @@ def restartable_write(df: DataFrame, path: str, write) -> bool:
     return True
 
 
-WRITE_SALT = 8  # writing tasks that may share one output partition
+def spread_by_partition(df: DataFrame, cols) -> DataFrame:
+    """Cluster rows by output partition for writing, without letting a hot partition become one task.
 
-
-def spread_by_partition(df: DataFrame, cols, salt: int = WRITE_SALT) -> DataFrame:
-    """Cluster rows by output partition, splitting each partition over ``salt`` tasks.
-
-    Clustering keeps the number of files per partition small; the salt, a
-    hash of the whole row, keeps a partition that holds a large share of the
-    rows from landing in a single writing task.
+    Uses Spark's ``rebalance`` hint: rows are shuffled by the partition
+    columns, and adaptive execution splits partitions that turn out skewed
+    into several tasks and merges small ones, so each output partition gets
+    few files and none is written by a single overloaded task.
     """
     cols = [cols] if isinstance(cols, str) else list(cols)
-    salt_col = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt))
-    return df.repartition(*[F.col(c) for c in cols], salt_col)
+    return df.hint("rebalance", *cols)

@@ -116,7 +116,7 @@ def partition_counts(rows: DataFrame) -> DataFrame:
 def write_partitioned(rows: DataFrame, path: str, partition_by=("x", "y")) -> None:
     """Store rows as one directory per partition, replacing only the partitions present.
 
-    A partition holding many rows is written by several tasks (see
+    A partition holding many rows is split over several writing tasks (see
     :func:`recordflow.operators.sinks.spread_by_partition`).
     """
     from recordflow.operators.sinks import spread_by_partition

@@ -59,3 +59,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def table(spark: SparkSession, base: str, name: str):
     """Load input table ``name`` stored as ``<base>/<name>.parquet``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the session's shared checkpoint folder (set up if needed).
+
+    Reliable checkpoints cut lineage and survive the loss of the executors
+    that computed them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
