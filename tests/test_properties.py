@@ -64,3 +64,27 @@ def test_binary_listing_skips_hidden_empty_and_nested(spark, scratch):
     assert sorted(r.name for r in flat.collect()) == ["a.txt"]
     deep = landing.file_inventory(landing.binary_files(spark, root, recursive=True))
     assert sorted((r.name, r.length) for r in deep.collect()) == [("a.txt", 1), ("b.txt", 2)]
+
+
+PAIRS = st.lists(st.tuples(st.integers(-(2**31), 2**31 - 1), st.integers(-(2**31), 2**31 - 1)), min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(PAIRS, st.integers(1, 5))
+def test_report_laws(spark, pairs, shards):
+    from recordflow.operators.ordering import SEPARATOR, grouped_report
+
+    df = spark.createDataFrame(pairs, "first_key int, second_key int")
+    parts = grouped_report(df, "first_key", "second_key", shards).rdd.glom().collect()
+    lines = [r for p in parts for r in p]
+    assert len(lines) == len(pairs) + len({k for k, _ in pairs})
+    homes = {}
+    for i, part in enumerate(parts):
+        for r in part:
+            assert r.shard == i
+            assert homes.setdefault(r.first_key, i) == i
+        keys = [r.first_key for r in part if r.line != SEPARATOR]
+        assert keys == sorted(keys)
+    for k in {k for k, _ in pairs}:
+        values = [int(r.line.split("\t")[1]) for p in parts for r in p if r.first_key == k and r.line_no > 0]
+        assert values == sorted(v for kk, v in pairs if kk == k)

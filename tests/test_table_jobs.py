@@ -56,3 +56,16 @@ def test_replay_edge_cases(spark):
     ).selectExpr("stmt_id", "kind", "part_x", "part_y", "value_rows", "cast(issued_at as timestamp_ntz) issued_at")
     got = sorted((tuple(r) for r in tables.replay_statements(log).collect()), key=str)
     assert got == sorted([(2, 1, "b "), (4, 1, None), (5, 1, "b"), (6, 1, "b")], key=str)
+
+
+def test_replays_and_exports_stay_in_the_jvm(spark, base):
+    from recordflow.plans import customer_jobs, run_jobs
+
+    for df in (
+        table_jobs.t1_partition_counts(spark, base),
+        run_jobs.run_outcomes(spark, base),
+        run_jobs.target_status(spark, base),
+        customer_jobs.dedupe_remote_rows(spark, base),
+    ):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan
