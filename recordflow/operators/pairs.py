@@ -20,6 +20,8 @@ def keep_rows(df: DataFrame, keep, cols) -> DataFrame:
     The selection is a generator rather than a filter: a filter on a derived
     column is pushed below the projection that derives it and re-evaluates
     the whole token classification there, doubling the regex work per line.
+    Columns carried through the generator are not pruned later, so callers
+    select only the columns they need before parsing.
     """
     return df.select(F.inline(F.filter(F.array(F.struct(*cols)), lambda _: keep)))
 

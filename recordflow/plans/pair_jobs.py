@@ -22,12 +22,24 @@ def pair_lines(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "pair_lines")
 
 
-def valid_pairs(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
-    """``src_file, byte_offset, first_key, second_key`` of every valid line."""
-    lines = pair_lines(spark, base).select("src_file", "byte_offset", "line")
+LINE_IDS = ("src_file", "byte_offset")
+
+
+def valid_pairs(spark: SparkSession, base: str, strict: bool = False, keep=LINE_IDS) -> DataFrame:
+    """``*keep, first_key, second_key`` of every valid line.
+
+    Jobs that need only the keys pass ``keep=()``, so the scan reads just the
+    ``line`` column.
+    """
+    lines = pair_lines(spark, base).select(*keep, "line")
     return pairs.parse_int_pairs(lines, strict=strict)
 
 
+def keys_only(spark: SparkSession, base: str) -> DataFrame:
+    """``first_key, second_key`` of every valid line, reading only the text column."""
+    return valid_pairs(spark, base, keep=())
+
+
 def parse_int_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Every valid line as an integer pair; blank and malformed lines give no row."""
     return valid_pairs(spark, base)
@@ -78,7 +90,7 @@ def secondary_sort(spark: SparkSession, base: str) -> DataFrame:
     The sorted rows are written so that each first key's rows sit together in
     one file, ascending; the written rows are returned.
     """
-    pairs_df = valid_pairs(spark, base).select("first_key", "second_key")
+    pairs_df = keys_only(spark, base)
     ordered = ordering.secondary_sort(pairs_df, "first_key", "second_key")
     out = work_dir(spark, "secondary-sort")
     ordered.write.mode("error").parquet(out)
@@ -86,26 +98,26 @@ def secondary_sort(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sorted_groups(spark: SparkSession, base: str) -> DataFrame:
-    return ordering.sorted_groups(valid_pairs(spark, base), "first_key", "second_key")
+    return ordering.sorted_groups(keys_only(spark, base), "first_key", "second_key")
 
 
 def pair_group_sizes(spark: SparkSession, base: str) -> DataFrame:
-    return ordering.group_sizes(valid_pairs(spark, base), "first_key", "second_key")
+    return ordering.group_sizes(keys_only(spark, base), "first_key", "second_key")
 
 
 def shard_by_key(spark: SparkSession, base: str) -> DataFrame:
-    return ordering.shard_counts(valid_pairs(spark, base), "first_key", SORT_SHARDS)
+    return ordering.shard_counts(keys_only(spark, base), "first_key", SORT_SHARDS)
 
 
 def shard_load(spark: SparkSession, base: str) -> DataFrame:
-    return ordering.shard_load(valid_pairs(spark, base), "first_key", LOAD_SHARDS)
+    return ordering.shard_load(keys_only(spark, base), "first_key", LOAD_SHARDS)
 
 
 def secondary_sort_report(spark: SparkSession, base: str) -> DataFrame:
     """The sort job: one report file per shard; returns the report lines as read from the files."""
     from recordflow.operators.sinks import write_report
 
-    report = ordering.grouped_report(valid_pairs(spark, base), "first_key", "second_key", SORT_SHARDS)
+    report = ordering.grouped_report(keys_only(spark, base), "first_key", "second_key", SORT_SHARDS)
     out = work_dir(spark, "sort-report")
     write_report(report, out, mode="error")
     return read_report(spark, out)
@@ -130,13 +142,13 @@ def total_order_sort(spark: SparkSession, base: str) -> DataFrame:
 def exact_range_shard_bounds(spark: SparkSession, base: str) -> DataFrame:
     from recordflow.operators import ranges
 
-    return ranges.exact_bounds_frame(valid_pairs(spark, base), RANGE_SHARDS)
+    return ranges.exact_bounds_frame(keys_only(spark, base), RANGE_SHARDS)
 
 
 def range_shard_bounds(spark: SparkSession, base: str) -> DataFrame:
     from recordflow.operators import ranges
 
-    return ranges.approx_bounds_frame(valid_pairs(spark, base), RANGE_SHARDS)
+    return ranges.approx_bounds_frame(keys_only(spark, base), RANGE_SHARDS)
 
 
 def sample_pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -148,19 +160,19 @@ def sample_pairs(spark: SparkSession, base: str) -> DataFrame:
 def approx_distinct_first_keys(spark: SparkSession, base: str) -> DataFrame:
     from recordflow.operators import sketches
 
-    return sketches.approx_distinct(valid_pairs(spark, base), "first_key")
+    return sketches.approx_distinct(keys_only(spark, base), "first_key")
 
 
 def approx_hot_first_keys(spark: SparkSession, base: str) -> DataFrame:
     from recordflow.operators import sketches
 
-    return sketches.heavy_hitters(valid_pairs(spark, base).select("first_key"), "first_key", support=0.01)
+    return sketches.heavy_hitters(keys_only(spark, base).select("first_key"), "first_key", support=0.01)
 
 
 def approx_second_key_quantiles(spark: SparkSession, base: str) -> DataFrame:
     from recordflow.operators import sketches
 
-    return sketches.group_quantiles(valid_pairs(spark, base), "first_key", "second_key")
+    return sketches.group_quantiles(keys_only(spark, base), "first_key", "second_key")
 
 
 def incremental_sorted_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -173,7 +185,7 @@ def incremental_sorted_groups(spark: SparkSession, base: str) -> DataFrame:
     out = work_dir(spark, "incremental-groups")
 
     def groups(df):
-        parsed = pairs.parse_int_pairs(df.select("src_file", "byte_offset", "line"))
+        parsed = pairs.parse_int_pairs(df.select("line"))
         return ordering.sorted_groups(parsed, "first_key", "second_key")
 
     incremental.publish_groups(groups(early), out, "first_key")
@@ -224,7 +236,7 @@ def restart_secondary_sort_report(spark: SparkSession, base: str) -> DataFrame:
     """
     from recordflow.operators.sinks import restartable_write, write_report
 
-    report = ordering.grouped_report(valid_pairs(spark, base), "first_key", "second_key", SORT_SHARDS)
+    report = ordering.grouped_report(keys_only(spark, base), "first_key", "second_key", SORT_SHARDS)
     out = work_dir(spark, "sort-report-restart")
     stop = F.when(F.col("shard") == SORT_SHARDS - 1, F.raise_error(F.lit("stopped part-way"))).otherwise(F.col("line"))
     try:
@@ -239,4 +251,4 @@ def restart_secondary_sort_report(spark: SparkSession, base: str) -> DataFrame:
 
 def report_shard_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Size of each report file of the sort job (3 shards): groups, lines and bytes."""
-    return ordering.report_shard_sizes(valid_pairs(spark, base), "first_key", "second_key", SORT_SHARDS)
+    return ordering.report_shard_sizes(keys_only(spark, base), "first_key", "second_key", SORT_SHARDS)

@@ -150,3 +150,9 @@ def test_report_shard_sizes_match_sql_and_files(spark, base, scratch):
     write_report(report, scratch + "/r")
     on_disk = {int(os.path.basename(f).split("-")[1]): os.path.getsize(f) for f in glob.glob(scratch + "/r/part-*")}
     assert {r.shard: r.n_bytes for r in sizes.collect() if r.n_bytes} == on_disk
+
+
+def test_key_jobs_scan_only_the_text_column(spark, base):
+    for df in (pair_jobs.keys_only(spark, base), pair_jobs.sorted_groups(spark, base)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "ReadSchema: struct<line:string>" in plan
