@@ -217,12 +217,14 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     numbered = values.withColumn(
         "line_no", F.row_number().over(Window.partitionBy("shard", "first_key").orderBy("second_key")).cast("bigint")
     )
-    groups = numbered.where(F.col("line_no") == 1).select("shard", "first_key")
-    seps = raw.where(F.col("line") == SEPARATOR).groupBy("shard").agg(F.count(F.lit(1)).alias("_s"))
-    check = groups.groupBy("shard").agg(F.count(F.lit(1)).alias("_g")).join(seps, "shard", "full")
-    mismatch = check.where(~F.coalesce(F.col("_g"), F.lit(0)).eqNullSafe(F.coalesce(F.col("_s"), F.lit(0))))
-    if mismatch.limit(1).count():
+    is_sep = F.col("line") == SEPARATOR
+    stats = raw.groupBy("shard").agg(
+        F.count_if(is_sep).alias("_s"),
+        F.count_distinct(F.when(~is_sep, F.split("line", "\t")[0])).alias("_g"),
+    )
+    if stats.where(F.col("_s") != F.col("_g")).limit(1).count():
         raise RuntimeError(f"report at {path} has groups without a separator or separators without a group")
+    groups = numbered.where(F.col("line_no") == 1).select("shard", "first_key")
     separators = groups.select("shard", "first_key", F.lit(0).cast("bigint").alias("line_no"), F.lit(SEPARATOR).alias("line"))
     return numbered.select("shard", "first_key", "line_no", "line").unionByName(separators)
 
