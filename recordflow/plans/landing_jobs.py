@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import format_lines
 from recordflow.operators import ordering, records
-from recordflow.operators.sinks import key_value_lines, save, write_lines, write_quarantine
+from recordflow.operators.sinks import key_value_lines, write_lines, write_quarantine
 from recordflow.session import table, work_dir
 from recordflow.sources import landing
 
@@ -102,11 +102,6 @@ def save_key_value_pairs(spark: SparkSession, base: str, mode: str = "error") ->
     return spark.read.text(out, lineSep="\n").select(F.col("value").alias("line"))
 
 
-def save_listing(spark: SparkSession, base: str, path: str, mode: str = "error") -> None:
-    """Keep a copy of the listing (without contents) as parquet under a save mode."""
-    save(listing(spark, base).drop("content"), path, "parquet", mode)
-
-
 def kv_key_profile(spark: SparkSession, base: str) -> DataFrame:
     """Skew of the key/value feed: per key, its values, distinct values, files and share of all pairs."""
     return ordering.key_profile(split_key_value(spark, base), "key", "value")

@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 
-import duckdb
 import pytest
 
 from recordflow.operators import ranges, sketches
