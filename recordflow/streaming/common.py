@@ -46,3 +46,47 @@ def latest_by_key(updates: DataFrame, keys, value_cols) -> DataFrame:
     """For per-batch upserts: each key's values from the latest batch that wrote it."""
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+
+
+SNAPSHOTS = "_snapshot"
+
+
+def _latest_snapshot(spark: SparkSession, path: str):
+    from recordflow.session import list_names
+
+    marks = [n for n in list_names(spark, f"{path}/{SNAPSHOTS}") if n.startswith("upto=")]
+    return max((int(n.split("=", 1)[1]) for n in marks), default=None)
+
+
+def read_upserts(spark: SparkSession, path: str, keys, value_cols, upto_batch: int | None = None) -> DataFrame:
+    """Current state of a per-batch upsert log: the newest snapshot plus the batches after it.
+
+    Batch folders already covered by the snapshot are pruned by ``batch_id``
+    before any file is read.  ``upto_batch`` limits the state to batches up to
+    that id.
+    """
+    upto = _latest_snapshot(spark, path)
+    updates = spark.read.parquet(path)
+    if upto_batch is not None:
+        updates = updates.where(F.col("batch_id") <= upto_batch)
+    if upto is None or (upto_batch is not None and upto > upto_batch):
+        return latest_by_key(updates, keys, value_cols)
+    snapshot = spark.read.parquet(f"{path}/{SNAPSHOTS}/upto={upto}").withColumn("batch_id", F.lit(upto))
+    later = updates.where(F.col("batch_id") > upto).select(*keys, *value_cols, "batch_id")
+    combined = snapshot.select(*keys, *value_cols, "batch_id").unionByName(later)
+    return latest_by_key(combined, keys, value_cols)
+
+
+def snapshot_upserts(spark: SparkSession, path: str, keys, value_cols) -> int | None:
+    """Write the state as of the newest batch to ``_snapshot/upto=<batch>``; returns that batch id.
+
+    Later reads start from the snapshot, so their cost follows the state size
+    and the batches since, not the whole history.  Older folders are left in
+    place; nothing is deleted.
+    """
+    newest = spark.read.parquet(path).select(F.max("batch_id")).first()[0]
+    if newest is None or newest == _latest_snapshot(spark, path):
+        return newest
+    state = read_upserts(spark, path, keys, value_cols, upto_batch=newest)
+    state.write.mode("error").parquet(f"{path}/{SNAPSHOTS}/upto={newest}")
+    return newest

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.tokens import BAD_FIRST, BAD_SECOND, VALID, classify_pairs
 from recordflow.operators.ordering import groups_from_counts
-from recordflow.streaming.common import batch_writer, latest_by_key, run_available
+from recordflow.streaming.common import batch_writer, read_upserts, run_available
 
 PAIR_LINE_SCHEMA = "src_file string, byte_offset bigint, line string, landed_at timestamp_ntz"
 
@@ -52,8 +52,12 @@ def pair_counts(lines: DataFrame, out: str, checkpoint: str) -> None:
     run_available(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out)), checkpoint)
 
 
+PAIR_COUNT_KEYS, PAIR_COUNT_VALUES = ["first_key"], ["n_pairs", "last_landed_at"]
+GROUP_COUNT_KEYS, GROUP_COUNT_VALUES = ["first_key", "second_key"], ["n"]
+
+
 def read_pair_counts(spark: SparkSession, out: str) -> DataFrame:
-    return latest_by_key(spark.read.parquet(out), ["first_key"], ["n_pairs", "last_landed_at"])
+    return read_upserts(spark, out, PAIR_COUNT_KEYS, PAIR_COUNT_VALUES)
 
 
 def sorted_group_counts(lines: DataFrame, out: str, quarantine: str, checkpoint: str) -> None:
@@ -74,5 +78,5 @@ def sorted_group_counts(lines: DataFrame, out: str, quarantine: str, checkpoint:
 
 def read_sorted_groups(spark: SparkSession, out: str) -> DataFrame:
     """The sorted groups as of the last committed batch."""
-    latest = latest_by_key(spark.read.parquet(out), ["first_key", "second_key"], ["n"])
+    latest = read_upserts(spark, out, GROUP_COUNT_KEYS, GROUP_COUNT_VALUES)
     return groups_from_counts(latest, "first_key", "second_key", "n")

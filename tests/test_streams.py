@@ -62,3 +62,23 @@ def test_pair_counts_after_restart(spark, scratch):
         .agg(F.count(F.lit(1)).alias("n_pairs"), F.max("landed_at").alias("last_landed_at"))
     )
     assert _rows(got) == _rows(want)
+
+
+def test_snapshots_bound_the_read_and_keep_the_state(spark, scratch):
+    from recordflow.streaming import pairs as pair_stream
+    from recordflow.streaming.common import snapshot_upserts
+
+    src = data_dir("sf0.001")
+    base, out = f"{scratch}/in", f"{scratch}/out"
+    _split_source(spark, src, base, ["pair_lines"], 0)
+    stream_jobs.stream_sorted_groups(spark, base, out)
+    counts = f"{out}/counts"
+    first = snapshot_upserts(spark, counts, pair_stream.GROUP_COUNT_KEYS, pair_stream.GROUP_COUNT_VALUES)
+    assert first is not None
+    _split_source(spark, src, base, ["pair_lines"], 1)
+    got = stream_jobs.stream_sorted_groups(spark, base, out)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "batch_id" in plan and "_snapshot" in plan
+    assert _rows(got) == _rows(pair_jobs.sorted_groups(spark, src))
+    assert snapshot_upserts(spark, counts, pair_stream.GROUP_COUNT_KEYS, pair_stream.GROUP_COUNT_VALUES) > first
+    assert _rows(pair_stream.read_sorted_groups(spark, counts)) == _rows(got)
