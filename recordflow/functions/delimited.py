@@ -42,6 +42,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def dialect(name: str) -> Dialect:
+    """The dialect named ``name`` (any case); unknown names raise ``ValueError``."""
     key = name.strip().upper()
     if key not in DIALECTS:
         raise ValueError(f"unknown dialect: {name!r}")

@@ -79,6 +79,7 @@ def read_delimited(spark: SparkSession, path: str, dialect_name: str, columns: l
 
 
 def dialect_names():
+    """Names of the five dialects, in their usual order."""
     return list(DIALECTS)
 
 

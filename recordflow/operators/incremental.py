@@ -62,4 +62,5 @@ def merge_groups(
 
 
 def read_groups(spark: SparkSession, path: str) -> DataFrame:
+    """The published groups with their bucket and ``updated_in_merge`` flag."""
     return spark.read.parquet(path)

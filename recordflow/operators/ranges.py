@@ -33,6 +33,7 @@ def pack(first: Column, second: Column) -> Column:
 
 
 def unpack(value: int) -> tuple[int, int]:
+    """The INT pair of a packed BIGINT (inverse of :func:`pack`)."""
     return value >> 32, (value & (TWO_32 - 1)) - TWO_31
 
 
@@ -151,6 +152,7 @@ def approx_bounds(
 
 
 def approx_bounds_frame(pairs: DataFrame, n_shards: int = 16, **kwargs) -> DataFrame:
+    """The sketched boundaries as a DataFrame ``boundary, bound_first, bound_second``."""
     bounds = approx_bounds(pairs, n_shards, **kwargs)
     rows = [(b, *unpack(v)) for b, v in enumerate(bounds, start=1)]
     return pairs.sparkSession.createDataFrame(rows, "boundary int, bound_first int, bound_second int")

@@ -125,6 +125,7 @@ def publish(
 
 
 def has_success_marker(df: DataFrame, path: str) -> bool:
+    """True when ``path`` holds a ``_SUCCESS`` marker, i.e. a committed job wrote it."""
     fs, jpath = hadoop_fs(df.sparkSession, path)
     return bool(fs.exists(jpath.suffix("/" + SUCCESS)))
 

@@ -25,6 +25,7 @@ CUSTOMER_COLUMNS = [
 
 
 def customers(spark: SparkSession, base: str) -> DataFrame:
+    """The customer table, its nine columns in table order, repeats included."""
     return table(spark, base, "crm_customers").select(*CUSTOMER_COLUMNS)
 
 

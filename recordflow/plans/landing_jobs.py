@@ -18,10 +18,12 @@ from recordflow.sources import landing
 
 
 def listing(spark: SparkSession, base: str) -> DataFrame:
+    """The landing listing: one row per file or directory, with file bytes."""
     return table(spark, base, "landing_files")
 
 
 def data_files(spark: SparkSession, base: str) -> DataFrame:
+    """The data files of the landing tree (no directories, empty or hidden files)."""
     return landing.data_files(listing(spark, base))
 
 
@@ -31,18 +33,22 @@ def lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def file_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Data files with name, length and modification time, for checking what landed."""
     return landing.file_inventory(listing(spark, base))
 
 
 def directory_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Per directory: data files held directly, their bytes and the newest file."""
     return landing.directory_sizes(listing(spark, base))
 
 
 def stale_staging_files(spark: SparkSession, base: str) -> DataFrame:
+    """Files under ``_temporary`` left by stopped jobs, with the output they belong to."""
     return landing.stale_staging_files(listing(spark, base))
 
 
 def landing_file_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per data file: gzip, BOM, terminator kinds, unterminated end, lines, UTF-8 validity."""
     return landing.file_profile(data_files(spark, base))
 
 
@@ -54,10 +60,12 @@ def count_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, base: str) -> DataFrame:
+    """``path, line_no, line`` of every data file, empty lines included, gzip decompressed."""
     return lines(spark, base).select("path", "line_no", "line")
 
 
 def read_lines_with_offsets(spark: SparkSession, base: str) -> DataFrame:
+    """``path, byte_offset, line``: each line with the byte where it starts in its file."""
     return lines(spark, base).select("path", "byte_offset", "line")
 
 

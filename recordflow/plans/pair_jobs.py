@@ -19,6 +19,7 @@ LOAD_SHARDS = 64  # shards for the shard-load study
 
 
 def pair_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The pair-line table as the line reader delivered it."""
     return table(spark, base, "pair_lines")
 
 
@@ -58,20 +59,24 @@ def quarantine_pair_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pair_lines_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One row of load totals: rows, distinct rows, files, blank, malformed, valid."""
     return pairs.pair_lines_summary(pair_lines(spark, base))
 
 
 def pair_file_line_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per source file: rows, distinct lines, blank, malformed, valid, last offset, landing."""
     return pairs.pair_file_line_counts(pair_lines(spark, base))
 
 
 def dedupe_replayed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """One row per ``(src_file, byte_offset)``: drops copies of a file delivered twice."""
     return pairs.dedupe_replayed_lines(pair_lines(spark, base)).select(
         "src_file", "byte_offset", "line", "landed_at"
     )
 
 
 def late_pair_files(spark: SparkSession, base: str) -> DataFrame:
+    """Files that landed on a later day than their ``batch=`` date, with delay and lines."""
     return pairs.late_pair_files(pair_lines(spark, base))
 
 
@@ -98,18 +103,22 @@ def secondary_sort(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sorted_groups(spark: SparkSession, base: str) -> DataFrame:
+    """One row per first key with all its second keys ascending, duplicates kept."""
     return ordering.sorted_groups(keys_only(spark, base), "first_key", "second_key")
 
 
 def pair_group_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Per first key: pairs, smallest and largest second key, share of all pairs (skew)."""
     return ordering.group_sizes(keys_only(spark, base), "first_key", "second_key")
 
 
 def shard_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Per first key: its report shard among 3 by the multiply-by-127 rule, and its pairs."""
     return ordering.shard_counts(keys_only(spark, base), "first_key", SORT_SHARDS)
 
 
 def shard_load(spark: SparkSession, base: str) -> DataFrame:
+    """Per shard of 64: keys, pairs, report lines and largest key (how even the rule is)."""
     return ordering.shard_load(keys_only(spark, base), "first_key", LOAD_SHARDS)
 
 
@@ -140,36 +149,42 @@ def total_order_sort(spark: SparkSession, base: str) -> DataFrame:
 
 
 def exact_range_shard_bounds(spark: SparkSession, base: str) -> DataFrame:
+    """The exact pairs cutting the sorted pairs into 16 equal range shards (radix selection)."""
     from recordflow.operators import ranges
 
     return ranges.exact_bounds_frame(keys_only(spark, base), RANGE_SHARDS)
 
 
 def range_shard_bounds(spark: SparkSession, base: str) -> DataFrame:
+    """Strictly ascending boundaries for 16 nearly equal range shards, from a quantile sketch."""
     from recordflow.operators import ranges
 
     return ranges.approx_bounds_frame(keys_only(spark, base), RANGE_SHARDS)
 
 
 def sample_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """A repeatable 1% Bernoulli sample of the valid pairs, for planning and inspection."""
     from recordflow.operators import sketches
 
     return sketches.bernoulli_sample(valid_pairs(spark, base), SAMPLE_FRACTION, SAMPLE_SEED)
 
 
 def approx_distinct_first_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct first keys (stratified HyperLogLog++) and the exact pair count."""
     from recordflow.operators import sketches
 
     return sketches.approx_distinct(keys_only(spark, base), "first_key")
 
 
 def approx_hot_first_keys(spark: SparkSession, base: str) -> DataFrame:
+    """First keys holding at least 1% of the pairs, found in one bounded-memory pass."""
     from recordflow.operators import sketches
 
     return sketches.heavy_hitters(keys_only(spark, base).select("first_key"), "first_key", support=0.01)
 
 
 def approx_second_key_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median, 90th and 99th percentile second key of each first key with 1,000+ pairs."""
     from recordflow.operators import sketches
 
     return sketches.group_quantiles(keys_only(spark, base), "first_key", "second_key")

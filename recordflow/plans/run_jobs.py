@@ -13,10 +13,12 @@ RECORD_SCHEMA = "record_key string, payload string, run_id bigint, target string
 
 
 def job_runs(spark: SparkSession, base: str) -> DataFrame:
+    """The job-attempt table."""
     return table(spark, base, "job_runs")
 
 
 def run_records(spark: SparkSession, base: str) -> DataFrame:
+    """The records each attempt staged."""
     return table(spark, base, "run_records")
 
 
@@ -47,12 +49,15 @@ def publish(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Per run: attempts, the attempt that counts and what its write did to the target."""
     return runs.run_outcomes(job_runs(spark, base), run_records(spark, base))
 
 
 def target_status(spark: SparkSession, base: str) -> DataFrame:
+    """Per target after the replay: existence, records, partitions, last writer, marker."""
     return runs.target_status(job_runs(spark, base), run_records(spark, base))
 
 
 def orphaned_staging_records(spark: SparkSession, base: str) -> DataFrame:
+    """Staged records of failed or killed attempts, which cleanup must remove."""
     return runs.orphaned_staging_records(job_runs(spark, base), run_records(spark, base))

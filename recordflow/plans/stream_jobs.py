@@ -30,6 +30,7 @@ def stream_validate_pair_lines(spark: SparkSession, base: str, out: str | None =
 
 
 def stream_pair_counts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Running pair count and latest landing time per first key; late rows still count."""
     out = out or work_dir(spark, "stream-counts")
     lines = read_stream(spark, _source(base, "pair_lines"), pair_stream.PAIR_LINE_SCHEMA)
     pair_stream.pair_counts(lines, f"{out}/updates", f"{out}/_checkpoint")
@@ -37,6 +38,7 @@ def stream_pair_counts(spark: SparkSession, base: str, out: str | None = None) -
 
 
 def stream_sorted_groups(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The sorted groups kept current as pair files land; malformed lines set aside."""
     out = out or work_dir(spark, "stream-groups")
     lines = read_stream(spark, _source(base, "pair_lines"), pair_stream.PAIR_LINE_SCHEMA)
     pair_stream.sorted_group_counts(lines, f"{out}/counts", f"{out}/quarantine", f"{out}/_checkpoint")
@@ -44,6 +46,7 @@ def stream_sorted_groups(spark: SparkSession, base: str, out: str | None = None)
 
 
 def stream_landing_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Landing files ingested as a stream into byte-offset lines, each file exactly once."""
     out = out or work_dir(spark, "stream-landing")
     listing = read_stream(spark, _source(base, "landing_files"), landing_stream.LISTING_SCHEMA)
     landing_stream.landing_lines(listing, f"{out}/lines", f"{out}/_checkpoint")
@@ -51,6 +54,7 @@ def stream_landing_lines(spark: SparkSession, base: str, out: str | None = None)
 
 
 def stream_t1_statements(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Table t1 kept current as insert statements are logged, in their issued order."""
     out = out or work_dir(spark, "stream-t1")
     statements = read_stream(spark, _source(base, "t1_statements"), logs.T1_STATEMENT_SCHEMA)
     logs.log_stream(statements, f"{out}/log", f"{out}/_checkpoint")
@@ -58,6 +62,7 @@ def stream_t1_statements(spark: SparkSession, base: str, out: str | None = None)
 
 
 def stream_publish_runs(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Targets kept current as job attempts finish; records wait for the final status."""
     out = out or work_dir(spark, "stream-runs")
     attempts = read_stream(spark, _source(base, "job_runs"), logs.JOB_RUN_SCHEMA)
     records = read_stream(spark, _source(base, "run_records"), logs.RUN_RECORD_SCHEMA)

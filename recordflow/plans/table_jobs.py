@@ -11,6 +11,7 @@ T1_SCHEMA = "i int, x int, y string"
 
 
 def statements(spark: SparkSession, base: str) -> DataFrame:
+    """The insert-statement log of table t1."""
     return table(spark, base, "t1_statements")
 
 
@@ -38,4 +39,5 @@ def replay_t1_statements(spark: SparkSession, base: str) -> DataFrame:
 
 
 def t1_partition_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per non-empty partition of t1 after the whole log: rows and rows with null ``i``."""
     return tables.partition_counts(tables.replay_statements(statements(spark, base)))

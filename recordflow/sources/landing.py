@@ -64,6 +64,7 @@ def binary_files(spark: SparkSession, path: str, recursive: bool = True) -> Data
 
 
 def is_data_file() -> F.Column:
+    """Condition for a listing row to be a data file (see the module docstring)."""
     return (~F.col("is_dir")) & (F.col("size_bytes") > 0) & (~F.col("path").rlike(HIDDEN_COMPONENT))
 
 

@@ -57,6 +57,7 @@ GROUP_COUNT_KEYS, GROUP_COUNT_VALUES = ["first_key", "second_key"], ["n"]
 
 
 def read_pair_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Current running counts per first key, from the newest snapshot and later batches."""
     return read_upserts(spark, out, PAIR_COUNT_KEYS, PAIR_COUNT_VALUES)
 
 
