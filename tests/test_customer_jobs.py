@@ -1,6 +1,7 @@
 """Customer-table jobs: dedupe, preview, delimited export and text writers."""
 
 import csv
+from collections import Counter
 import datetime
 import glob
 import io
@@ -138,3 +139,39 @@ def test_export_matches_sql(spark, sf):
 
     base = data_dir(sf)
     assert_same_rows(customer_jobs.export_delimited(spark, base), EXPORT_DELIMITED, base)
+
+
+def _printer_field(value, delimiter, first):
+    """The CSV library's minimal-quoting print of one value, written out directly."""
+    if value is None:
+        return ""
+    if value == "":
+        return '""' if first else ""
+    c = value[0]
+    quote = (first and not (c.isascii() and c.isalnum())) or c <= "#"
+    quote = quote or any(ch in value for ch in ("\n", "\r", '"', delimiter)) or value[-1] <= " "
+    return '"' + value.replace('"', '""') + '"' if quote else value
+
+
+def _mysql_field(value):
+    if value is None:
+        return "\\N"
+    out = []
+    for ch in value:
+        out.append({"\\": "\\\\", "\t": "\\\t", "\n": "\\n", "\r": "\\r"}.get(ch, ch))
+    return "".join(out)
+
+
+def test_exact_printer_matches_python(spark, base):
+    texts = delimited.field_texts(customer_jobs.customers(spark, base)).collect()
+    want = Counter()
+    for row in texts:
+        values = list(row)
+        for name, d in delimited.DIALECTS.items():
+            if d.quoted:
+                rec = d.delimiter.join(_printer_field(v, d.delimiter, i == 0) for i, v in enumerate(values))
+            else:
+                rec = d.delimiter.join(_mysql_field(v) for v in values)
+            want[(name, int(values[0]), rec)] += 1
+    got = Counter(tuple(r) for r in customer_jobs.csv_byte_identical_export(spark, base).collect())
+    assert got == want
