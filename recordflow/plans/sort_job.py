@@ -4,9 +4,9 @@ Reads every line under ``input_path`` with Spark's splittable text source
 (LF, CR and CRLF end lines; compressed files are read by extension), parses
 integer pairs, and writes one report file per shard under ``output_path``: a
 separator line before each group, then ``key<TAB>value`` lines in ascending
-order.  In strict mode (the default) any
-malformed line fails the job and nothing is published; otherwise malformed
-lines go to ``<output_path>_quarantine``.
+order.  In strict mode (the default) any malformed line fails the job and
+nothing is published; otherwise malformed lines go to
+``<output_path>_quarantine``.
 """
 
 from __future__ import annotations
