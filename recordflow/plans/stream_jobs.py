@@ -57,8 +57,8 @@ def stream_t1_statements(spark: SparkSession, base: str, out: str | None = None)
     """Table t1 kept current as insert statements are logged, in their issued order."""
     out = out or work_dir(spark, "stream-t1")
     statements = read_stream(spark, _source(base, "t1_statements"), logs.T1_STATEMENT_SCHEMA)
-    logs.log_stream(statements, f"{out}/log", f"{out}/_checkpoint")
-    return logs.t1_table(spark, f"{out}/log")
+    logs.maintain_t1(statements, f"{out}/log", f"{out}/t1", f"{out}/_checkpoint")
+    return logs.read_t1(spark, f"{out}/t1")
 
 
 def stream_publish_runs(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -1,17 +1,25 @@
 """Streams of log records whose effect depends on their order, not their arrival.
 
 Insert statements and job attempts may arrive late and in any order, but take
-effect in ``issued_at`` or ``finished_at`` order.  Each micro-batch is stored
-exactly once in a log folder (one ``batch_id`` folder per batch, overwritten if
-the batch is re-run); the current state is the declarative replay of the whole
-log, which orders records by their own timestamps.  An attempt's records are
-thus held until its final status row arrives: the replay only applies attempts
-known to have succeeded.
+effect in ``issued_at`` or ``finished_at`` order.
+
+* Table t1 is maintained incrementally (:func:`maintain_t1`): each
+  micro-batch logs its statement rows, plus a marker row per overwrite, by
+  hash bucket of their ``(x, y)`` partition, then recomputes only the buckets
+  it touched from their whole history (bucket-pruned) and rewrites them with
+  dynamic partition overwrite.  A late statement is applied in its place
+  because the touched buckets are recomputed, not patched.
+* Job attempts and their records are logged exactly once per micro-batch (one
+  ``batch_id`` folder per batch, overwritten if the batch is re-run); the
+  current targets are the declarative replay of the logs.  An attempt's
+  records are thus held until its final status row arrives: the replay only
+  applies attempts known to have succeeded.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordflow.operators import runs, tables
 from recordflow.streaming.common import batch_writer, run_available
@@ -38,14 +46,81 @@ def read_log(spark: SparkSession, log: str, schema: str, unique=None) -> DataFra
     return df.dropDuplicates(list(unique)) if unique else df
 
 
-def t1_table(spark: SparkSession, log: str) -> DataFrame:
-    """Table t1 as the replay of every statement logged so far."""
-    return tables.replay_statements(read_log(spark, log, T1_STATEMENT_SCHEMA, ["stmt_id"]))
-
-
 def published_runs(spark: SparkSession, run_log: str, record_log: str) -> DataFrame:
     """Every target's records after replaying the attempts logged so far."""
     attempts = read_log(spark, run_log, JOB_RUN_SCHEMA, ["run_id", "attempt"])
     records = read_log(spark, record_log, RUN_RECORD_SCHEMA)
     return runs.final_records(attempts, records)
 
+
+
+T1_BUCKETS = 64  # hash buckets of (x, y) partitions; a micro-batch rewrites only the buckets it touches
+
+
+def _t1_log_rows(statements: DataFrame, buckets: int) -> DataFrame:
+    """Element rows of the statements plus one marker row per overwrite, with their bucket."""
+    rows = tables.statement_rows(statements).withColumn("marker", F.lit(False))
+    markers = statements.where(F.col("kind") == tables.OVERWRITE).select(
+        "stmt_id",
+        "kind",
+        "issued_at",
+        F.lit(None).cast("int").alias("i"),
+        F.col("part_x").alias("x"),
+        F.col("part_y").alias("y"),
+        F.lit(True).alias("marker"),
+    )
+    both = rows.unionByName(markers)
+    return both.withColumn("bucket", F.pmod(F.xxhash64("x", "y"), F.lit(buckets)).cast("int"))
+
+
+def _replay_log_rows(log_rows: DataFrame) -> DataFrame:
+    """Final ``i, x, y, bucket`` of logged rows: rows at or after their partition's last overwrite."""
+    at = F.struct("issued_at", "stmt_id")
+    last = (
+        log_rows.where("marker")
+        .groupBy(F.col("x").alias("_x"), F.col("y").alias("_y"))
+        .agg(F.max(at).alias("_last"))
+    )
+    on = F.col("x").eqNullSafe(F.col("_x")) & F.col("y").eqNullSafe(F.col("_y"))
+    kept = (
+        log_rows.where(~F.col("marker"))
+        .join(last, on, "left")
+        .where(F.col("_last").isNull() | (at >= F.col("_last")))
+    )
+    return kept.select("i", "x", "y", "bucket")
+
+
+def maintain_t1(statements: DataFrame, log: str, table: str, checkpoint: str, buckets: int = T1_BUCKETS) -> None:
+    """Keep table t1 current: each micro-batch rewrites only the buckets its statements touch."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = _t1_log_rows(batch, buckets)
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{log}/batch_id={batch_id}")
+        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]  # at most `buckets`
+        if not touched:
+            return
+        history = spark.read.parquet(log).where(F.col("bucket").isin(touched)).drop("batch_id")
+        current = _replay_log_rows(history).withColumn("present", F.lit(True))
+        placeholders = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
+            F.lit(None).cast("int").alias("i"),
+            F.lit(None).cast("int").alias("x"),
+            F.lit(None).cast("string").alias("y"),
+            "bucket",
+            F.lit(False).alias("present"),
+        )
+        (
+            current.unionByName(placeholders)
+            .repartition("bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(table)
+        )
+
+    run_available(statements.writeStream.foreachBatch(apply), checkpoint)
+
+
+def read_t1(spark: SparkSession, table: str) -> DataFrame:
+    """The maintained table t1: ``i, x, y``."""
+    return spark.read.parquet(table).where("present").select("i", "x", "y")

@@ -82,3 +82,39 @@ def test_snapshots_bound_the_read_and_keep_the_state(spark, scratch):
     assert _rows(got) == _rows(pair_jobs.sorted_groups(spark, src))
     assert snapshot_upserts(spark, counts, pair_stream.GROUP_COUNT_KEYS, pair_stream.GROUP_COUNT_VALUES) > first
     assert _rows(pair_stream.read_sorted_groups(spark, counts)) == _rows(got)
+
+
+def test_t1_stream_late_and_empty_overwrites(spark, scratch):
+    from recordflow.streaming import logs
+
+    schema = logs.T1_STATEMENT_SCHEMA
+    # Made-up statement log, delivered in two files; the second holds an older overwrite
+    # of (1, 'a') and an empty overwrite of (2, 'b').
+    first = [
+        (1, "append_partition", 1, "a", [(10, None, None)], "2026-03-01 00:00:02"),
+        (2, "insert", None, None, [(20, 2, "b"), (21, 3, None)], "2026-03-01 00:00:03"),
+    ]
+    second = [
+        (3, "overwrite_partition", 1, "a", [(30, None, None)], "2026-03-01 00:00:01"),
+        (4, "overwrite_partition", 2, "b", [], "2026-03-01 00:00:04"),
+    ]
+
+    def frame(rows):
+        df = spark.createDataFrame(
+            rows,
+            "stmt_id long, kind string, part_x int, part_y string, "
+            "value_rows array<struct<i:int,x:int,y:string>>, issued_at string",
+        )
+        return df.withColumn("issued_at", F.col("issued_at").cast("timestamp_ntz"))
+
+    src, out = f"{scratch}/in/t1_statements.parquet", f"{scratch}/out"
+    frame(first).coalesce(1).write.parquet(src)
+    stream_jobs.stream_t1_statements(spark, f"{scratch}/in", out)
+    frame(second).coalesce(1).write.mode("append").parquet(src)
+    got = stream_jobs.stream_t1_statements(spark, f"{scratch}/in", out)
+    # In issued order: overwrite (1, 'a') with 30, append 10, insert 20 and 21, empty (2, 'b').
+    assert _rows(got) == Counter([(30, 1, "a"), (10, 1, "a"), (21, 3, None)])
+    batch = spark.read.schema(schema).parquet(src)
+    from recordflow.operators.tables import replay_statements
+
+    assert _rows(replay_statements(batch)) == _rows(got)
