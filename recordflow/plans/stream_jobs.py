@@ -66,6 +66,5 @@ def stream_publish_runs(spark: SparkSession, base: str, out: str | None = None)
     out = out or work_dir(spark, "stream-runs")
     attempts = read_stream(spark, _source(base, "job_runs"), logs.JOB_RUN_SCHEMA)
     records = read_stream(spark, _source(base, "run_records"), logs.RUN_RECORD_SCHEMA)
-    logs.log_stream(attempts, f"{out}/runs", f"{out}/_checkpoint/runs")
-    logs.log_stream(records, f"{out}/records", f"{out}/_checkpoint/records")
-    return logs.published_runs(spark, f"{out}/runs", f"{out}/records")
+    logs.maintain_targets(logs.run_events(attempts, records), f"{out}/log", f"{out}/targets", f"{out}/_checkpoint")
+    return logs.read_targets(spark, f"{out}/targets")

@@ -9,11 +9,14 @@ effect in ``issued_at`` or ``finished_at`` order.
   it touched from their whole history (bucket-pruned) and rewrites them with
   dynamic partition overwrite.  A late statement is applied in its place
   because the touched buckets are recomputed, not patched.
-* Job attempts and their records are logged exactly once per micro-batch (one
-  ``batch_id`` folder per batch, overwritten if the batch is re-run); the
-  current targets are the declarative replay of the logs.  An attempt's
-  records are thus held until its final status row arrives: the replay only
-  applies attempts known to have succeeded.
+* Job attempts and their records arrive as one event stream
+  (:func:`maintain_targets`), so the two never race; attempts are logged by
+  target bucket and records by run-id bucket, and each micro-batch recomputes
+  only the target buckets it touches.  An attempt's records are held until its
+  final status row arrives: the replay only applies attempts known to have
+  succeeded.
+* Every micro-batch's log folder (``batch_id=<n>``) is overwritten if the
+  batch is re-run, so a restart never doubles a statement or an attempt.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import runs, tables
-from recordflow.streaming.common import batch_writer, run_available
+from recordflow.streaming.common import run_available
 
 T1_STATEMENT_SCHEMA = (
     "stmt_id bigint, kind string, part_x int, part_y string, "
@@ -34,26 +37,6 @@ JOB_RUN_SCHEMA = (
 )
 RUN_RECORD_SCHEMA = "run_id bigint, attempt int, part_key string, record_key string, payload string"
 
-
-def log_stream(stream: DataFrame, log: str, checkpoint: str) -> None:
-    """Append a stream to a log folder, each micro-batch exactly once."""
-    run_available(stream.writeStream.foreachBatch(batch_writer(log)), checkpoint)
-
-
-def read_log(spark: SparkSession, log: str, schema: str, unique=None) -> DataFrame:
-    """The records of a log; with ``unique`` columns, one row per key (a record logged twice counts once)."""
-    df = spark.read.schema(schema).parquet(log)
-    return df.dropDuplicates(list(unique)) if unique else df
-
-
-def published_runs(spark: SparkSession, run_log: str, record_log: str) -> DataFrame:
-    """Every target's records after replaying the attempts logged so far."""
-    attempts = read_log(spark, run_log, JOB_RUN_SCHEMA, ["run_id", "attempt"])
-    records = read_log(spark, record_log, RUN_RECORD_SCHEMA)
-    return runs.final_records(attempts, records)
-
-
-
 T1_BUCKETS = 64  # hash buckets of (x, y) partitions; a micro-batch rewrites only the buckets it touches
 
 
@@ -124,3 +107,95 @@ def maintain_t1(statements: DataFrame, log: str, table: str, checkpoint: str, bu
 def read_t1(spark: SparkSession, table: str) -> DataFrame:
     """The maintained table t1: ``i, x, y``."""
     return spark.read.parquet(table).where("present").select("i", "x", "y")
+
+
+RUN_BUCKETS = 64  # hash buckets of targets (attempts) and of run ids (records)
+_EVENT_COLUMNS = [
+    ("run_id", "bigint"),
+    ("attempt", "int"),
+    ("target", "string"),
+    ("save_mode", "string"),
+    ("status", "string"),
+    ("started_at", "timestamp_ntz"),
+    ("finished_at", "timestamp_ntz"),
+    ("mark_success", "boolean"),
+    ("part_key", "string"),
+    ("record_key", "string"),
+    ("payload", "string"),
+]
+
+
+def run_events(attempts: DataFrame, records: DataFrame) -> DataFrame:
+    """Attempts and records as one stream of events with a common schema."""
+
+    def widen(df, event):
+        cols = [
+            (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in _EVENT_COLUMNS
+        ]
+        return df.select(F.lit(event).alias("event"), *cols)
+
+    return widen(attempts, "attempt").unionByName(widen(records, "record"))
+
+
+def _bucket_of(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def maintain_targets(events: DataFrame, log: str, table: str, checkpoint: str, buckets: int = RUN_BUCKETS) -> None:
+    """Keep every target's records current; a micro-batch rewrites only the target buckets it touches.
+
+    Attempts are logged by target bucket and records by run-id bucket.  A
+    batch touches the targets of its attempts and, through the attempts
+    already logged, the targets of its records; those target buckets are
+    recomputed from the logs (both pruned by bucket) and replaced.
+    """
+    attempt_cols = [c for c, _ in _EVENT_COLUMNS[:8]]
+    record_cols = ["run_id", "attempt", "part_key", "record_key", "payload"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        logged = batch.withColumn(
+            "bucket",
+            F.when(F.col("event") == "attempt", _bucket_of("target", buckets)).otherwise(_bucket_of("run_id", buckets)),
+        )
+        logged.write.mode("overwrite").partitionBy("event", "bucket").parquet(f"{log}/batch_id={batch_id}")
+        history = spark.read.parquet(log)
+        attempts = history.where(F.col("event") == "attempt").select(*attempt_cols).dropDuplicates(["run_id", "attempt"])
+        new_attempts = batch.where(F.col("event") == "attempt").select("target")
+        new_records = batch.where(F.col("event") == "record").select("run_id", "attempt").distinct()
+        targets = new_attempts.unionByName(new_records.join(attempts, ["run_id", "attempt"]).select("target"))
+        touched = [r["b"] for r in targets.select(_bucket_of("target", buckets).alias("b")).distinct().collect()]
+        if not touched:
+            return
+        scoped = attempts.where(_bucket_of("target", buckets).isin(touched))
+        run_buckets = [
+            r["b"] for r in scoped.select(_bucket_of("run_id", buckets).alias("b")).distinct().collect()
+        ]  # at most `buckets` values
+        records = (
+            history.where((F.col("event") == "record") & F.col("bucket").isin(run_buckets))
+            .select(*record_cols)
+            .join(scoped.select("run_id", "attempt"), ["run_id", "attempt"], "left_semi")
+        )
+        current = runs.final_records(scoped, records).withColumn("present", F.lit(True))
+        placeholders = spark.createDataFrame([(b,) for b in touched], "tbucket int").select(
+            *[F.lit(None).cast("string").alias(c) for c in ("target", "part_key", "record_key", "payload")],
+            F.lit(None).cast("bigint").alias("run_id"),
+            F.lit(False).alias("present"),
+            "tbucket",
+        )
+        (
+            current.withColumn("tbucket", _bucket_of("target", buckets))
+            .unionByName(placeholders)
+            .repartition("tbucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("tbucket")
+            .parquet(table)
+        )
+
+    run_available(events.writeStream.foreachBatch(apply), checkpoint)
+
+
+def read_targets(spark: SparkSession, table: str) -> DataFrame:
+    """The maintained target contents: ``target, part_key, record_key, payload, run_id``."""
+    return spark.read.parquet(table).where("present").select(*runs.RECORD_COLUMNS)
