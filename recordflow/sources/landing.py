@@ -12,8 +12,9 @@ output under ``_temporary``.
 
 Turning a file into lines needs its whole byte string (gzip cannot be read from
 the middle, and byte offsets count from the start of the file), so lines are cut
-per file inside ``mapInPandas``: each task handles the files of its own
-partition, and no file is ever sent to the driver.
+per file inside ``mapInArrow``: each task handles the files of its own
+partition, line bounds come from numpy and the lines are sliced from the file
+buffer as Arrow arrays, and no file is ever sent to the driver.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import gzip
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,6 @@ PROFILE_SCHEMA = (
     "path string, gzip boolean, bom boolean, n_lf bigint, n_crlf bigint, n_cr bigint, "
     "unterminated boolean, n_lines bigint, valid_utf8 boolean"
 )
-_BATCH_ROWS = 8192
 
 
 def binary_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
@@ -152,24 +153,49 @@ def line_bounds(data: bytes):
     return starts, ends, width
 
 
+def _file_line_batch(path: str, data: bytes) -> pa.RecordBatch | None:
+    """The lines of one file as an Arrow batch, sliced from the file buffer without a Python loop.
+
+    The bounds of lines and of the terminators between them tile the buffer,
+    so one binary array over those bounds holds every line at an even index.
+    Text is validated as UTF-8 in one cast; a file with invalid bytes falls
+    back to decoding each line with replacement characters.
+    """
+    starts, ends, _ = line_bounds(data)
+    n = len(starts)
+    if n == 0:
+        return None
+    text_starts = starts.copy()
+    if data.startswith(BOM):
+        text_starts[0] = len(BOM)
+    bounds = np.empty(2 * n, dtype=np.int32)
+    bounds[0::2] = text_starts
+    bounds[1::2] = ends
+    pieces = pa.Array.from_buffers(pa.binary(), 2 * n - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    raw = pieces.take(pa.array(np.arange(0, 2 * n - 1, 2)))
+    try:
+        lines = raw.cast(pa.string())
+    except pa.ArrowInvalid:
+        lines = pa.array([b.decode("utf-8", "replace") for b in raw.to_pylist()], pa.string())
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([path], pa.string()).take(pa.array(np.zeros(n, dtype=np.int64))),
+            pa.array(np.arange(1, n + 1, dtype=np.int64)),
+            pa.array(starts.astype(np.int64)),
+            lines,
+        ],
+        names=["path", "line_no", "byte_offset", "line"],
+    )
+
+
 def _lines_of_files(batches):
-    for pdf in batches:
-        out = {"path": [], "line_no": [], "byte_offset": [], "line": []}
-        for path, content in zip(pdf["path"], pdf["content"]):
-            data = _decoded(path, content)
-            starts, ends, _ = line_bounds(data)
-            skip = 3 if data.startswith(BOM) else 0
-            for i, (s, e) in enumerate(zip(starts.tolist(), ends.tolist())):
-                text_start = s + skip if s == 0 else s
-                out["path"].append(path)
-                out["line_no"].append(i + 1)
-                out["byte_offset"].append(s)
-                out["line"].append(data[text_start:e].decode("utf-8", "replace"))
-                if len(out["path"]) >= _BATCH_ROWS:
-                    yield pd.DataFrame(out)
-                    out = {k: [] for k in out}
-        if out["path"]:
-            yield pd.DataFrame(out)
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        contents = batch.column("content")
+        for i, path in enumerate(paths):
+            out = _file_line_batch(path, _decoded(path, contents[i].as_py()))
+            if out is not None:
+                yield out
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -179,7 +205,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     of the first line but is counted by the offsets; text is decoded as UTF-8
     with invalid bytes replaced.  ``line_no`` is 1-based within the file.
     """
-    return files.select("path", "content").mapInPandas(_lines_of_files, LINE_SCHEMA)
+    return files.select("path", "content").mapInArrow(_lines_of_files, LINE_SCHEMA)
 
 
 def _profiles(batches):

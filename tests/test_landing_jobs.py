@@ -162,3 +162,10 @@ def test_kv_groups_match_python(spark, base):
     want = {k: sorted(v, key=lambda s: s.encode("utf-8")) for k, v in groups.items()}
     got = {r.key: list(r.values) for r in landing_jobs.kv_sorted_groups(spark, base).collect()}
     assert got == want
+
+
+def test_invalid_utf8_lines_are_replaced(spark):
+    # Made-up bytes: a valid line, a line with a stray continuation byte, a CR-ended line.
+    files = [("bad", b"ok\n\x80x\ny\rz"), ("good", "é\n".encode())]
+    got = sorted((r.path, r.byte_offset, r.line) for r in landing.file_lines(_files(spark, files)).collect())
+    assert got == [("bad", 0, "ok"), ("bad", 3, "�x"), ("bad", 6, "y"), ("bad", 8, "z"), ("good", 0, "é")]
