@@ -3,7 +3,8 @@
 Groups are stored in hash buckets of their key (one folder per bucket).  A
 merge computes the groups of the new rows only, rewrites just the buckets that
 hold a changed key (dynamic partition overwrite), and leaves every other
-bucket's files untouched.  The rewritten buckets are checkpointed first, so the
+bucket's files untouched.  Writes cluster rows by bucket with adaptive
+splitting, so a large bucket is written by several tasks.  The rewritten buckets are checkpointed first, so the
 write does not read from the folders it replaces.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from recordflow.operators.sinks import spread_by_partition
 from recordflow.session import checkpointed
 
 DEFAULT_BUCKETS = 64
@@ -22,10 +24,9 @@ def _bucket(key: str, buckets: int):
 
 def publish_groups(groups: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """First publication of the groups, every one marked as not updated."""
+    stamped = groups.withColumn("bucket", _bucket(key, buckets)).withColumn("updated_in_merge", F.lit(False))
     (
-        groups.withColumn("bucket", _bucket(key, buckets))
-        .withColumn("updated_in_merge", F.lit(False))
-        .repartition("bucket")
+        spread_by_partition(stamped, "bucket")
         .write.mode("error")
         .partitionBy("bucket")
         .parquet(path)
@@ -53,7 +54,7 @@ def merge_groups(
         )
     )
     (
-        merged.repartition("bucket")
+        spread_by_partition(merged, "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
