@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import runs, tables
+from recordflow.operators.sinks import spread_by_partition
 from recordflow.streaming.common import run_available
 
 T1_STATEMENT_SCHEMA = (
@@ -93,8 +94,7 @@ def maintain_t1(statements: DataFrame, log: str, table: str, checkpoint: str, bu
             F.lit(False).alias("present"),
         )
         (
-            current.unionByName(placeholders)
-            .repartition("bucket")
+            spread_by_partition(current.unionByName(placeholders), "bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
@@ -183,10 +183,9 @@ def maintain_targets(events: DataFrame, log: str, table: str, checkpoint: str, b
             F.lit(False).alias("present"),
             "tbucket",
         )
+        replayed = current.withColumn("tbucket", _bucket_of("target", buckets)).unionByName(placeholders)
         (
-            current.withColumn("tbucket", _bucket_of("target", buckets))
-            .unionByName(placeholders)
-            .repartition("tbucket")
+            spread_by_partition(replayed, "tbucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("tbucket")
