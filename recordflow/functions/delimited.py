@@ -52,14 +52,18 @@ def dialect(name: str) -> Dialect:
 def plain_decimal(value: Column) -> Column:
     """A double in plain decimal with the fewest digits that read back exactly.
 
-    Spark's text form is already shortest; values it prints in scientific
-    notation are re-rendered through a decimal without the exponent.
+    Spark's text form is already shortest; where it uses scientific notation,
+    the point is moved within the text, so no digit is lost at any magnitude.
     """
     text = value.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(value.cast("string").cast("decimal(38,18)").cast("string"), "0+$", ""), "\\.$", ".0"
-    )
-    return F.when(text.rlike("[eE]"), plain).otherwise(text)
+    sign = F.regexp_extract(text, "^-?", 0)
+    digits = F.regexp_replace(F.regexp_replace(F.regexp_extract(text, "^-?([0-9.]+)E", 1), "\\.", ""), "(?<=.)0+$", "")
+    exponent = F.regexp_extract(text, "E(-?[0-9]+)$", 1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0"))
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(~text.contains("E"), text).when(exponent < 0, small).otherwise(large)
 
 
 def field_text(col: str, data_type, timestamp_format: str = TIMESTAMP_FORMAT) -> Column:
@@ -102,24 +106,25 @@ def record(texts: list[Column], d: Dialect) -> Column:
     return F.concat_ws(d.delimiter, *fields)
 
 
-# Placeholders for escaped backslashes and tabs while a MYSQL record is split.
-_BACKSLASH_MARK = ""
-_TAB_MARK = ""
+def mysql_fields(line: Column) -> Column:
+    """Split a MYSQL record into fields with escapes undone; empty fields are null.
+
+    A tab ends a field unless a backslash escapes it.  Within a field, escaped
+    backslashes are found first, from the left, and the other escapes are
+    undone between them, so no character of the text needs a stand-in.
+    """
+    fields = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit("(?s)((?:[^\\\\\t]++|\\\\.)*+)\t"), F.lit(1))
+
+    def between_backslashes(piece):
+        for escaped, plain in (("\\n", "\n"), ("\\r", "\r"), ("\\\t", "\t")):
+            piece = F.replace(piece, F.lit(escaped), F.lit(plain))
+        return piece
 
+    def unescape(field):
+        pieces = F.transform(F.split(field, "\\\\\\\\", -1), between_backslashes)
+        return F.when(field != "", F.array_join(pieces, "\\"))
 
-def mysql_fields(line: Column) -> Column:
-    """Split a MYSQL record into fields with escapes undone; empty fields are null."""
-    marked = F.replace(line, F.lit("\\\\"), F.lit(_BACKSLASH_MARK))
-    marked = F.replace(marked, F.lit("\\\t"), F.lit(_TAB_MARK))
-
-    def unescape(f):
-        f = F.replace(f, F.lit("\\n"), F.lit("\n"))
-        f = F.replace(f, F.lit("\\r"), F.lit("\r"))
-        f = F.replace(f, F.lit(_TAB_MARK), F.lit("\t"))
-        f = F.replace(f, F.lit(_BACKSLASH_MARK), F.lit("\\"))
-        return F.when(f != "", f)
-
-    return F.transform(F.split(marked, "\t", -1), unescape)
+    return F.transform(fields, unescape)
 
 
 # Null as the CSV library's MYSQL format prints it.

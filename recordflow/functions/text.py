@@ -13,7 +13,7 @@ def kv_fields(line: Column) -> Column:
     characters.  Only the first two fields are used, so the rest of the line
     stays in the third element unsplit.
     """
-    return F.split(F.regexp_replace(line, " +$", ""), " ", 3)
+    return F.split(F.rtrim(line), " ", 3)
 
 
 def format_lines(cols, sep: str = "", prefix: str = "", suffix: str = "") -> Column:

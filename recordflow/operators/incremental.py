@@ -49,7 +49,7 @@ def merge_groups(
         .select(
             key,
             "bucket",
-            F.array_sort(F.concat(F.coalesce("_old", F.array()), F.coalesce("_new", F.array()))).alias(values),
+            F.sort_array(F.concat(F.coalesce("_old", F.array()), F.coalesce("_new", F.array()))).alias(values),
             F.col("_new").isNotNull().alias("updated_in_merge"),
         )
     )

@@ -66,7 +66,7 @@ def groups_from_counts(counted: DataFrame, group_by: str, value: str, count: str
     """Sorted value lists from ``(group, value, count)`` rows, each value repeated ``count`` times."""
     name = name or f"{value}s"
     runs = counted.groupBy(group_by).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(value), F.col(count).alias("_c")))).alias("_runs")
+        F.sort_array(F.collect_list(F.struct(F.col(value), F.col(count).alias("_c")))).alias("_runs")
     )
     expanded = F.flatten(F.transform("_runs", lambda r: F.array_repeat(r[value], r["_c"].cast("int"))))
     return runs.select(group_by, expanded.alias(name))

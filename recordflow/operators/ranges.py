@@ -3,23 +3,20 @@
 Pairs ``(first, second)`` of INTs are packed into one order-preserving BIGINT
 equal to ``first * 2^32 + (second + 2^31)``, so a range boundary is a single value.
 
-Exact boundaries are found by radix selection instead of a full sort: each pass
-counts the rows per 16-bit digit of the packed key, restricted to the digit
-prefixes that still contain a wanted rank, until the rows left in play are few
-enough to count by value.  Each pass is a scan with map-side counting; only
-bounded histograms ever reach the driver, whatever the size of the data.
+Exact boundaries are found by radix selection instead of a full sort: four
+passes each fix 16 bits of the boundary values by counting rows per digit with
+map-side combining, and only one row per boundary reaches the driver.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TWO_31 = 2147483648
 TWO_32 = 4294967296
 DIGIT_BITS = 16
-EXACT_LIMIT = 200_000  # candidate rows below which exact values are counted directly
 
 
 def pack(first: Column, second: Column) -> Column:
@@ -37,63 +34,34 @@ def unpack(value: int) -> tuple[int, int]:
     return value >> 32, (value & (TWO_32 - 1)) - TWO_31
 
 
-def select_ranks(keys: DataFrame, ranks_for, col: str = "k", exact_limit: int = EXACT_LIMIT):
+def select_ranks(keys: DataFrame, ranks_for, col: str = "k"):
     """``(total, {rank: (value, n_less, n_equal)})`` for the 0-based ranks ``ranks_for(total)``.
 
-    ``keys`` holds one BIGINT column ``col``.  Digits are fixed 16 bits per
-    pass; as soon as the prefixes still in play hold at most ``exact_limit``
-    rows, their distinct values are counted and the ranks are read off
-    directly.  Every collected result is bounded: a histogram has at most
-    ``len(ranks) * 65536`` rows, the final count at most ``exact_limit``.
+    ``keys`` holds one BIGINT column ``col``.  Each of four passes fixes the
+    next 16 bits of every wanted value: rows are counted per digit among those
+    that share the bits known so far, and Spark picks the digit that holds the
+    rank.  One row per rank reaches the driver in each pass.
     """
-    k = F.col(col)
-    shift = 64 - DIGIT_BITS
-    hist = keys.groupBy(F.shiftright(k, shift).alias("d")).agg(F.count(F.lit(1)).alias("n")).collect()
-    total = sum(r["n"] for r in hist)
+    total = keys.count()
     ranks = sorted(set(ranks_for(total)))
-    buckets = {None: sorted((r["d"], r["n"]) for r in hist)}
-    state = {r: (None, 0) for r in ranks}  # rank -> (prefix, rows before the prefix)
-    while True:
-        chosen = {}
-        for rank, (prefix, before) in state.items():
-            acc = before
-            for digit, n in buckets[prefix]:
-                if rank < acc + n:
-                    state[rank] = (digit, acc)
-                    chosen[digit] = n
-                    break
-                acc += n
-        prefixes = sorted(chosen)
-        if shift == 0 or sum(chosen.values()) <= exact_limit:
-            exact = (
-                keys.where(F.shiftright(k, shift).isin(prefixes))
-                .groupBy(F.shiftright(k, shift).alias("p"), k.alias("v"))
-                .agg(F.count(F.lit(1)).alias("n"))
-                .collect()
-            )
-            values: dict = {}
-            for r in exact:
-                values.setdefault(r["p"], []).append((r["v"], r["n"]))
-            found = {}
-            for rank, (prefix, before) in state.items():
-                acc = before
-                for v, n in sorted(values[prefix]):
-                    if rank < acc + n:
-                        found[rank] = (v, acc, n)
-                        break
-                    acc += n
-            return total, found
-        shift -= DIGIT_BITS
-        hist = (
-            keys.where(F.shiftright(k, shift + DIGIT_BITS).isin(prefixes))
-            .groupBy(F.shiftright(k, shift + DIGIT_BITS).alias("p"), F.shiftright(k, shift).alias("d"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .collect()
+    state = [(rank, 0, 0) for rank in ranks]  # rank, bits known so far, rows before them
+    counts = {}
+    for shift in range(64 - DIGIT_BITS, -1, -DIGIT_BITS):
+        known = F.lit(0).cast("bigint") if shift + DIGIT_BITS == 64 else F.shiftright(col, shift + DIGIT_BITS)
+        wanted = keys.sparkSession.createDataFrame(state, "rank bigint, known bigint, before bigint")
+        digits = (
+            keys.select(known.alias("known"), F.shiftright(col, shift).alias("digit"))
+            .where(F.col("known").isin(sorted({k for _, k, _ in state})))
+            .groupBy("known", "digit")
+            .agg(F.count("*").alias("n"))
         )
-        buckets = {}
-        for r in hist:
-            buckets.setdefault(r["p"], []).append((r["d"], r["n"]))
-        buckets = {p: sorted(v) for p, v in buckets.items()}
+        so_far = Window.partitionBy("known").orderBy("digit").rowsBetween(Window.unboundedPreceding, 0)
+        placed = digits.withColumn("upto", F.sum("n").over(so_far)).join(F.broadcast(wanted), "known")
+        hit = placed.where("rank >= before + upto - n and rank < before + upto")
+        found = hit.select("rank", "digit", F.expr("before + upto - n").alias("before"), "n").collect()
+        state = [(r.rank, r.digit, r.before) for r in found]
+        counts = {r.rank: r.n for r in found}
+    return total, {rank: (value, less, counts[rank]) for rank, value, less in state}
 
 
 def _keys(pairs: DataFrame, first: str, second: str) -> DataFrame:
@@ -127,34 +95,19 @@ def exact_bounds_frame(pairs: DataFrame, n_shards: int = 16, first: str = "first
     )
 
 
-def approx_bounds(
-    pairs: DataFrame,
-    n_shards: int = 16,
-    first: str = "first_key",
-    second: str = "second_key",
-    relative_error: float = 0.001,
-    fraction: float | None = None,
-    seed: int = 17,
-) -> list[int]:
-    """Strictly ascending packed boundaries from a quantile sketch (optionally of a sample).
-
-    The sketch's rank error is ``relative_error * total`` per boundary, so
-    shards stay within ``2 * relative_error * n_shards`` of equal size, except
-    where a run of identical pairs is larger than a shard.
-    """
-    keys = _keys(pairs if fraction is None else pairs.sample(False, fraction, seed), first, second)
-    probs = [b / n_shards for b in range(1, n_shards)]
-    values = [int(v) for v in keys.approxQuantile("k", probs, relative_error)]
-    out: list[int] = []
-    for v in values:
-        out.append(v if not out or v > out[-1] else out[-1] + 1)
-    return out
-
+def distinct_bounds_frame(
+    pairs: DataFrame, n_shards: int = 16, first: str = "first_key", second: str = "second_key"
+) -> DataFrame:
+    """Strictly ascending boundaries of nearly equal shards: ``boundary, bound_first, bound_second``.
 
-def approx_bounds_frame(pairs: DataFrame, n_shards: int = 16, **kwargs) -> DataFrame:
-    """The sketched boundaries as a DataFrame ``boundary, bound_first, bound_second``."""
-    bounds = approx_bounds(pairs, n_shards, **kwargs)
-    rows = [(b, *unpack(v)) for b, v in enumerate(bounds, start=1)]
+    These are the exact boundaries; where a run of identical pairs fills more
+    than a shard, the next boundary is the next larger pair.
+    """
+    _, exact = exact_bounds(pairs, n_shards, first, second)
+    values: list[int] = []
+    for _, value, *_ in exact:
+        values.append(value if not values or value > values[-1] else values[-1] + 1)
+    rows = [(b, *unpack(v)) for b, v in enumerate(values, start=1)]
     return pairs.sparkSession.createDataFrame(rows, "boundary int, bound_first int, bound_second int")
 
 

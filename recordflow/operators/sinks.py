@@ -1,14 +1,16 @@
 """File sinks with explicit save modes.
 
 Every writer goes through :func:`save`, which checks the mode before anything
-is written and, for appends, removes staging output that an earlier, stopped
-job left under ``<target>/_temporary``.  Spark's commit protocol then stages
+is written and keeps output that an earlier, stopped job left under
+``<target>/_temporary`` from being published.  Spark's commit protocol then stages
 task output and publishes it only when the job commits, writing ``_SUCCESS``
 last.  A target path is assumed to have one writer at a time.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,6 @@ SAVE_MODES = {
     "ignore": "ignore",
 }
 CODECS = {"gzip": ".gz", "bzip2": ".bz2", "deflate": ".deflate", "lz4": ".lz4", "snappy": ".snappy"}
-STAGING = "_temporary"
 SUCCESS = "_SUCCESS"
 
 
@@ -34,21 +35,20 @@ def check_mode(mode: str) -> str:
     return SAVE_MODES[key]
 
 
-def remove_stale_staging(df: DataFrame, path: str) -> bool:
-    """Delete ``<path>/_temporary`` left by a stopped job; True when one was removed."""
-    fs, jpath = hadoop_fs(df.sparkSession, path)
-    staging = jpath.suffix("/" + STAGING)
-    if fs.exists(staging):
-        return bool(fs.delete(staging, True))
-    return False
+def own_staging() -> dict[str, str]:
+    """Writer options that give a job a staging area of its own below ``<target>/_temporary``.
+
+    A stopped job may have left finished task output there.  Without these
+    options a later append would publish it too; with them the job publishes
+    only what it wrote, and Spark clears the whole staging area on commit.
+    """
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31 - 1) + 1)}
 
 
 def save(df: DataFrame, path: str, format: str = "parquet", mode: str = "error", partitionBy=None, **options) -> None:
     """Write ``df`` to ``path`` under append, overwrite, error or ignore semantics."""
     spark_mode = check_mode(mode)
-    if spark_mode == "append":
-        remove_stale_staging(df, path)
-    writer = df.write.format(format).mode(spark_mode).options(**options)
+    writer = df.write.format(format).mode(spark_mode).options(**own_staging(), **options)
     if partitionBy:
         writer = writer.partitionBy(*([partitionBy] if isinstance(partitionBy, str) else partitionBy))
     writer.save(path)
@@ -134,14 +134,13 @@ def restartable_write(df: DataFrame, path: str, write) -> bool:
     """Run ``write(df, path)`` so that a stop part-way and a restart give one run's output.
 
     A target with a success marker holds a committed run, which is reused
-    (returns False).  Otherwise staging left by a stopped run is removed and
-    the whole output is redone with overwrite; Spark's commit protocol keeps
+    (returns False).  Otherwise the whole output is redone with
+    overwrite, which clears what a stopped run left; Spark's commit protocol keeps
     task output out of the target until the job commits and writes the
     marker last, so readers never see partial or doubled output.
     """
     if has_success_marker(df, path):
         return False
-    remove_stale_staging(df, path)
     write(df, path)
     return True
 
@@ -156,3 +155,14 @@ def spread_by_partition(df: DataFrame, cols) -> DataFrame:
     """
     cols = [cols] if isinstance(cols, str) else list(cols)
     return df.hint("rebalance", *cols)
+
+
+def with_folders(df: DataFrame, cols) -> tuple[DataFrame, list[str]]:
+    """Add a folder-name column for each partition column; also returns their names.
+
+    Partition folders cannot tell an empty text from null.  The added columns
+    can: a value ``v`` becomes ``is v``, null becomes ``null``.  The columns
+    themselves stay data and keep their exact values.
+    """
+    names = {f"{c}_folder": F.coalesce(F.concat(F.lit("is "), F.col(c).cast("string")), F.lit("null")) for c in cols}
+    return df.withColumns(names), [*names]

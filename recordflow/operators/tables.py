@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 OVERWRITE = "overwrite_partition"
 APPEND = "append_partition"
@@ -116,20 +117,24 @@ def partition_counts(rows: DataFrame) -> DataFrame:
 def write_partitioned(rows: DataFrame, path: str, partition_by=("x", "y")) -> None:
     """Store rows as one directory per partition, replacing only the partitions present.
 
+    Directories are named by :func:`recordflow.operators.sinks.with_folders`,
+    and the partition columns are stored with the rows.
+
     A partition holding many rows is split over several writing tasks (see
     :func:`recordflow.operators.sinks.spread_by_partition`).
     """
-    from recordflow.operators.sinks import spread_by_partition
+    from recordflow.operators.sinks import spread_by_partition, with_folders
 
+    stored, folders = with_folders(rows, partition_by)
     (
-        spread_by_partition(rows, partition_by)
+        spread_by_partition(stored, folders)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
+        .partitionBy(*folders)
         .parquet(path)
     )
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a partitioned folder back with the partition columns typed by ``schema``."""
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    """Read the rows of a partitioned folder back, in the columns that ``schema`` names."""
+    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)

@@ -156,10 +156,10 @@ def exact_range_shard_bounds(spark: SparkSession, base: str) -> DataFrame:
 
 
 def range_shard_bounds(spark: SparkSession, base: str) -> DataFrame:
-    """Strictly ascending boundaries for 16 nearly equal range shards, from a quantile sketch."""
+    """Strictly ascending boundaries for 16 nearly equal range shards."""
     from recordflow.operators import ranges
 
-    return ranges.approx_bounds_frame(keys_only(spark, base), RANGE_SHARDS)
+    return ranges.distinct_bounds_frame(keys_only(spark, base), RANGE_SHARDS)
 
 
 def sample_pairs(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.operators import runs
 from recordflow.operators.sinks import publish as publish_dataset
-from recordflow.operators.sinks import spread_by_partition
+from recordflow.operators.sinks import spread_by_partition, with_folders
 from recordflow.session import table, work_dir
 
 RECORD_SCHEMA = "record_key string, payload string, run_id bigint, target string, part_key string"
@@ -25,8 +25,9 @@ def run_records(spark: SparkSession, base: str) -> DataFrame:
 def _published(spark: SparkSession, records: DataFrame, name: str) -> DataFrame:
     """Store final contents as ``target=…/part_key=…`` folders with a marker; read them back."""
     out = work_dir(spark, name)
-    publish_dataset(spread_by_partition(records, ["target", "part_key"]), out, ["target", "part_key"])
-    return spark.read.schema(RECORD_SCHEMA).option("basePath", out).parquet(out)
+    stored, folders = with_folders(records, ["target", "part_key"])
+    publish_dataset(spread_by_partition(stored, folders), out, folders)
+    return spark.read.schema(RECORD_SCHEMA).parquet(out)
 
 
 def replay_output_runs(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.operators import ordering, pairs
-from recordflow.operators.sinks import save, write_report
+from recordflow.operators.sinks import check_mode, save, write_report
+from recordflow.session import path_exists
 from recordflow.sources.landing import read_text_lines
 
 
@@ -28,10 +29,11 @@ def run_sort_job(
 ) -> DataFrame:
     """Run the job; returns the report lines ``shard, first_key, line_no, line`` that were written."""
     lines = read_text_lines(spark, input_path)
-    if not strict:
-        bad = pairs.quarantine_pair_lines(lines)
-        save(bad, f"{output_path.rstrip('/')}_quarantine", "json", "append")
+    ignored = check_mode(mode) == "ignore" and path_exists(spark, output_path)
     parsed = pairs.parse_int_pairs(lines.select("line"), strict=strict)
     report = ordering.grouped_report(parsed, "first_key", "second_key", shards)
-    write_report(report, output_path, mode=mode)
+    write_report(report, output_path, mode=mode)  # refuses an existing target before anything is written
+    if not strict and not ignored:
+        bad = pairs.quarantine_pair_lines(lines)
+        save(bad, f"{output_path.rstrip('/')}_quarantine", "json", "append")
     return report

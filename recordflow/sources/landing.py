@@ -34,6 +34,8 @@ ship_by_value(__name__)
 BOM = b"\xef\xbb\xbf"
 HIDDEN_COMPONENT = "(^|/)[_.]"
 LINE_SCHEMA = "path string, line_no bigint, byte_offset bigint, line string"
+#: Lines of a file passed on at a time.
+LINES_AT_ONCE = 50_000
 PROFILE_SCHEMA = (
     "path string, gzip boolean, bom boolean, n_lf bigint, n_crlf bigint, n_cr bigint, "
     "unterminated boolean, n_lines bigint, valid_utf8 boolean"
@@ -153,39 +155,39 @@ def line_bounds(data: bytes):
     return starts, ends, width
 
 
-def _file_line_batch(path: str, data: bytes) -> pa.RecordBatch | None:
-    """The lines of one file as an Arrow batch, sliced from the file buffer without a Python loop.
+def _file_line_batches(path: str, data: bytes):
+    """The lines of one file in Arrow batches, sliced from the file buffer without a Python loop.
 
     The bounds of lines and of the terminators between them tile the buffer,
     so one binary array over those bounds holds every line at an even index.
-    Text is validated as UTF-8 in one cast; a file with invalid bytes falls
-    back to decoding each line with replacement characters.
+    Bounds are 64-bit, as a decompressed file may exceed 2 GiB.  Text is
+    validated as UTF-8 in one cast; a batch with invalid bytes falls back to
+    decoding each line with replacement characters.
     """
     starts, ends, _ = line_bounds(data)
-    n = len(starts)
-    if n == 0:
-        return None
-    text_starts = starts.copy()
-    if data.startswith(BOM):
-        text_starts[0] = len(BOM)
-    bounds = np.empty(2 * n, dtype=np.int32)
-    bounds[0::2] = text_starts
-    bounds[1::2] = ends
-    pieces = pa.Array.from_buffers(pa.binary(), 2 * n - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-    raw = pieces.take(pa.array(np.arange(0, 2 * n - 1, 2)))
-    try:
-        lines = raw.cast(pa.string())
-    except pa.ArrowInvalid:
-        lines = pa.array([b.decode("utf-8", "replace") for b in raw.to_pylist()], pa.string())
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([path], pa.string()).take(pa.array(np.zeros(n, dtype=np.int64))),
-            pa.array(np.arange(1, n + 1, dtype=np.int64)),
-            pa.array(starts.astype(np.int64)),
-            lines,
-        ],
-        names=["path", "line_no", "byte_offset", "line"],
-    )
+    for at in range(0, len(starts), LINES_AT_ONCE):
+        first, last = starts[at : at + LINES_AT_ONCE], ends[at : at + LINES_AT_ONCE]
+        n = len(first)
+        bounds = np.empty(2 * n, dtype=np.int64)
+        bounds[0::2] = first
+        bounds[1::2] = last
+        if at == 0 and data.startswith(BOM):
+            bounds[0] = len(BOM)
+        pieces = pa.Array.from_buffers(pa.large_binary(), 2 * n - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+        raw = pieces.take(pa.array(np.arange(0, 2 * n - 1, 2)))
+        try:
+            lines = raw.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:
+            lines = pa.array([b.decode("utf-8", "replace") for b in raw.to_pylist()], pa.string())
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([path], pa.string()).take(pa.array(np.zeros(n, dtype=np.int64))),
+                pa.array(np.arange(at + 1, at + n + 1, dtype=np.int64)),
+                pa.array(first.astype(np.int64)),
+                lines,
+            ],
+            names=["path", "line_no", "byte_offset", "line"],
+        )
 
 
 def _lines_of_files(batches):
@@ -193,9 +195,7 @@ def _lines_of_files(batches):
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i, path in enumerate(paths):
-            out = _file_line_batch(path, _decoded(path, contents[i].as_py()))
-            if out is not None:
-                yield out
+            yield from _file_line_batches(path, _decoded(path, contents[i].as_py()))
 
 
 def file_lines(files: DataFrame) -> DataFrame:

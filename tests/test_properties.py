@@ -88,3 +88,54 @@ def test_report_laws(spark, pairs, shards):
     for k in {k for k, _ in pairs}:
         values = [int(r.line.split("\t")[1]) for p in parts for r in p if r.first_key == k and r.line_no > 0]
         assert values == sorted(v for kk, v in pairs if kk == k)
+
+
+def test_plain_decimals_keep_every_digit(spark):
+    from recordflow.functions.delimited import plain_decimal
+
+    values = [1.2345678901234567e-5, 1e-19, 1e21, -4.9e-324, 1.7976931348623157e308, 12345678.5, 1e7, -1.25e9, 0.0, 3.5]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for r in df.select("v", plain_decimal(df.v).alias("t")).collect():
+        assert float(r.t) == r.v and "E" not in r.t
+
+
+def test_mysql_fields_keep_every_character(spark):
+    from pyspark.sql import functions as F
+    from recordflow.functions.delimited import DIALECTS, mysql_fields, record
+
+    # Made-up values with every escape, in runs, and private-use characters.
+    values = ["a\\", "\\\\n", "\\\n\\\t\\\\", "\t\t", "xy", None, "n\\r\\", "\r\n", "long " * 5000 + "\\t"]
+    df = spark.createDataFrame([tuple(values)], ", ".join(f"c{i} string" for i in range(len(values))))
+    line = record([F.col(c) for c in df.columns], DIALECTS["MYSQL"])
+    assert df.select(mysql_fields(line).alias("f")).first().f == values
+
+
+def test_only_spaces_are_trimmed_from_key_value_lines(spark):
+    from pyspark.sql import functions as F
+    from recordflow.functions.text import kv_fields
+
+    lines = ["a  ", "a b\u0085", "a b  ", "k v\t"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert [r.f[:2] for r in df.select(kv_fields(F.col("line")).alias("f")).collect()] == [
+        ["a", " "], ["a", "b\u0085"], ["a", "b"], ["k", "v\t"]
+    ]
+
+
+def test_empty_and_null_partition_values_stay_apart(spark, scratch):
+    from recordflow.operators.tables import read_partitioned, write_partitioned
+
+    rows = [(1, 10, ""), (2, 10, None), (3, None, "b "), (4, 10, "null"), (5, 10, "B ")]
+    write_partitioned(spark.createDataFrame(rows, "i int, x int, y string"), scratch + "/t1")
+    assert sorted(map(tuple, read_partitioned(spark, scratch + "/t1", "i int, x int, y string").collect())) == rows
+
+
+def test_bounds_with_a_hot_large_key(spark):
+    from bisect import bisect_left
+
+    from recordflow.operators.ranges import distinct_bounds_frame
+
+    pairs = sorted([(2_000_000_000, i * 7 - 9000) for i in range(8000)] + [(i - 500, i) for i in range(1000)])
+    df = spark.createDataFrame(pairs, "first_key int, second_key int")
+    bounds = [(r.bound_first, r.bound_second) for r in distinct_bounds_frame(df).orderBy("boundary").collect()]
+    cuts = [0, *(bisect_left(pairs, b) for b in bounds), len(pairs)]
+    assert all(0.8 * 9000 / 16 <= z - a <= 1.2 * 9000 / 16 for a, z in zip(cuts, cuts[1:]))
