@@ -42,7 +42,7 @@ class Slots(dict):
     """Slot number of each token, remembered."""
 
     def __missing__(self, token: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 500_000:
             self.clear()
         self[token] = slot = MARKS + crc32(token.lower().encode()) % (SLOTS - MARKS)
         return slot

@@ -29,7 +29,7 @@ ship_by_value(__name__)
 MAX_EXAMPLES = 20_000
 MAX_VOTERS = 400
 #: Signs among which the voters are chosen.
-CANDIDATES = 10_000
+CANDIDATES = 4_000
 STEM_CHARS = (4, 5, 6)
 #: English insults, as a lexicon that needs no examples.
 INSULTS = "clown disgusting dumb fool garbage idiot jerk loser moron pathetic scum stupid trash ugly worthless"
@@ -117,7 +117,7 @@ class Voters:
             return []
         text = text.lower()
         words, seen = set(_WORD.findall(text)), self._seen
-        if len(seen) > 1_000_000:
+        if len(seen) > 500_000:
             seen.clear()
         for w in words.difference(seen):
             seen[w] = tuple(self.number[s] for s in signs_of(w) if s in self.number)
