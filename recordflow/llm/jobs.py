@@ -46,9 +46,16 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
-def _examples(spark: SparkSession, base: str, label: str, held_out: Column) -> DataFrame:
+def _examples(spark: SparkSession, base: str, label: str, held_out: Column, most: int) -> DataFrame:
+    """Texts and labels of at most about ``most`` documents outside the held-out fold.
+
+    The labels are drawn first, by a hash of the document number.  That table is
+    bounded, so it goes to the documents and no text is shuffled.
+    """
     labels = table(spark, base, "labels").select("doc_id", label).where(F.col(label).isNotNull())
-    return documents(spark, base).where(~held_out).join(labels, "doc_id").select("text", label)
+    share = min(1.0, most / max(1, labels.count()))
+    drawn = labels.where(F.expr(f"pmod(xxhash64(doc_id), 1000000) < {share * 1e6}"))
+    return documents(spark, base).where(~held_out).join(F.broadcast(drawn), "doc_id").select("text", label)
 
 
 def bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
@@ -78,7 +85,8 @@ def shuffled_shards(spark: SparkSession, base: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """A toxicity score for every document, learned from three quarters of the labels."""
     held_out = _held_out(4, 2)
-    model = toxicity.fit(_examples(spark, base, "toxic", held_out), "text", "toxic")
+    examples = _examples(spark, base, "toxic", held_out, toxicity.MAX_EXAMPLES)
+    model = toxicity.fit(examples, "text", "toxic")
     scored = documents(spark, base).select("doc_id", held_out.alias("held_out"), toxicity.scorer(model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
@@ -146,7 +154,8 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """A quality score for every document, learned from two thirds of the labels."""
     held_out = _held_out(3, 1)
-    model = quality_model.fit(documents(spark, base), "text", _examples(spark, base, "quality", held_out), "quality")
+    examples = _examples(spark, base, "quality", held_out, quality_model.MAX_EXAMPLES)
+    model = quality_model.fit(documents(spark, base), "text", examples, "quality")
     scorer = quality_model.scorer(model)
     scored = documents(spark, base).select("doc_id", held_out.alias("held_out"), scorer("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
