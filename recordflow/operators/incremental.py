@@ -1,67 +1,44 @@
 """Incremental maintenance of published sorted groups.
 
-Groups are stored in hash buckets of their key (one folder per bucket).  A
-merge computes the groups of the new rows only, rewrites just the buckets that
-hold a changed key (dynamic partition overwrite), and leaves every other
-bucket's files untouched.  Writes cluster rows by bucket with adaptive
-splitting, so a large bucket is written by several tasks.  The rewritten buckets are checkpointed first, so the
-write does not read from the folders it replaces.
+Every write adds one ``version=<n>`` folder: the first holds all groups, each
+merge only the groups it changed.  Published files are never rewritten;
+readers take the newest version of every group.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from recordflow.operators.sinks import spread_by_partition
-from recordflow.session import checkpointed
 
-DEFAULT_BUCKETS = 64
+from recordflow.session import list_names
 
+VERSION = "version"
 
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
+def _write(groups: DataFrame, path: str, version: int) -> None:
+    groups.write.mode("error").parquet(f"{path.rstrip('/')}/{VERSION}={version}")
 
-def publish_groups(groups: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
+
+def publish_groups(groups: DataFrame, path: str) -> None:
     """First publication of the groups, every one marked as not updated."""
-    stamped = groups.withColumn("bucket", _bucket(key, buckets)).withColumn("updated_in_merge", F.lit(False))
-    (
-        spread_by_partition(stamped, "bucket")
-        .write.mode("error")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    _write(groups.withColumn("updated_in_merge", F.lit(False)), path, 0)
 
 
-def merge_groups(
-    spark: SparkSession, path: str, new_groups: DataFrame, key: str, values: str, buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Merge new values into the published groups, rewriting only the touched buckets."""
-    new = new_groups.withColumn("bucket", _bucket(key, buckets)).select(
-        key, "bucket", F.col(values).alias("_new")
-    )
-    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]  # at most `buckets` values
-    if not touched:
-        return
-    old = spark.read.parquet(path).where(F.col("bucket").isin(touched)).select(key, "bucket", F.col(values).alias("_old"))
-    merged = checkpointed(
-        old.join(new, [key, "bucket"], "full")
-        .select(
-            key,
-            "bucket",
-            F.sort_array(F.concat(F.coalesce("_old", F.array()), F.coalesce("_new", F.array()))).alias(values),
-            F.col("_new").isNotNull().alias("updated_in_merge"),
-        )
-    )
-    (
-        spread_by_partition(merged, "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
+def merge_groups(spark: SparkSession, path: str, new_groups: DataFrame, key: str, values: str) -> None:
+    """Merge new values into the published groups, writing only the groups that change."""
+    new = new_groups.select(key, F.col(values).alias("_new"))
+    old = read_groups(spark, path, key).select(F.col(key).alias("_key"), F.col(values).alias("_old"))
+    merged = new.join(old, F.col(key).eqNullSafe(F.col("_key")), "left").select(
+        key,
+        F.sort_array(F.concat(F.coalesce("_old", F.array()), "_new")).alias(values),
+        F.lit(True).alias("updated_in_merge"),
     )
+    versions = [int(name.split("=")[1]) for name in list_names(spark, path) if name.startswith(VERSION)]
+    _write(merged, path, max(versions) + 1)
 
 
-def read_groups(spark: SparkSession, path: str) -> DataFrame:
-    """The published groups with their bucket and ``updated_in_merge`` flag."""
-    return spark.read.parquet(path)
+def read_groups(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The published groups, each in its newest version, with their ``updated_in_merge`` flag."""
+    stored = spark.read.parquet(path)
+    rest = [c for c in stored.columns if c not in (key, VERSION)]
+    return stored.groupBy(key).agg(F.max_by(F.struct(*rest), VERSION).alias("_newest")).select(key, "_newest.*")

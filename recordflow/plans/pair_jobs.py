@@ -7,11 +7,12 @@ writes out stage their output below the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators import ordering, pairs
 from recordflow.operators.sinks import write_quarantine
+from recordflow.plans.sort_job import sort_lines
 from recordflow.session import table, work_dir
 
 SORT_SHARDS = 3  # shards of the sort job's report
@@ -122,13 +123,13 @@ def shard_load(spark: SparkSession, base: str) -> DataFrame:
     return ordering.shard_load(keys_only(spark, base), "first_key", LOAD_SHARDS)
 
 
-def secondary_sort_report(spark: SparkSession, base: str) -> DataFrame:
-    """The sort job: one report file per shard; returns the report lines as read from the files."""
-    from recordflow.operators.sinks import write_report
+def secondary_sort_report(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """The sort job: one report file per shard, malformed lines set aside; returns the files' lines.
 
-    report = ordering.grouped_report(keys_only(spark, base), "first_key", "second_key", SORT_SHARDS)
+    With ``strict`` any malformed line fails the job instead.
+    """
     out = work_dir(spark, "sort-report")
-    write_report(report, out, mode="error")
+    sort_lines(pair_lines(spark, base).select(*LINE_IDS, "line"), out, SORT_SHARDS, strict)
     return read_report(spark, out)
 
 
@@ -203,45 +204,34 @@ def incremental_sorted_groups(spark: SparkSession, base: str) -> DataFrame:
         parsed = pairs.parse_int_pairs(df.select("line"))
         return ordering.sorted_groups(parsed, "first_key", "second_key")
 
-    incremental.publish_groups(groups(early), out, "first_key")
+    incremental.publish_groups(groups(early), out)
     incremental.merge_groups(spark, out, groups(late), "first_key", "second_keys")
-    return incremental.read_groups(spark, out).select("first_key", "second_keys", "updated_in_merge")
+    return incremental.read_groups(spark, out, "first_key").select("first_key", "second_keys", "updated_in_merge")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Report lines read back from the per-shard text files: ``shard, first_key, line_no, line``.
+    """Report lines as the per-shard text files hold them: ``shard, first_key, line_no, line``.
 
-    The shard is the part file's number.  Value lines give the key and value;
-    each group's values are numbered in ascending order, and every group must
-    be preceded by one separator in its file, which is checked per shard.
+    The shard is the part file's number.  ``line_no`` is a line's distance from
+    the separator before it in the file, and a separator takes the key of the
+    line after it, so misplaced lines show.
     """
-    from recordflow.operators.ordering import SEPARATOR
-
-    raw = spark.read.text(path, lineSep="\n").select(
+    is_separator = F.col("line") == ordering.SEPARATOR
+    lines = spark.read.text(path, lineSep="\n").select(
         F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("int").alias("shard"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("at")).alias("place"),
         F.col("value").alias("line"),
     )
-    values = raw.where(F.col("line") != SEPARATOR).select(
+    in_file = Window.partitionBy("shard").orderBy("place")
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
+    key = F.when(~is_separator, F.split("line", "\t")[0]).cast("int")
+    numbered = lines.withColumns({"key": key, "no": F.row_number().over(in_file).cast("bigint")})
+    return numbered.select(
         "shard",
-        F.split("line", "\t")[0].cast("int").alias("first_key"),
-        F.split("line", "\t")[1].cast("int").alias("second_key"),
+        F.coalesce("key", F.lead("key").over(in_file)).alias("first_key"),
+        (F.col("no") - F.max(F.when(is_separator, F.col("no"))).over(so_far)).alias("line_no"),
         "line",
     )
-    from pyspark.sql import Window
-
-    numbered = values.withColumn(
-        "line_no", F.row_number().over(Window.partitionBy("shard", "first_key").orderBy("second_key")).cast("bigint")
-    )
-    is_sep = F.col("line") == SEPARATOR
-    stats = raw.groupBy("shard").agg(
-        F.count_if(is_sep).alias("_s"),
-        F.count_distinct(F.when(~is_sep, F.split("line", "\t")[0])).alias("_g"),
-    )
-    if stats.where(F.col("_s") != F.col("_g")).limit(1).count():
-        raise RuntimeError(f"report at {path} has groups without a separator or separators without a group")
-    groups = numbered.where(F.col("line_no") == 1).select("shard", "first_key")
-    separators = groups.select("shard", "first_key", F.lit(0).cast("bigint").alias("line_no"), F.lit(SEPARATOR).alias("line"))
-    return numbered.select("shard", "first_key", "line_no", "line").unionByName(separators)
 
 
 def restart_secondary_sort_report(spark: SparkSession, base: str) -> DataFrame:

@@ -28,8 +28,12 @@ def run_sort_job(
     mode: str = "error",
 ) -> DataFrame:
     """Run the job; returns the report lines ``shard, first_key, line_no, line`` that were written."""
-    lines = read_text_lines(spark, input_path)
-    ignored = check_mode(mode) == "ignore" and path_exists(spark, output_path)
+    return sort_lines(read_text_lines(spark, input_path), output_path, shards, strict, mode)
+
+
+def sort_lines(lines: DataFrame, output_path: str, shards: int, strict: bool = True, mode: str = "error") -> DataFrame:
+    """The job over lines read before, in column ``line``; other columns go to the quarantine with it."""
+    ignored = check_mode(mode) == "ignore" and path_exists(lines.sparkSession, output_path)
     parsed = pairs.parse_int_pairs(lines.select("line"), strict=strict)
     report = ordering.grouped_report(parsed, "first_key", "second_key", shards)
     write_report(report, output_path, mode=mode)  # refuses an existing target before anything is written

@@ -54,3 +54,32 @@ def test_strict_failure_publishes_nothing(spark, scratch):
     assert "1\tx" not in "".join(_files(scratch + "/lenient").values())
     bad = spark.read.json(scratch + "/lenient_quarantine").collect()
     assert [(r.line, r.reason) for r in bad] == [("1 x", "bad_second")]
+
+
+def test_read_report_shows_lines_as_the_files_hold_them(spark, scratch):
+    from recordflow.plans.pair_jobs import read_report
+
+    _inputs(scratch + "/in")
+    run_sort_job(spark, scratch + "/in", scratch + "/out", shards=3)
+
+    def read(path):
+        return sorted((r.shard, r.first_key, r.line_no, r.line) for r in read_report(spark, path).collect())
+
+    want = [(0, 3, 0, SEP), (0, 3, 1, "3\t2"), (0, 3, 2, "3\t2"), (0, 3, 3, "3\t10")]
+    assert read(scratch + "/out")[:4] == want
+    os.makedirs(scratch + "/swapped")
+    with open(scratch + "/swapped/part-00000.txt", "w") as fh:
+        fh.write(f"{SEP}\n3\t10\n3\t2\n3\t2\n")  # made up: a report in wrong order
+    assert read(scratch + "/swapped") != want
+
+
+def test_table_job_sets_malformed_lines_aside(spark, scratch):
+    from recordflow.plans import pair_jobs
+
+    lines = [("f", 0, "2 1"), ("f", 4, "2 x"), ("f", 8, "1 5"), ("f", 12, "2 -1")]
+    spark.createDataFrame(lines, "src_file string, byte_offset long, line string").write.parquet(scratch + "/pair_lines.parquet")
+    pair_jobs.sort_lines(pair_jobs.pair_lines(spark, scratch), scratch + "/out", 1, strict=False)
+    assert "".join(_files(scratch + "/out").values()) == f"{SEP}\n1\t5\n{SEP}\n2\t-1\n2\t1\n"
+    assert [(r.src_file, r.byte_offset) for r in spark.read.json(scratch + "/out_quarantine").collect()] == [("f", 4)]
+    with pytest.raises(Exception, match="malformed"):
+        pair_jobs.secondary_sort_report(spark, scratch, strict=True)
