@@ -94,16 +94,16 @@ def run_outcomes(job_runs: DataFrame, run_records: DataFrame) -> DataFrame:
     )
 
 
-def target_status(job_runs: DataFrame, run_records: DataFrame) -> DataFrame:
-    """Per target: existence, final size and partitions, last writer, success marker.
+def success_markers(job_runs: DataFrame, modes=ALL_MODES) -> DataFrame:
+    """Per target that exists: ``last_run_id`` and ``has_success_marker``.
 
     The marker is cleared by an overwrite and set by any applied attempt whose
     ``mark_success`` is not false; so it is present exactly when such an
     attempt comes at or after the last applied overwrite.
     """
-    applied = ordered_attempts(job_runs).where("applied")
+    applied = ordered_attempts(job_runs, modes).where("applied")
     last_ow = applied.where(F.col("mode") == OVERWRITE).groupBy("target").agg(F.max("seq").alias("_ow"))
-    marks = (
+    return (
         applied.join(last_ow, "target", "left")
         .groupBy("target")
         .agg(
@@ -113,6 +113,11 @@ def target_status(job_runs: DataFrame, run_records: DataFrame) -> DataFrame:
             ).alias("has_success_marker"),
         )
     )
+
+
+def target_status(job_runs: DataFrame, run_records: DataFrame) -> DataFrame:
+    """Per target: existence, final size and partitions, last writer, success marker."""
+    marks = success_markers(job_runs)
     contents = (
         final_records(job_runs, run_records)
         .groupBy("target")

@@ -161,8 +161,15 @@ def with_folders(df: DataFrame, cols) -> tuple[DataFrame, list[str]]:
     """Add a folder-name column for each partition column; also returns their names.
 
     Partition folders cannot tell an empty text from null.  The added columns
-    can: a value ``v`` becomes ``is v``, null becomes ``null``.  The columns
-    themselves stay data and keep their exact values.
+    can: a value ``v`` becomes ``is-v``, null becomes ``null``.  Characters that
+    paths escape are written as ``~`` and their code, so a folder is called
+    exactly what its column says.  The columns themselves stay data and keep
+    their exact values.
     """
-    names = {f"{c}_folder": F.coalesce(F.concat(F.lit("is "), F.col(c).cast("string")), F.lit("null")) for c in cols}
+
+    def folder(c: str):
+        plain = F.translate(F.url_encode(F.col(c).cast("string")), "%*", "~!")
+        return F.coalesce(F.concat(F.lit("is-"), plain), F.lit("null"))
+
+    names = {f"{c}_folder": folder(c) for c in cols}
     return df.withColumns(names), [*names]

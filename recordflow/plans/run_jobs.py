@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.operators import runs
 from recordflow.operators.sinks import publish as publish_dataset
-from recordflow.operators.sinks import spread_by_partition, with_folders
+from recordflow.operators.sinks import mark_success, spread_by_partition, with_folders
 from recordflow.session import table, work_dir
 
 RECORD_SCHEMA = "record_key string, payload string, run_id bigint, target string, part_key string"
@@ -22,31 +22,37 @@ def run_records(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "run_records")
 
 
-def _published(spark: SparkSession, records: DataFrame, name: str) -> DataFrame:
-    """Store final contents as ``target=…/part_key=…`` folders with a marker; read them back."""
-    out = work_dir(spark, name)
-    stored, folders = with_folders(records, ["target", "part_key"])
-    publish_dataset(spread_by_partition(stored, folders), out, folders)
+def publish_targets(spark: SparkSession, base: str, out: str, modes=runs.ALL_MODES) -> DataFrame:
+    """Apply all attempts in ``modes`` and store every target's final records below ``out``; read them back.
+
+    One write stores all targets as ``target_folder=…/part_key_folder=…``.
+    Then each target gets a success marker if its applied attempts ask for one.
+    """
+    attempts = job_runs(spark, base)
+    final = runs.final_records(attempts, run_records(spark, base), modes)
+    stored, folders = with_folders(final, ["target", "part_key"])
+    publish_dataset(spread_by_partition(stored, folders), out, folders, mark_success_file=False)
+    marked, (folder, *_) = with_folders(runs.success_markers(attempts, modes).where("has_success_marker"), ["target"])
+    for row in marked.select(folder).toLocalIterator():
+        mark_success(marked, f"{out}/{folder}={row[0]}")
     return spark.read.schema(RECORD_SCHEMA).parquet(out)
 
 
 def replay_output_runs(spark: SparkSession, base: str) -> DataFrame:
     """Every target's final records after all attempts, stored once and read back."""
-    final = runs.final_records(job_runs(spark, base), run_records(spark, base))
-    return _published(spark, final, "replayed-targets").select(*runs.RECORD_COLUMNS)
+    return publish_targets(spark, base, work_dir(spark, "replayed-targets")).select(*runs.RECORD_COLUMNS)
 
 
 def save(spark: SparkSession, base: str) -> DataFrame:
     """Final contents when only append, overwrite, error and ignore writes are applied, stored and read back."""
-    final = runs.final_records(job_runs(spark, base), run_records(spark, base), runs.SAVE_MODES)
-    stored = _published(spark, final, "saved-targets")
+    stored = publish_targets(spark, base, work_dir(spark, "saved-targets"), runs.SAVE_MODES)
     return stored.select("target", "run_id", "part_key", "record_key", "payload")
 
 
 def publish(spark: SparkSession, base: str) -> DataFrame:
     """Final contents when only publish writes are applied, stored by partition and read back."""
-    final = runs.final_records(job_runs(spark, base), run_records(spark, base), (runs.PUBLISH,))
-    return _published(spark, final, "published-targets").select(*runs.RECORD_COLUMNS)
+    stored = publish_targets(spark, base, work_dir(spark, "published-targets"), (runs.PUBLISH,))
+    return stored.select(*runs.RECORD_COLUMNS)
 
 
 def run_outcomes(spark: SparkSession, base: str) -> DataFrame:

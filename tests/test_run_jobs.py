@@ -1,6 +1,7 @@
 """Job-run replay against a step-by-step simulation of the writes."""
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -70,6 +71,17 @@ def test_save_and_publish_match_simulation(spark, base):
     assert rows_of_spark(run_jobs.publish(spark, base)) == Counter(x for rows in state.values() for x in rows)
 
 
+@pytest.mark.parametrize("modes", [MODES, {"publish"}])
+def test_markers_stand_where_attempts_ask_for_them(spark, base, scratch, modes):
+    from urllib.parse import unquote_plus
+
+    run_jobs.publish_targets(spark, base, scratch + "/out", tuple(modes))
+    marked = {p.parent.name.removeprefix("target_folder=is-") for p in Path(scratch).glob("out/*/_SUCCESS")}
+    _, _, _, marker, _, _ = _simulate(base, modes)
+    assert {unquote_plus(m.replace("~", "%")) for m in marked} == {t for t, wanted in marker.items() if wanted}
+    assert not Path(scratch, "out/_SUCCESS").exists()
+
+
 def test_outcomes_and_status_match_simulation(spark, base):
     runs, recs, state, marker, outcome, last = _simulate(base)
     by_run = defaultdict(list)
