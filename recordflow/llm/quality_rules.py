@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.lookups import broadcast_if_small
 from recordflow.llm.texts import by_text
 from recordflow.session import checkpointed
 from recordflow.tasks import ship_by_value
@@ -125,7 +126,7 @@ def judged(docs: DataFrame, text: str, lang: str, source: str, name: str = "qual
     counts = _counts()
     limits = adaptive_limits(docs.select(lang, source, counts(text).alias("counts")), lang, source)
     found = docs.drop(name).withColumn("_counts", counts(text)).join(
-        limits.select(F.struct("*").alias("_limit")),
+        broadcast_if_small(limits.select(F.struct("*").alias("_limit"))),
         F.col(lang).eqNullSafe(F.col("_limit.lang")) & F.col(source).eqNullSafe(F.col("_limit.source")),
         "left",
     )
