@@ -22,7 +22,7 @@ partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 APPEND, OVERWRITE, ERROR, IGNORE, PUBLISH = "append", "overwrite", "error", "ignore", "publish"
@@ -46,26 +46,62 @@ def ordered_attempts(job_runs: DataFrame, modes=ALL_MODES) -> DataFrame:
     )
 
 
-def final_records(job_runs: DataFrame, run_records: DataFrame, modes=ALL_MODES) -> DataFrame:
-    """The records each target holds after all attempts: ``target, part_key, record_key, payload, run_id``."""
-    applied = ordered_attempts(job_runs, modes).where("applied").select("run_id", "attempt", "target", "mode", "seq")
-    resets = applied.where(F.col("mode") == OVERWRITE).groupBy("target").agg(F.max("seq").alias("_reset"))
-    recs = run_records.join(applied, ["run_id", "attempt"])
+def _held(applied: DataFrame, run_records: DataFrame, states: dict[str, Column]) -> DataFrame:
+    """Records of ``applied`` attempts, with a flag per state: is the record in its target then?
+
+    ``states`` names conditions on attempts.  In a state only the attempts that
+    meet its condition have been applied.
+    """
+    columns = ["run_id", "attempt", "target", "mode", "seq"]
+    chosen = applied.select(*columns, *(c.alias(f"_in_{s}") for s, c in states.items()))
+
+    def latest(name: str) -> list[Column]:
+        return [F.max(F.when(F.col(f"_in_{s}"), F.col("seq"))).alias(f"{name}_{s}") for s in states]
+
+    resets = chosen.where(F.col("mode") == OVERWRITE).groupBy("target").agg(*latest("_reset"))
+    recs = run_records.join(chosen, ["run_id", "attempt"])
     published = (
         recs.where(F.col("mode") == PUBLISH)
         .groupBy(F.col("target").alias("_t"), F.col("part_key").alias("_p"))
-        .agg(F.max("seq").alias("_pub"))
+        .agg(*latest("_pub"))
     )
     on = (F.col("target") == F.col("_t")) & F.col("part_key").eqNullSafe(F.col("_p"))
-    survived = (
-        recs.join(resets, "target", "left")
-        .join(published, on, "left")
-        .where(
-            (F.col("_reset").isNull() | (F.col("seq") >= F.col("_reset")))
-            & (F.col("_pub").isNull() | (F.col("seq") >= F.col("_pub")))
-        )
+    flags = {s: F.col(f"_in_{s}") & (F.col("seq") >= F.greatest(F.lit(0), f"_reset_{s}", f"_pub_{s}")) for s in states}
+    joined = recs.join(resets, "target", "left").join(published, on, "left")
+    return joined.select(*RECORD_COLUMNS, *(c.alias(s) for s, c in flags.items()))
+
+
+def final_records(job_runs: DataFrame, run_records: DataFrame, modes=ALL_MODES) -> DataFrame:
+    """The records each target holds after all attempts: ``target, part_key, record_key, payload, run_id``."""
+    applied = ordered_attempts(job_runs, modes).where("applied")
+    return _held(applied, run_records, {"held": F.lit(True)}).where("held").select(*RECORD_COLUMNS)
+
+
+def without_last_write(job_runs: DataFrame) -> DataFrame:
+    """Every target's applied attempts but its last one."""
+    applied = ordered_attempts(job_runs).where("applied")
+    newest = F.max("seq").over(Window.partitionBy("target"))
+    return applied.withColumn("_newest", newest).where("seq < _newest").drop("_newest")
+
+
+def records_before_last_write(job_runs: DataFrame, run_records: DataFrame) -> DataFrame:
+    """The records each target held just before its last applied attempt; none if that was its only one."""
+    held = _held(without_last_write(job_runs), run_records, {"held": F.lit(True)})
+    return held.where("held").select(*RECORD_COLUMNS)
+
+
+def changes_since(job_runs: DataFrame, run_records: DataFrame, since: str) -> DataFrame:
+    """Records whose number of copies in their target differs between time ``since`` and now.
+
+    Attempts that finished before ``since`` make up the old state.  ``n_old``
+    and ``n_new`` count the copies; who wrote a record does not matter.
+    """
+    old = F.coalesce(F.col("finished_at") < F.lit(since).cast("timestamp_ntz"), F.lit(False))
+    held = _held(ordered_attempts(job_runs).where("applied"), run_records, {"old": old, "new": F.lit(True)})
+    copies = held.where("old or new").groupBy("target", "part_key", "record_key", "payload").agg(
+        F.count_if("old").alias("n_old"), F.count_if("new").alias("n_new")
     )
-    return survived.select(*RECORD_COLUMNS)
+    return copies.where("n_old <> n_new")
 
 
 def run_outcomes(job_runs: DataFrame, run_records: DataFrame) -> DataFrame:
@@ -94,14 +130,13 @@ def run_outcomes(job_runs: DataFrame, run_records: DataFrame) -> DataFrame:
     )
 
 
-def success_markers(job_runs: DataFrame, modes=ALL_MODES) -> DataFrame:
-    """Per target that exists: ``last_run_id`` and ``has_success_marker``.
+def success_markers(applied: DataFrame) -> DataFrame:
+    """Per target of the ``applied`` attempts: ``last_run_id`` and ``has_success_marker``.
 
     The marker is cleared by an overwrite and set by any applied attempt whose
     ``mark_success`` is not false; so it is present exactly when such an
     attempt comes at or after the last applied overwrite.
     """
-    applied = ordered_attempts(job_runs, modes).where("applied")
     last_ow = applied.where(F.col("mode") == OVERWRITE).groupBy("target").agg(F.max("seq").alias("_ow"))
     return (
         applied.join(last_ow, "target", "left")
@@ -117,7 +152,7 @@ def success_markers(job_runs: DataFrame, modes=ALL_MODES) -> DataFrame:
 
 def target_status(job_runs: DataFrame, run_records: DataFrame) -> DataFrame:
     """Per target: existence, final size and partitions, last writer, success marker."""
-    marks = success_markers(job_runs)
+    marks = success_markers(ordered_attempts(job_runs).where("applied"))
     contents = (
         final_records(job_runs, run_records)
         .groupBy("target")

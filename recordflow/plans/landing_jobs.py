@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import format_lines
-from recordflow.operators import ordering, records
+from recordflow.operators import landing_folders, ordering, records
 from recordflow.operators.sinks import key_value_lines, write_lines, write_quarantine
 from recordflow.session import table, work_dir
 from recordflow.sources import landing
@@ -113,3 +113,13 @@ def save_key_value_pairs(spark: SparkSession, base: str, mode: str = "error") ->
 def kv_key_profile(spark: SparkSession, base: str) -> DataFrame:
     """Skew of the key/value feed: per key, its values, distinct values, files and share of all pairs."""
     return ordering.key_profile(split_key_value(spark, base), "key", "value")
+
+
+def compact_landing_files(spark: SparkSession, base: str) -> DataFrame:
+    """The lines of every landing directory merged into few large text files, as read back from them."""
+    return landing_folders.compact_folders(read_lines(spark, base), work_dir(spark, "compacted-landing"))
+
+
+def kv_value_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each value that a key of a landing feed took, from when until when, and which is current."""
+    return landing_folders.value_history(split_key_value(spark, base), data_files(spark, base))

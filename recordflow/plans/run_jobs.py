@@ -10,6 +10,8 @@ from recordflow.operators.sinks import mark_success, spread_by_partition, with_f
 from recordflow.session import table, work_dir
 
 RECORD_SCHEMA = "record_key string, payload string, run_id bigint, target string, part_key string"
+#: When the readers of the output targets last caught up.
+CHANGES_SINCE = "2026-04-15 00:00:00"
 
 
 def job_runs(spark: SparkSession, base: str) -> DataFrame:
@@ -22,20 +24,25 @@ def run_records(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "run_records")
 
 
-def publish_targets(spark: SparkSession, base: str, out: str, modes=runs.ALL_MODES) -> DataFrame:
-    """Apply all attempts in ``modes`` and store every target's final records below ``out``; read them back.
+def store_targets(records: DataFrame, applied: DataFrame, out: str) -> DataFrame:
+    """Store the ``records`` of all targets below the new folder ``out`` and read them back.
 
-    One write stores all targets as ``target_folder=…/part_key_folder=…``.
-    Then each target gets a success marker if its applied attempts ask for one.
+    One write stores them as ``target_folder=…/part_key_folder=…``.  Then each
+    target gets a success marker if its ``applied`` attempts ask for one.
     """
-    attempts = job_runs(spark, base)
-    final = runs.final_records(attempts, run_records(spark, base), modes)
-    stored, folders = with_folders(final, ["target", "part_key"])
+    stored, folders = with_folders(records, ["target", "part_key"])
     publish_dataset(spread_by_partition(stored, folders), out, folders, mark_success_file=False)
-    marked, (folder, *_) = with_folders(runs.success_markers(attempts, modes).where("has_success_marker"), ["target"])
+    marked, (folder, *_) = with_folders(runs.success_markers(applied).where("has_success_marker"), ["target"])
     for row in marked.select(folder).toLocalIterator():
         mark_success(marked, f"{out}/{folder}={row[0]}")
-    return spark.read.schema(RECORD_SCHEMA).parquet(out)
+    return records.sparkSession.read.schema(RECORD_SCHEMA).parquet(out)
+
+
+def publish_targets(spark: SparkSession, base: str, out: str, modes=runs.ALL_MODES) -> DataFrame:
+    """Apply all attempts in ``modes`` and store every target's final records below ``out``; read them back."""
+    attempts = job_runs(spark, base)
+    final = runs.final_records(attempts, run_records(spark, base), modes)
+    return store_targets(final, runs.ordered_attempts(attempts, modes).where("applied"), out)
 
 
 def replay_output_runs(spark: SparkSession, base: str) -> DataFrame:
@@ -55,6 +62,22 @@ def publish(spark: SparkSession, base: str) -> DataFrame:
     return stored.select(*runs.RECORD_COLUMNS)
 
 
+def rollback_last_run(spark: SparkSession, base: str) -> DataFrame:
+    """Every target as it was before its last applied write, stored as a new version and read back.
+
+    The present version is not touched, so a rollback that fails leaves it as it was.
+    """
+    attempts = job_runs(spark, base)
+    restored = runs.records_before_last_write(attempts, run_records(spark, base))
+    stored = store_targets(restored, runs.without_last_write(attempts), work_dir(spark, "restored-targets"))
+    return stored.select(*runs.RECORD_COLUMNS)
+
+
+def output_changes_since(spark: SparkSession, base: str, since: str = CHANGES_SINCE) -> DataFrame:
+    """What a reader who last looked at ``since`` has to add to and take from each target."""
+    return runs.changes_since(job_runs(spark, base), run_records(spark, base), since)
+
+
 def run_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Per run: attempts, the attempt that counts and what its write did to the target."""
     return runs.run_outcomes(job_runs(spark, base), run_records(spark, base))

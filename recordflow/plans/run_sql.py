@@ -1,7 +1,7 @@
 """DuckDB statements that state what the job-run replay jobs return."""
 
 
-def _final_records(modes: tuple[str, ...]) -> str:
+def _final_records(modes: tuple[str, ...], applied: str = "TRUE") -> str:
     in_list = ", ".join(f"'{m}'" for m in modes)
     return f"""
 WITH a AS (
@@ -9,8 +9,11 @@ WITH a AS (
 ), e AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY target ORDER BY finished_at NULLS LAST, run_id) AS seq
   FROM a WHERE status = 'succeeded' AND mode IN ({in_list})
+), every_ap AS (
+  SELECT *, MAX(seq) OVER (PARTITION BY target) AS newest
+  FROM e WHERE seq = 1 OR mode IN ('append', 'overwrite', 'publish')
 ), ap AS (
-  SELECT * FROM e WHERE seq = 1 OR mode IN ('append', 'overwrite', 'publish')
+  SELECT * FROM every_ap WHERE {applied}
 ), rec AS (
   SELECT ap.target, r.part_key, r.record_key, r.payload, r.run_id, ap.seq, ap.mode
   FROM run_records r JOIN ap USING (run_id, attempt)
@@ -26,7 +29,17 @@ WHERE (reset IS NULL OR seq >= reset) AND (pub IS NULL OR seq >= pub)
 """
 
 
-REPLAY_OUTPUT_RUNS = _final_records(("append", "overwrite", "error", "ignore", "publish"))
+_ALL = ("append", "overwrite", "error", "ignore", "publish")
+REPLAY_OUTPUT_RUNS = _final_records(_ALL)
+ROLLBACK_LAST_RUN = _final_records(_ALL, "seq < newest")
+OUTPUT_CHANGES_SINCE = f"""
+SELECT target, part_key, record_key, payload, SUM(old)::BIGINT AS n_old, SUM(1 - old)::BIGINT AS n_new
+FROM (
+  SELECT *, 1 AS old FROM ({_final_records(_ALL, "finished_at < TIMESTAMP '2026-04-15 00:00:00'")})
+  UNION ALL SELECT *, 0 AS old FROM ({REPLAY_OUTPUT_RUNS})
+)
+GROUP BY target, part_key, record_key, payload HAVING SUM(old) <> SUM(1 - old)
+"""
 SAVE = (
     "SELECT target, run_id, part_key, record_key, payload FROM ("
     + _final_records(("append", "overwrite", "error", "ignore"))

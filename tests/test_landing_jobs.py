@@ -3,13 +3,14 @@
 import gzip
 import re
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from recordflow.plans import landing_jobs, landing_sql
 from recordflow.sources import landing
-from tests.conftest import assert_same_rows, rows_of_spark
+from tests.conftest import assert_same_rows, data_dir, rows_of_spark
 
 
 @pytest.mark.parametrize(
@@ -169,3 +170,50 @@ def test_invalid_utf8_lines_are_replaced(spark):
     files = [("bad", b"ok\n\x80x\ny\rz"), ("good", "é\n".encode())]
     got = sorted((r.path, r.byte_offset, r.line) for r in landing.file_lines(_files(spark, files)).collect())
     assert got == [("bad", 0, "ok"), ("bad", 3, "�x"), ("bad", 6, "y"), ("bad", 8, "z"), ("good", 0, "é")]
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "20k"])
+def test_compacted_files_keep_every_line_in_order(spark, base, scratch, split_bytes):
+    from recordflow.operators.landing_folders import REPLACED, compact_folders
+
+    want = {}
+    for path, _, _, line in sorted(_plain_python_lines(base), key=lambda r: (r[0].encode(), r[1])):
+        want.setdefault(path.rsplit("/", 1)[0], []).append(line)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)  # small splits cut the new files into many tasks
+    try:
+        rows = compact_folders(landing_jobs.read_lines(spark, base), scratch + "/out", file_bytes=50_000).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {}
+    for r in sorted(rows, key=lambda r: r.line_no):
+        got.setdefault(r.dir, []).append(r.line)
+        assert len(got[r.dir]) == r.line_no
+    assert got == want
+    replaced = {r.path for r in spark.read.parquet(f"{scratch}/out/{REPLACED}").collect()}
+    assert replaced == {r[0] for r in _plain_python_lines(base)}
+    for folder in Path(scratch, "out/files").glob("folder=*"):
+        files = [p for p in folder.rglob("part-*")]
+        assert len(files) <= -(-sum(p.stat().st_size for p in files) // 50_000)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_value_history_by_brute_force(spark, sf):
+    base = data_dir(sf)
+    modified = {r["path"]: r["modified_at"] for r in pq.read_table(f"{base}/landing_files.parquet").to_pylist()}
+    last = {}
+    for path, _, _, line in _plain_python_lines(base):
+        fields = line.rstrip(" ").split(" ")
+        if len(fields) > 1:
+            feed = path.split("/dt=")[0] if "/dt=" in path else path.rsplit("/", 1)[0]
+            last.setdefault((feed, fields[0]), {})[path] = fields[1]
+    want = Counter()
+    for (feed, key), values in last.items():
+        runs = []
+        for path in sorted(values, key=lambda p: (modified[p], p.encode())):
+            if not runs or runs[-1][0] != values[path]:
+                runs.append([values[path], modified[path], 0])
+            runs[-1][2] += 1
+        ends = [r[1] for r in runs[1:]] + [None]
+        want.update((feed, key, i + 1, v, at, end, n) for i, ((v, at, n), end) in enumerate(zip(runs, ends)))
+    assert rows_of_spark(landing_jobs.kv_value_history(spark, base)) == want

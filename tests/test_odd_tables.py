@@ -57,6 +57,8 @@ CASES = [
     (run_jobs.replay_output_runs, run_sql.REPLAY_OUTPUT_RUNS),
     (run_jobs.save, run_sql.SAVE),
     (run_jobs.publish, run_sql.PUBLISH),
+    (run_jobs.output_changes_since, run_sql.OUTPUT_CHANGES_SINCE),
+    (run_jobs.rollback_last_run, run_sql.ROLLBACK_LAST_RUN),
     (run_jobs.run_outcomes, run_sql.RUN_OUTCOMES),
     (run_jobs.target_status, run_sql.TARGET_STATUS),
     (run_jobs.orphaned_staging_records, run_sql.ORPHANED_STAGING_RECORDS),

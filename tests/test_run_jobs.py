@@ -12,8 +12,11 @@ from tests.conftest import rows_of_spark
 MODES = {"append", "overwrite", "error", "ignore", "publish"}
 
 
-def _simulate(base, modes=MODES):
-    """Apply attempts one by one to in-memory targets, as a writer would."""
+def _simulate(base, modes=MODES, before=None):
+    """Apply attempts one by one to in-memory targets, as a writer would.
+
+    ``before`` collects each target's records as they were before its last applied attempt.
+    """
     runs = {(r["run_id"], r["attempt"]): r for r in pq.read_table(f"{base}/job_runs.parquet").to_pylist()}
     recs = defaultdict(list)
     for r in pq.read_table(f"{base}/run_records.parquet").to_pylist():
@@ -35,6 +38,8 @@ def _simulate(base, modes=MODES):
         if mode in ("error", "ignore") and exists:
             outcome[key] = "rejected_exists" if mode == "error" else "skipped_exists"
             continue
+        if before is not None:
+            before[t] = list(state.get(t, []))
         if mode == "overwrite" or not exists:
             state[t] = list(new) if mode != "publish" or not exists else state.get(t, [])
             if mode == "publish":
@@ -119,7 +124,7 @@ def test_orphaned_staging(spark, base):
     assert rows_of_spark(run_jobs.orphaned_staging_records(spark, base)) == want
 
 
-@pytest.mark.parametrize("name", ["replay_output_runs", "save", "publish", "orphaned_staging_records"])
+@pytest.mark.parametrize("name", ["replay_output_runs", "save", "publish", "orphaned_staging_records", "output_changes_since", "rollback_last_run"])
 def test_job_matches_sql(spark, base, name):
     from recordflow.plans import run_sql
     from tests.conftest import assert_same_rows
@@ -135,3 +140,13 @@ def test_audits_match_sql(spark, name, sf):
 
     base = data_dir(sf)
     assert_same_rows(getattr(run_jobs, name)(spark, base), getattr(run_sql, name.upper()), base)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_rollback_restores_what_stood_before_the_last_write(spark, sf):
+    from tests.conftest import data_dir
+
+    before = {}
+    _simulate(data_dir(sf), before=before)
+    want = Counter(x for rows in before.values() for x in rows)
+    assert want and rows_of_spark(run_jobs.rollback_last_run(spark, data_dir(sf))) == want
