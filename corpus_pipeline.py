@@ -14,21 +14,23 @@ from pyspark.sql import functions as F
 
 from recordflow.llm import bpe, credentials, decontamination, quality_rules, simhash
 from recordflow.llm.jobs import MAX_BITS, SHINGLE_WORDS, tokenizer_file
+from recordflow.llm.names import unused
 from recordflow.session import table, work_dir
 
 
 def passing_quality_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
-    judged = quality_rules.judged(docs, "text", "lang", "source", "_quality")
-    return judged.where("_quality.kept").select(docs.columns)
+    (quality,) = unused(docs, "_quality")
+    return quality_rules.judged(docs, "text", "lang", "source", quality).where(f"{quality}.kept").drop(quality)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each near-duplicate group; repeated rows count as duplicates too."""
-    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
-    groups = simhash.near_duplicates(keyed, "_key", "text", SHINGLE_WORDS, MAX_BITS)
-    first = groups.where("_key <=> component").select("_key")
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    key, kept = unused(docs, "_key", "_kept")
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text")))
+    groups = simhash.near_duplicates(keyed, key, "text", SHINGLE_WORDS, MAX_BITS)
+    first = groups.where(F.col(key).eqNullSafe(F.col("component"))).select(F.col(key).alias(kept))
+    return keyed.join(first, F.col(key) == F.col(kept), "left_semi").dropDuplicates([key]).drop(key)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -39,11 +41,12 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 
 def live_secrets_masked(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """All documents, with secrets masked unless they are widely copied examples."""
-    found = credentials.with_secrets(docs, "text", "source", "doc_id", "_secrets")
-    text = credentials.masked("text", "_secrets")
-    hidden = F.coalesce(F.size("_secrets.live"), F.lit(0)) > 0
-    clean = found.withColumn("text", text).withColumn("n_chars", F.when(hidden, F.length("text")).otherwise(F.col("n_chars")))
-    return clean.select(*(F.col(c).cast(docs.schema[c].dataType) for c in docs.columns))
+    (secrets,) = unused(docs, "_secrets")
+    found = credentials.with_secrets(docs, "text", "source", "doc_id", secrets)
+    hidden = F.coalesce(F.size(f"{secrets}.live"), F.lit(0)) > 0
+    clean = found.withColumn("text", credentials.masked("text", secrets))
+    n_chars = F.when(hidden, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+    return clean.withColumn("n_chars", n_chars).drop(secrets)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

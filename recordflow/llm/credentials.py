@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.llm.names import unused
 from recordflow.session import checkpointed
 
 #: Kind of secret: its pattern, the group that holds the secret itself, and that group's least length.
@@ -110,11 +111,12 @@ def with_secrets(docs: DataFrame, text: str, owner: str, repository: str, name:
     included.  A column called ``name`` is replaced; all other columns stay.
     Only texts that may hold a secret are joined; the rest pass through.
     """
-    found = find_secrets(docs, text, owner, repository).select(F.struct("id", "spans", "live").alias("_found"))
+    number, secret = unused(docs, "_id", "_found")
+    found = find_secrets(docs, text, owner, repository).select(F.struct("id", "spans", "live").alias(secret))
     rest = docs.drop(name)
-    suspects = rest.withColumn("_id", suspect_id(text)).where("_id is not null")
-    joined = suspects.join(found, F.col("_id") == F.col("_found.id"), "left")
-    joined = joined.withColumn(name, F.col("_found").dropFields("id")).drop("_id", "_found")
+    suspects = rest.withColumn(number, suspect_id(text)).where(F.col(number).isNotNull())
+    joined = suspects.join(found, F.col(number) == F.col(f"{secret}.id"), "left")
+    joined = joined.withColumn(name, F.col(secret).dropFields("id")).drop(number, secret)
     clean = rest.where(F.coalesce(~F.col(text).rlike(SIGN), F.lit(True)))
     return joined.unionByName(clean.withColumn(name, F.lit(None).cast(joined.schema[name].dataType)))
 

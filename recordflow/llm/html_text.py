@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.lookups import broadcast_if_small
+from recordflow.llm.names import unused
 from recordflow.llm.texts import by_text
 from recordflow.session import checkpointed
 from recordflow.tasks import ship_by_value
@@ -203,6 +204,7 @@ def main_texts(pages: DataFrame, url: str, html: str, name: str = "text") -> Dat
         return pa.array(texts, pa.string())
 
     text_of = F.arrow_udf(extract, "string")
-    templates = template_branches(pages, url, html).select(F.struct("host", "template").alias("_site"))
-    joined = pages.join(broadcast_if_small(templates), host_of(url) == F.col("_site.host"), "left")
-    return joined.withColumn(name, text_of(html, "_site.template")).drop("_site")
+    (site,) = unused(pages, "_site")
+    templates = template_branches(pages, url, html).select(F.struct("host", "template").alias(site))
+    joined = pages.join(broadcast_if_small(templates), host_of(url) == F.col(f"{site}.host"), "left")
+    return joined.withColumn(name, text_of(html, f"{site}.template")).drop(site)

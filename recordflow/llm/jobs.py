@@ -55,7 +55,8 @@ def _examples(spark: SparkSession, base: str, label: str, held_out: Column, most
     labels = table(spark, base, "labels").select("doc_id", label).where(F.col(label).isNotNull())
     share = min(1.0, most / max(1, labels.count()))
     drawn = labels.where(F.expr(f"pmod(xxhash64(doc_id), 1000000) < {share * 1e6}"))
-    return documents(spark, base).where(~held_out).join(F.broadcast(drawn), "doc_id").select("text", label)
+    texts = documents(spark, base).where(~held_out).select("doc_id", "text")
+    return texts.join(F.broadcast(drawn), "doc_id").select("text", label)
 
 
 def bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.llm.names import unused
 from recordflow.session import checkpointed
 
 
@@ -15,13 +16,14 @@ def with_row_number(df: DataFrame, order_by: list[str], name: str = "row_number"
     partition is summed up globally.  Rows equal in every ordering column get
     distinct numbers.
     """
+    at, of, start = unused(df, "_at", "_part", "_start")
     places = checkpointed(
-        df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumn("_at", F.monotonically_increasing_id())
+        df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumn(at, F.monotonically_increasing_id())
     )
-    part, within = F.shiftright("_at", 33), F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
-    counts = places.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    part, within = F.shiftright(at, 33), F.col(at).bitwiseAND(F.lit((1 << 33) - 1))
+    counts = places.groupBy(part.alias(of)).agg(F.count("*").alias("rows"))
+    before = Window.orderBy(of).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(of, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias(start))
     # One row per partition of the exchange above, so the table is small whatever the input.
-    joined = places.withColumn("_part", part).join(F.broadcast(starts), "_part")
-    return joined.withColumn(name, F.col("_start") + within).drop("_at", "_part", "_start")
+    joined = places.join(F.broadcast(starts), part == F.col(of))
+    return joined.withColumn(name, F.col(start) + within).drop(at, of, start)

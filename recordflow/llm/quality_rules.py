@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.names import unused
 from recordflow.llm.texts import by_text
 from recordflow.session import checkpointed
 from recordflow.tasks import ship_by_value
@@ -95,10 +96,12 @@ def _shares(counts: str) -> dict[str, F.Column]:
     return {m: F.try_divide(f"{counts}.{part}", f"{counts}.{whole}") for m, (part, whole, _) in MEASURES.items()}
 
 
-def adaptive_limits(counted: DataFrame, lang: str, source: str) -> DataFrame:
-    """The highest accepted value of every measure for each ``lang`` and ``source`` (nulls form groups too)."""
-    named = counted.select(F.col(lang).alias("lang"), F.col(source).alias("source"), "counts")
-    values = named.where("counts.n_words > 0").select("lang", "source", *(c.alias(m) for m, c in _shares("counts").items()))
+def adaptive_limits(counted: DataFrame) -> DataFrame:
+    """The highest accepted value of every measure for each ``lang`` and ``source`` (nulls form groups too).
+
+    ``counted`` has these two columns and ``counts``, the ``COUNTS`` of a text.
+    """
+    values = counted.where("counts.n_words > 0").select("lang", "source", *(c.alias(m) for m, c in _shares("counts").items()))
     sketches = checkpointed(
         values.groupBy("lang", "source").agg(
             F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)
@@ -123,15 +126,16 @@ def judged(docs: DataFrame, text: str, lang: str, source: str, name: str = "qual
     fail.  A column called ``name`` is replaced; all other columns stay.
     """
     counts = _counts()
-    limits = adaptive_limits(docs.select(lang, source, counts(text).alias("counts")), lang, source)
-    found = docs.drop(name).withColumn("_counts", counts(text)).join(
-        limits.select(F.struct("*").alias("_limit")),
-        F.col(lang).eqNullSafe(F.col("_limit.lang")) & F.col(source).eqNullSafe(F.col("_limit.source")),
+    own, limit = unused(docs, "_counts", "_limit")
+    named = docs.select(F.col(lang).alias("lang"), F.col(source).alias("source"), counts(text).alias("counts"))
+    found = docs.drop(name).withColumn(own, counts(text)).join(
+        adaptive_limits(named).select(F.struct("*").alias(limit)),
+        F.col(lang).eqNullSafe(F.col(f"{limit}.lang")) & F.col(source).eqNullSafe(F.col(f"{limit}.source")),
         "left",
     )
-    failed = F.expr("_counts.n_words < 10 or 100 * _counts.n_repeat_words > 20 * _counts.n_words")
+    failed = F.expr(f"{own}.n_words < 10 or 100 * {own}.n_repeat_words > 20 * {own}.n_words")
     usual = F.lit(True)
-    for m, share in _shares("_counts").items():
-        usual = usual & F.coalesce(share <= F.col(f"_limit.{m}"), F.lit(True))
-    verdict = F.struct("_counts.*", failed.alias("base_failed"), (~failed & usual).alias("kept"))
-    return found.withColumn(name, verdict).drop("_counts", "_limit")
+    for m, share in _shares(own).items():
+        usual = usual & F.coalesce(share <= F.col(f"{limit}.{m}"), F.lit(True))
+    verdict = F.struct(f"{own}.*", failed.alias("base_failed"), (~failed & usual).alias("kept"))
+    return found.withColumn(name, verdict).drop(own, limit)

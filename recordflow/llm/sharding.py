@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.names import unused
 from recordflow.llm.ordered import with_row_number
 from recordflow.tasks import ship_by_value
 
@@ -77,16 +78,18 @@ def assign_shards(df: DataFrame, order_by: list[str], shards: int, key: int = 0)
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    numbered = with_row_number(df.drop("shard", "slot"), order_by, "_row")
+    df = df.drop("shard", "slot")
+    (row,) = unused(df, "_row")
+    numbered = with_row_number(df, order_by, row)
     rows = numbered.count()
     if not rows:
-        return numbered.drop("_row").withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
+        return numbered.drop(row).withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
     permutation = Feistel(rows, key)
 
-    def shuffled(row: pa.Array) -> pa.Array:
-        return pa.array(permutation.shuffled(row.to_numpy(zero_copy_only=False)), pa.int64())
+    def shuffled(numbers: pa.Array) -> pa.Array:
+        return pa.array(permutation.shuffled(numbers.to_numpy(zero_copy_only=False)), pa.int64())
 
     place = F.arrow_udf(shuffled, "long")
-    placed = numbered.withColumn("_row", place("_row"))
-    shard, slot = (F.col("_row") % shards).cast("int"), F.expr(f"_row div {int(shards)}")
-    return placed.withColumns({"shard": shard, "slot": slot}).drop("_row")
+    placed = numbered.withColumn(row, place(row))
+    shard, slot = (F.col(row) % shards).cast("int"), F.expr(f"{row} div {int(shards)}")
+    return placed.withColumns({"shard": shard, "slot": slot}).drop(row)
