@@ -9,9 +9,13 @@ re-running a batch after a failure replaces its output instead of adding to it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.session import list_names, path_exists
+
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A parquet file stream over ``path`` (a folder or a file pattern)."""
@@ -49,13 +53,28 @@ def latest_by_key(updates: DataFrame, keys, value_cols) -> DataFrame:
 
 
 SNAPSHOTS = "_snapshot"
+#: Micro-batches between two snapshots that a stream takes of its own state.
+SNAPSHOT_EVERY = 20
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """Last batch and folder of the newest complete snapshot."""
+    root = f"{path}/{SNAPSHOTS}"
+    marks = [(int(n.split("=")[1].split("-")[0]), f"{root}/{n}") for n in list_names(spark, root) if n.startswith("upto=")]
+    return next((m for m in sorted(marks, reverse=True) if path_exists(spark, f"{m[1]}/_SUCCESS")), None)
 
 
-def _latest_snapshot(spark: SparkSession, path: str):
-    from recordflow.session import list_names
+def upsert_writer(path: str, keys, value_cols, snapshot_every: int = SNAPSHOT_EVERY):
+    """Like :func:`batch_writer` for upserts, with a snapshot of the state every ``snapshot_every`` batches."""
+    write_batch = batch_writer(path)
 
-    marks = [n for n in list_names(spark, f"{path}/{SNAPSHOTS}") if n.startswith("upto=")]
-    return max((int(n.split("=", 1)[1]) for n in marks), default=None)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id)
+        covered, _ = _latest_snapshot(batch.sparkSession, path) or (-1, None)
+        if batch_id - covered >= snapshot_every:
+            snapshot_upserts(batch.sparkSession, path, keys, value_cols)
+
+    return write
 
 
 def read_upserts(spark: SparkSession, path: str, keys, value_cols, upto_batch: int | None = None) -> DataFrame:
@@ -65,28 +84,28 @@ def read_upserts(spark: SparkSession, path: str, keys, value_cols, upto_batch: i
     before any file is read.  ``upto_batch`` limits the state to batches up to
     that id.
     """
-    upto = _latest_snapshot(spark, path)
+    upto, folder = _latest_snapshot(spark, path) or (None, None)
     updates = spark.read.parquet(path)
     if upto_batch is not None:
         updates = updates.where(F.col("batch_id") <= upto_batch)
     if upto is None or (upto_batch is not None and upto > upto_batch):
         return latest_by_key(updates, keys, value_cols)
-    snapshot = spark.read.parquet(f"{path}/{SNAPSHOTS}/upto={upto}").withColumn("batch_id", F.lit(upto))
+    snapshot = spark.read.parquet(folder).withColumn("batch_id", F.lit(upto))
     later = updates.where(F.col("batch_id") > upto).select(*keys, *value_cols, "batch_id")
     combined = snapshot.select(*keys, *value_cols, "batch_id").unionByName(later)
     return latest_by_key(combined, keys, value_cols)
 
 
 def snapshot_upserts(spark: SparkSession, path: str, keys, value_cols) -> int | None:
-    """Write the state as of the newest batch to ``_snapshot/upto=<batch>``; returns that batch id.
+    """Write the state as of the newest batch below ``_snapshot``; returns that batch id.
 
     Later reads start from the snapshot, so their cost follows the state size
     and the batches since, not the whole history.  Older folders are left in
-    place; nothing is deleted.
+    place; nothing is deleted.  A snapshot that was not completed is never read.
     """
     newest = spark.read.parquet(path).select(F.max("batch_id")).first()[0]
-    if newest is None or newest == _latest_snapshot(spark, path):
+    if newest is None or newest == (_latest_snapshot(spark, path) or [None])[0]:
         return newest
     state = read_upserts(spark, path, keys, value_cols, upto_batch=newest)
-    state.write.mode("error").parquet(f"{path}/{SNAPSHOTS}/upto={newest}")
+    state.write.mode("error").parquet(f"{path}/{SNAPSHOTS}/upto={newest}-{uuid.uuid4().hex}")
     return newest

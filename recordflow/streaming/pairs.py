@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.tokens import BAD_FIRST, BAD_SECOND, VALID, classify_pairs
 from recordflow.operators.ordering import groups_from_counts
-from recordflow.streaming.common import batch_writer, read_upserts, run_available
+from recordflow.streaming.common import read_upserts, run_available, upsert_writer
 
 PAIR_LINE_SCHEMA = "src_file string, byte_offset bigint, line string, landed_at timestamp_ntz"
+PAIR_COUNT_KEYS, PAIR_COUNT_VALUES = ["first_key"], ["n_pairs", "last_landed_at"]
+GROUP_COUNT_KEYS, GROUP_COUNT_VALUES = ["first_key", "second_key"], ["n"]
 
 
 def validate(lines: DataFrame, quarantine: str, valid: str, checkpoint: str) -> None:
@@ -49,11 +51,8 @@ def pair_counts(lines: DataFrame, out: str, checkpoint: str) -> None:
     counts = classified.groupBy("first_key").agg(
         F.count(F.lit(1)).alias("n_pairs"), F.max("landed_at").alias("last_landed_at")
     )
-    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out)), checkpoint)
-
-
-PAIR_COUNT_KEYS, PAIR_COUNT_VALUES = ["first_key"], ["n_pairs", "last_landed_at"]
-GROUP_COUNT_KEYS, GROUP_COUNT_VALUES = ["first_key", "second_key"], ["n"]
+    writer = upsert_writer(out, PAIR_COUNT_KEYS, PAIR_COUNT_VALUES)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
 
 
 def read_pair_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -74,7 +73,8 @@ def sorted_group_counts(lines: DataFrame, out: str, quarantine: str, checkpoint:
         "src_file", "byte_offset", "line", F.col("status").alias("reason")
     )
     run_available(bad.writeStream.format("parquet").option("path", quarantine), checkpoint + "/quarantine")
-    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out)), checkpoint + "/groups")
+    writer = upsert_writer(out, GROUP_COUNT_KEYS, GROUP_COUNT_VALUES)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(writer), checkpoint + "/groups")
 
 
 def read_sorted_groups(spark: SparkSession, out: str) -> DataFrame:

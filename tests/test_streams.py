@@ -1,6 +1,7 @@
 """Streaming jobs: a stop after part of the input and a restart give the batch result."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,19 @@ def test_snapshots_bound_the_read_and_keep_the_state(spark, scratch):
     assert _rows(pair_stream.read_sorted_groups(spark, counts)) == _rows(got)
 
 
+def test_upsert_streams_take_snapshots_and_pass_over_broken_ones(spark, scratch):
+    from recordflow.streaming.common import read_upserts, upsert_writer
+
+    out = f"{scratch}/upserts"
+    write = upsert_writer(out, ["k"], ["n"], snapshot_every=3)
+    for batch in range(7):
+        write(spark.createDataFrame([(batch % 4, batch), (9, batch)], "k long, n long"), batch)
+    taken = sorted(p.name.split("-")[0] for p in Path(out, "_snapshot").glob("upto=*"))
+    assert taken == ["upto=2", "upto=5"]
+    Path(out, "_snapshot", "upto=6-stopped").mkdir()  # as a job that was stopped while writing leaves it
+    assert sorted(map(tuple, read_upserts(spark, out, ["k"], ["n"]).collect())) == [(0, 4), (1, 5), (2, 6), (3, 3), (9, 6)]
+
+
 def test_t1_stream_late_and_empty_overwrites(spark, scratch):
     from recordflow.streaming import logs
 
