@@ -34,12 +34,18 @@ LOW_IMPORTANCE = 0.2
 #: Smaller sites say too little about their template.
 MIN_PAGES = 10
 
-HIDDEN = "script style noscript template iframe object svg math textarea select title"
+HIDDEN = "script style noscript template iframe object svg textarea select title"
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+MATH = set(
+    "annotation annotation-xml maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+    "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none "
+    "semantics".split()
+)
+INLINE |= MATH
 CHROME_TAGS = set("head nav header footer aside form button dialog menu".split())
 CHROME_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
@@ -55,7 +61,8 @@ ENDS_PARAGRAPH = set(
 )
 
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN.replace(' ', '|')})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    rf"|<({HIDDEN.replace(' ', '|')})(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>",
     re.I | re.S,
 )
@@ -102,9 +109,13 @@ def blocks(html: str | None) -> list[tuple[_Element, str]]:
         if not m[3]:
             continue
         tag = m[3].lower()
-        if tag == "br":
+        if tag in ("br", "annotation", "mtd"):
             pieces.append(" ")
             continue
+        if tag == "mn" and not m[2] and pieces and pieces[-1][-1:].isdigit():
+            pieces.append(" ")  # the halves of a fraction are two numbers
+        if (tag in MATH or "-" in tag) and m[4].endswith("/"):
+            continue
         names = []
         if not m[2] and m[4]:
             names = [n for groups in _NAMES.findall(m[4]) for n in re.split(r"[^a-z]+", "".join(groups).lower()) if n]
