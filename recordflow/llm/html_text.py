@@ -52,6 +52,8 @@ CHROME_NAMES = set(
     "login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies "
     "respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Articles in elements of these names answer or advertise: they are the page's own only if it has no other text.
+OTHERS = set("ad ads comment comments related replies respond sponsored".split())
 MAIN_TAGS = {"article", "main"}
 #: An opened one of these ends an open one of the same set.
 ENDS = {t: {t} for t in ("li", "option", "tr", "p")} | {t: {"dt", "dd"} for t in ("dt", "dd")} | {t: {"td", "th"} for t in ("td", "th")}
@@ -66,19 +68,64 @@ _MARKUP = re.compile(
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>",
     re.I | re.S,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 class _Element:
-    __slots__ = ("tag", "path", "chrome", "main")
+    """An open element; ``names`` are its whole class, id and role names in lower case."""
+
+    __slots__ = ("tag", "path", "above", "by_tag", "named", "main", "in_main", "article")
 
     def __init__(self, tag: str, names: list[str], above: _Element | None):
         self.tag = tag
-        self.path = f"{above.path}/{'.'.join([tag, *names])}" if above else ""
-        own = tag in CHROME_TAGS and not (tag == "header" and above and above.main)
-        own = own or tag not in ("html", "body", "main") and not CHROME_NAMES.isdisjoint(names)
-        self.chrome = own or bool(above and above.chrome)
+        self.above = above
+        # Numbers and signs in names differ from page to page.
+        looks = [part for name in names for part in re.split(r"[^a-z]+", name) if part]
+        self.path = f"{above.path}/{'.'.join([tag, *looks])}" if above else ""
         self.main = tag in MAIN_TAGS or bool(above and above.main)
+        self.in_main = tag == "main" or bool(above and above.in_main)
+        self.article = self if tag == "article" else above and above.article
+        own = tag in CHROME_TAGS and not (tag == "header" and above and above.main)
+        self.by_tag = own or bool(above and above.by_tag)
+        # An article inside another one is a comment or a teaser; any other is no chrome, whatever its name.
+        may_be = tag not in ("html", "body", "main") and not (tag == "article" and not above.article)
+        self.named = CHROME_NAMES.intersection(names) if may_be else set()
+        if tag == "main":
+            self.free()
+
+    def free(self):
+        """Let no name make chrome of this element or one around it."""
+        element = self
+        while element:
+            element.named = set()
+            element = element.above
+
+    def inside(self, names: set[str]) -> bool:
+        element = self
+        while element and element.named.isdisjoint(names):
+            element = element.above
+        return element is not None
+
+    @property
+    def chrome(self) -> bool:
+        return self.by_tag or self.inside(CHROME_NAMES)
+
+
+def _free_articles(found: list[tuple[_Element, str]]):
+    """Keep names around the page's article from hiding it.
+
+    The page's articles are those outside elements named as chrome; if all lie
+    inside such elements, it is these.  Articles beside a main part are others'.
+    """
+    marked = [e for e, _ in found if e.main and not e.by_tag]
+    if any(e.in_main for e in marked):
+        marked = [e for e in marked if e.in_main]
+    articles = [e.article for e in marked if e.article]
+    if any(not e.chrome for e in marked):
+        articles = [a for a in articles if not a.inside(OTHERS)]
+    if all(a.chrome for a in articles):
+        for article in articles:
+            article.free()
 
 
 def blocks(html: str | None) -> list[tuple[_Element, str]]:
@@ -118,7 +165,7 @@ def blocks(html: str | None) -> list[tuple[_Element, str]]:
             continue
         names = []
         if not m[2] and m[4]:
-            names = [n for groups in _NAMES.findall(m[4]) for n in re.split(r"[^a-z]+", "".join(groups).lower()) if n]
+            names = [n for groups in _NAMES.findall(m[4]) for n in "".join(groups).lower().split()]
         if tag in INLINE and CHROME_NAMES.isdisjoint(names) and not (m[2] and stack[-1].tag == tag):
             continue
         end_block()
@@ -133,6 +180,7 @@ def blocks(html: str | None) -> list[tuple[_Element, str]]:
             stack.append(_Element(tag, names, stack[-1]))
     pieces.append(html[at:])
     end_block()
+    _free_articles(found)
     return found
 
 
