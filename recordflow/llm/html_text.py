@@ -5,7 +5,7 @@ look alike (same tags and classes from the root down).  A node whose children
 and text are the same on nearly every page is part of the site's template; one
 whose text differs from page to page carries content.  Both are measured as
 entropy over the host's pages, and branches of low importance are cut from
-every page.  What HTML itself declares to be no article - menus, footers,
+every page, but never out of a marked article.  What HTML itself declares to be no article - menus, footers,
 forms, adverts - is left out on any page, however small its site.
 """
 
@@ -55,6 +55,8 @@ CHROME_NAMES = set(
 #: Articles in elements of these names answer or advertise: they are the page's own only if it has no other text.
 OTHERS = set("ad ads comment comments related replies respond sponsored".split())
 MAIN_TAGS = {"article", "main"}
+#: Their text in a main part stays even if every page has it.
+TEXT_TAGS = set("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 #: An opened one of these ends an open one of the same set.
 ENDS = {t: {t} for t in ("li", "option", "tr", "p")} | {t: {"dt", "dd"} for t in ("dt", "dd")} | {t: {"td", "th"} for t in ("td", "th")}
 ENDS_PARAGRAPH = set(
@@ -74,7 +76,7 @@ _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'
 class _Element:
     """An open element; ``names`` are its whole class, id and role names in lower case."""
 
-    __slots__ = ("tag", "path", "above", "by_tag", "named", "main", "in_main", "article")
+    __slots__ = ("tag", "path", "above", "by_tag", "named", "main", "in_main", "article", "whole")
 
     def __init__(self, tag: str, names: list[str], above: _Element | None):
         self.tag = tag
@@ -85,6 +87,7 @@ class _Element:
         self.main = tag in MAIN_TAGS or bool(above and above.main)
         self.in_main = tag == "main" or bool(above and above.in_main)
         self.article = self if tag == "article" else above and above.article
+        self.whole = bool(self.article or self.main and tag in TEXT_TAGS or above and above.whole)
         own = tag in CHROME_TAGS and not (tag == "header" and above and above.main)
         self.by_tag = own or bool(above and above.by_tag)
         # An article inside another one is a comment or a teaser; any other is no chrome, whatever its name.
@@ -184,10 +187,16 @@ def blocks(html: str | None) -> list[tuple[_Element, str]]:
     return found
 
 
-def _looks(html: str | None) -> list[tuple[str, str, str]]:
-    """For every style node of a page: its path, the paths right below it, and its text."""
+def _article(found: list[tuple[_Element, str]]) -> list[tuple[_Element, str]]:
+    """The blocks outside menus, adverts and the like; of pages that mark an article or main part, only those in it."""
+    kept = [(e, t) for e, t in found if not e.chrome]
+    return [(e, t) for e, t in kept if e.main] or kept
+
+
+def _looks(found: list[tuple[_Element, str]]) -> list[tuple[str, str, str]]:
+    """For every style node of a page's blocks: its path, the paths right below it, and its text."""
     below, text = {}, {}
-    for element, words in blocks(html):
+    for element, words in found:
         parts = element.path.split("/")
         for i in range(1, len(parts) + 1):
             path = "/".join(parts[:i])
@@ -202,10 +211,14 @@ def _look_rows():
     def number(s: str) -> int:
         return xxh64_intdigest(s) - 2**63
 
+    def row(html: str | None) -> dict:
+        found = blocks(html)
+        looks = [{"node": p, "children": number(c), "content": number(t)} for p, c, t in _looks(found)]
+        return {"article": number("\n".join(t for _, t in _article(found))), "looks": looks}
+
     def rows(pages):
-        found = [[{"node": p, "children": number(c), "content": number(t)} for p, c, t in _looks(h)] for h in pages]
-        kind = pa.struct([("node", pa.string()), ("children", pa.int64()), ("content", pa.int64())])
-        return pa.array(found, pa.list_(kind))
+        look = pa.struct([("node", pa.string()), ("children", pa.int64()), ("content", pa.int64())])
+        return pa.array(map(row, pages), pa.struct([("article", pa.int64()), ("looks", pa.list_(look))]))
 
     return rows
 
@@ -219,10 +232,14 @@ def template_branches(pages: DataFrame, url: str, html: str) -> DataFrame:
     """``host`` and ``template``, the style nodes of low importance on each site of ``MIN_PAGES`` pages or more.
 
     A feature seen on ``k`` of ``m`` pages has entropy ``log k / log m``; a
-    node's importance is one less the mean entropy of what it shows.
+    node's importance is one less the mean entropy of what it shows.  Pages of a
+    site with the same article count once, so that an article under many
+    addresses does not pass for a template.
     """
-    looks = by_text(_look_rows, "array<struct<node:string,children:bigint,content:bigint>>")
-    seen = pages.select(host_of(url).alias("host"), F.explode(looks(html)).alias("look")).where("host is not null")
+    looks = by_text(_look_rows, "article bigint, looks array<struct<node:string,children:bigint,content:bigint>>")
+    parsed = pages.select(host_of(url).alias("host"), looks(html).alias("page")).where("host is not null")
+    articles = parsed.groupBy("host", "page.article").agg(F.min("page.looks").alias("looks"))
+    seen = articles.select("host", F.explode("looks").alias("look"))
     features = seen.select(
         "host", "look.node", F.explode(F.create_map(F.lit("children"), "look.children", F.lit("content"), "look.content"))
     )
@@ -241,13 +258,14 @@ def template_branches(pages: DataFrame, url: str, html: str) -> DataFrame:
 def article_text(html: str | None, template=()) -> str:
     """The page's article: its blocks outside menus, adverts and the like and outside ``template`` branches.
 
-    On pages that mark an article or main part, only that part counts.
+    On pages that mark an article or main part, only that part counts, and
+    articles, headings and paragraphs in it stay whole.
     """
-    kept = [(e, t) for e, t in blocks(html) if not e.chrome]
-    if any(e.main for e, _ in kept):
-        kept = [(e, t) for e, t in kept if e.main]
+    kept = _article(blocks(html))
     if template:
-        kept = [(e, t) for e, t in kept if not any(e.path == b or e.path.startswith(b + "/") for b in template)]
+        kept = [
+            (e, t) for e, t in kept if e.whole or not any(e.path == b or e.path.startswith(b + "/") for b in template)
+        ]
     return "\n".join(t for _, t in kept)
 
 
