@@ -31,8 +31,10 @@ ship_by_value(__name__)
 CONTENT_SHARE = 0.9
 #: Branches below this share of their site's overall importance are cut.
 LOW_IMPORTANCE = 0.2
-#: Smaller sites say too little about their template.
+#: On fewer pages entropy says too little.
 MIN_PAGES = 10
+#: Smaller sites of this many pages or more have a template too: the branches that read the same on all of them.
+FEW_PAGES = 3
 
 HIDDEN = "script style noscript template iframe object svg textarea select title"
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -229,7 +231,7 @@ def host_of(url) -> F.Column:
 
 
 def template_branches(pages: DataFrame, url: str, html: str) -> DataFrame:
-    """``host`` and ``template``, the style nodes of low importance on each site of ``MIN_PAGES`` pages or more.
+    """``host`` and ``template``, the style nodes of low importance on each site of ``FEW_PAGES`` pages or more.
 
     A feature seen on ``k`` of ``m`` pages has entropy ``log k / log m``; a
     node's importance is one less the mean entropy of what it shows.  Pages of a
@@ -246,12 +248,16 @@ def template_branches(pages: DataFrame, url: str, html: str) -> DataFrame:
     shared = features.groupBy("host", "node", "key", "value").agg(F.count("*").alias("k"))
     entropy = shared.groupBy("host", "node").agg(
         F.sum(F.when(F.col("key") == "content", F.col("k"))).alias("m"),
+        F.count(F.when(F.col("key") == "content", 1)).alias("texts"),
         *(F.sum(F.when(F.col("key") == kind, F.expr("k * ln(k)"))).alias(kind) for kind in ("content", "children")),
     )
     importance = F.expr(f"1 - ({CONTENT_SHARE} * content + {1 - CONTENT_SHARE} * children) / (m * ln(m))")
-    nodes = checkpointed(entropy.where(f"m >= {MIN_PAGES}").select("host", "node", importance.alias("importance")))
-    site = nodes.where("node = ''").select("host", F.col("importance").alias("usual"))
-    low = nodes.join(site, "host").where(f"importance < {LOW_IMPORTANCE} * usual")
+    judged = entropy.where(f"m >= {MIN_PAGES} or m >= {FEW_PAGES} and (texts = 1 or node = '')")
+    nodes = checkpointed(judged.select("host", "node", "m", "texts", importance.alias("importance")))
+    site = nodes.where("node = ''").select("host", F.col("importance").alias("usual"), F.col("m").alias("pages"))
+    low = nodes.join(site, "host").where(
+        f"m >= {MIN_PAGES} and importance < {LOW_IMPORTANCE} * usual or pages < {MIN_PAGES} and m = pages and texts = 1"
+    )
     return checkpointed(low.groupBy("host").agg(F.collect_list("node").alias("template")))
 
 
