@@ -3,8 +3,8 @@
 Fixed cut-offs on, say, symbols per word reject whole sources that simply write
 differently.  Here every measure is summarised in a mergeable quantile sketch
 per language and source; a document is rejected when it lies far above what is
-usual where it comes from.  Small sources borrow the sketch of their language,
-merged from those of all its sources.
+usual where it comes from.  The fewer documents a source has, the more its limits
+lean on those of its language, from the merged sketches of all its sources.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ MEASURES = {
 }
 #: How many times the middle half's width a document may lie above its upper end.
 FENCE = 3.0
-#: Sources with fewer documents in a language use the sketch of the whole language.
+#: With fewer documents in a language, a source's limits are blended with those of the whole language.
 SMALL_SOURCE = 200
 
 
@@ -96,6 +96,11 @@ def _shares(counts: str) -> dict[str, F.Column]:
     return {m: F.try_divide(f"{counts}.{part}", f"{counts}.{whole}") for m, (part, whole, _) in MEASURES.items()}
 
 
+def _limit(sketch: F.Column, allowed: float) -> F.Column:
+    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+    return high + F.greatest(FENCE * (high - low), F.lit(allowed))
+
+
 def adaptive_limits(counted: DataFrame) -> DataFrame:
     """The highest accepted value of every measure for each ``lang`` and ``source`` (nulls form groups too).
 
@@ -109,11 +114,11 @@ def adaptive_limits(counted: DataFrame) -> DataFrame:
     )
     whole = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES))
     both = sketches.alias("s").join(whole.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")))
+    trust = F.least(F.col("n") / SMALL_SOURCE, F.lit(1.0))
     limits = []
     for m, (_, _, allowed) in MEASURES.items():
-        sketch = F.when(F.col("n") < SMALL_SOURCE, F.col(f"all_{m}")).otherwise(F.col(m))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        limits.append((high + F.greatest(FENCE * (high - low), F.lit(allowed))).alias(m))
+        own, usual = (_limit(F.col(sketch), allowed) for sketch in (m, f"all_{m}"))
+        limits.append((trust * own + (1 - trust) * usual).alias(m))
     return checkpointed(both.select("lang", "source", *limits))
 
 
