@@ -35,8 +35,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    search = decontamination.contained_items(table(spark, base, "benchmark"), "item_id", "text")
-    return docs.where(F.size(search("text")) == 0)
+    (items,) = unused(docs, "_items")
+    searched = decontamination.with_contained_items(docs, "text", table(spark, base, "benchmark"), "item_id", "text", items)
+    return searched.where(F.size(items) == 0).drop(items)
 
 
 def live_secrets_masked(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

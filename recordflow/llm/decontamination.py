@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.lookups import broadcast_if_small
+from recordflow.llm.names import unused
 from recordflow.llm.texts import by_text
+from recordflow.session import work_dir
 from recordflow.tasks import ship_by_value
 
 ship_by_value(__name__)
@@ -102,6 +105,24 @@ def _blocks(items: DataFrame, item_key: str, item_text: str):
     yield keys, texts
 
 
+def _search(keys: list, texts: list, shingle_words: int, containment: float):
+    """Column function: a text column to an array of (``item``, ``containment``) for one block of items."""
+
+    def start():
+        index = ItemIndex(texts, shingle_words, containment)
+
+        def rows(values):
+            found = [index.contained(v) for v in values]
+            return pa.array(
+                [[{"item": keys[at], "containment": share} for at, share in f] for f in found],
+                pa.list_(pa.struct([("item", pa.int64()), ("containment", pa.float64())])),
+            )
+
+        return rows
+
+    return by_text(start, "array<struct<item:bigint,containment:double>>")
+
+
 def contained_items(
     items: DataFrame, item_key: str, item_text: str, shingle_words: int = SHINGLE_WORDS, containment: float = CONTAINMENT
 ):
@@ -110,24 +131,39 @@ def contained_items(
     Words are runs of letters, digits and underscores, lower-cased; items with
     fewer words than a shingle must occur as a whole.  Null texts contain
     nothing; items without words are found nowhere.  Item keys are integers.
-    The benchmark is the query set: it is read once in blocks of bounded size,
-    and every text is searched for each block.
+    Every task holds the whole benchmark; :func:`with_contained_items` searches
+    benchmarks of any size.
     """
+    searches = [_search(*block, shingle_words, containment) for block in _blocks(items, item_key, item_text)]
+    return lambda text: F.concat(*(s(text) for s in searches))
 
-    def search(keys: list, texts: list):
-        def start():
-            index = ItemIndex(texts, shingle_words, containment)
-
-            def rows(values):
-                found = [index.contained(v) for v in values]
-                return pa.array(
-                    [[{"item": keys[at], "containment": share} for at, share in f] for f in found],
-                    pa.list_(pa.struct([("item", pa.int64()), ("containment", pa.float64())])),
-                )
-
-            return rows
 
-        return by_text(start, "array<struct<item:bigint,containment:double>>")
+def with_contained_items(
+    docs: DataFrame, text: str, items: DataFrame, item_key: str, item_text: str, name: str = "found"
+) -> DataFrame:
+    """``docs`` with column ``name``: what :func:`contained_items` finds in ``text``.
 
-    searches = [search(keys, texts) for keys, texts in _blocks(items, item_key, item_text)]
-    return lambda text: F.concat(*(s(text) for s in searches))
+    A benchmark of several blocks takes one pass over the texts for each, so
+    that a task holds one block at a time.  The matches of every pass are stored
+    and joined to the documents by a digest of their text.
+    """
+    blocks = _blocks(items, item_key, item_text)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return docs.withColumn(name, _search(*first, SHINGLE_WORDS, CONTAINMENT)(text))
+    out = work_dir(docs.sparkSession, "benchmark-items")
+    blocks = chain(iter([first, second]), blocks)
+    del first, second
+    digest = F.sha2(F.col(text).cast("binary"), 256)
+    for number, block in enumerate(blocks):
+        found = _search(*block, SHINGLE_WORDS, CONTAINMENT)(text)
+        matches = docs.select(digest.alias("digest"), F.lit(number).alias("block"), found.alias("found"))
+        matches.where(F.size("found") > 0).write.mode("append").parquet(out)
+    (own,) = unused(docs, "_matches")
+    stored = docs.sparkSession.read.parquet(out).groupBy("digest").agg(
+        F.sort_array(F.collect_set(F.struct("block", "found"))).alias("blocks")
+    )
+    lookup = broadcast_if_small(stored.select(F.struct("digest", F.flatten("blocks.found").alias("found")).alias(own)))
+    joined = docs.join(lookup, digest == F.col(f"{own}.digest"), "left")
+    none = F.array().cast("array<struct<item:bigint,containment:double>>")
+    return joined.withColumn(name, F.coalesce(f"{own}.found", none)).drop(own)

@@ -94,8 +94,9 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Each document that contains a benchmark item, with the item and how much of it."""
-    search = decontamination.contained_items(table(spark, base, "benchmark"), "item_id", "text")
-    found = documents(spark, base).select("doc_id", F.explode(search("text")).alias("found"))
+    docs = documents(spark, base).select("doc_id", "text")
+    searched = decontamination.with_contained_items(docs, "text", table(spark, base, "benchmark"), "item_id", "text")
+    found = searched.select("doc_id", F.explode("found").alias("found"))
     return found.select("doc_id", F.col("found.item").alias("item_id"), "found.containment")
 
 
