@@ -16,12 +16,15 @@ from recordflow.llm import (
     credentials,
     decontamination,
     html_text,
+    manifest,
     quality_model,
     quality_rules,
     sharding,
     simhash,
+    source_audit,
     token_files,
     toxicity,
+    warc,
 )
 from recordflow.session import table, work_dir
 
@@ -161,3 +164,51 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     scorer = quality_model.scorer(model)
     scored = documents(spark, base).select("doc_id", held_out.alias("held_out"), scorer("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words that set each apart."""
+    return source_audit.divergence(documents(spark, base), "text", "lang", "source")
+
+
+def web_archive(spark: SparkSession, base: str) -> DataFrame:
+    """All pages written to WARC files, equal ones once; a row for each record as read back."""
+    out = work_dir(spark, "web-archive")
+    warc.write_warc(table(spark, base, "pages"), out, "page_id", "url", "html")
+    records = warc.read_warc(spark, out)
+    return records.select(
+        F.col("key").cast("bigint").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"),
+        "intact",
+    )
+
+
+def dataset_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """A Merkle tree over all documents, and for each whether it still leads to the root.
+
+    Half of the documents are checked with their line feeds deleted, as a change
+    that the tree has to show wherever there was one.
+    """
+    described = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = documents(spark, base).select(
+        "doc_id",
+        "source",
+        manifest.row_digest(*described, F.col("text")).alias("leaf"),
+        manifest.row_digest(*described, text).alias("seen"),
+    )
+    proved = manifest.with_proofs(leaves, "source", "doc_id", "leaf")
+    proved = proved.withColumn("folded_root", manifest.folded("seen", "proof"))
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(manifest.siblings("proof").cast("binary"), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

@@ -24,7 +24,7 @@ TEXTS = {
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 JOBS = [
     jobs.bpe_round_trip, jobs.shuffled_shards, jobs.toxicity_scores, jobs.token_dataset, jobs.near_duplicate_groups,
-    jobs.quality_verdicts, jobs.secret_spans, jobs.quality_scores,
+    jobs.quality_verdicts, jobs.secret_spans, jobs.quality_scores, jobs.dataset_manifest,
 ]
 
 
@@ -64,6 +64,14 @@ def test_a_row_for_every_document(spark, odd, empty, job):
     assert job(spark, empty).collect() == []
 
 
+def test_archive_and_sources(spark, odd, empty):
+    archived = sorted((r.page_id or 0, r.record_type, r.refers_to, r.intact) for r in jobs.web_archive(spark, odd).collect())
+    assert archived == [(0, "revisit", 3, True), (1, "response", None, True), (1, "response", None, True), (3, "response", None, True)]
+    pairs = [(r.lang, r.source, r.item) for r in jobs.source_divergence(spark, odd).collect() if r.part == "pair"]
+    assert pairs == []  # every language of these rows has one source
+    assert jobs.web_archive(spark, empty).collect() == jobs.source_divergence(spark, empty).collect() == []
+
+
 def test_pages_and_leaks(spark, odd, empty):
     assert sorted((r.page_id or 0, r.text) for r in jobs.page_texts(spark, odd).collect()) == [(0, ""), (1, "One"), (1, "One"), (3, "")]
     assert [(r.doc_id, r.item_id) for r in jobs.benchmark_leaks(spark, odd).collect()] == [(8, 1)]
