@@ -198,12 +198,12 @@ def with_proofs(rows: DataFrame, group: str, key: str, digest: str) -> DataFrame
     top = build_trees(subroots)
     nothing = F.array().cast(PROOF)
     of_groups = prove(subroots, top, top[-1].select("tree", nothing.alias("above")))
-    root = top[-1].select(F.col("digest").alias("root"))
+    root = top[-1].first()  # one row, none for an empty dataset
     known = of_groups.select(F.col("place").alias("tree"), F.col("digest").alias("subroot"), F.col("proof").alias("above"))
     known = checkpointed(known)
     proved = prove(leaves, rounds, known.select("tree", "above"))
-    ends = broadcast_if_small(checkpointed(known.select("tree", "subroot").join(F.broadcast(root))))  # one root
-    return proved.join(ends, "tree").select("row.*", "subroot", "root", "proof")
+    ends = broadcast_if_small(known.select("tree", "subroot"))
+    return proved.join(ends, "tree").select("row.*", "subroot", F.lit(root and root.digest).alias("root"), "proof")
 
 
 def folded(digest: str | Column, proof: str | Column) -> Column:
