@@ -10,6 +10,7 @@ text, while no merge table or word buffer grows with the length of a text.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from pathlib import Path
 
@@ -24,6 +25,9 @@ ship_by_value(__name__)
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FRAGMENT_BYTES = 4096
+#: White space as the split pattern understands it.
+BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_BLANK = re.compile(f"[{BLANK}]{{{FRAGMENT_BYTES},}}")
 
 
 def byte_of_char() -> dict[str, int]:
@@ -49,9 +53,11 @@ class ByteBpe:
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(byte[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in added}
         self.fragment_bytes = fragment_bytes
+        self._special = tuple(added)
         self._encoding = tiktoken.Encoding(
             "byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added
         )
+        self._blank = tiktoken.Encoding("blank", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
         self._bytes = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in added.items()}
         self._cut = self._certain_cuts([*ranks, *(t.encode() for t in added)])
 
@@ -86,12 +92,26 @@ class ByteBpe:
         bounds = [0, *cuts[chosen[chosen < len(cuts)]].tolist(), len(b)]
         return [data[a:z].decode() for a, z in zip(bounds, bounds[1:])]
 
+    def _encoded(self, fragment: str):
+        """Token ids of a fragment, in parts.
+
+        The split pattern looks ahead from every character of a run of white
+        space, which long runs do not bear.  It makes a run one piece, up to its
+        last character if text follows; long runs are therefore cut out by that rule.
+        """
+        at = 0
+        for run in _LONG_BLANK.finditer(fragment) if len(fragment) > FRAGMENT_BYTES else ():
+            end = run.end()
+            if end < len(fragment) and not fragment.startswith(self._special, end):
+                end -= 1
+            yield self._encoding.encode_to_numpy(fragment[at : run.start()], allowed_special="all", disallowed_special=())
+            yield np.array(self._blank.encode_ordinary(fragment[run.start() : end]), "<u4")
+            at = end
+        yield self._encoding.encode_to_numpy(fragment[at:], allowed_special="all", disallowed_special=())
+
     def encode(self, text: str) -> bytes:
         """Token ids of ``text`` as little-endian unsigned 32-bit integers."""
-        parts = [
-            self._encoding.encode_to_numpy(f, allowed_special="all", disallowed_special=())
-            for f in self.fragments(text)
-        ]
+        parts = [ids for f in self.fragments(text) for ids in self._encoded(f)]
         return np.concatenate(parts).astype("<u4").tobytes()
 
     def decode(self, ids: bytes) -> str:
