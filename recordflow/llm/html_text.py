@@ -31,10 +31,10 @@ ship_by_value(__name__)
 CONTENT_SHARE = 0.9
 #: Branches below this share of their site's overall importance are cut.
 LOW_IMPORTANCE = 0.2
-#: On fewer pages entropy says too little.
-MIN_PAGES = 10
-#: Smaller sites of this many pages or more have a template too: the branches that read the same on all of them.
-FEW_PAGES = 3
+#: Pages' worth of doubt in every branch: what few pages show, or few of a site's pages, counts for little.
+DOUBT = 0.5
+#: Elements nested deeper than this count as children of the one at this depth, as in browsers.
+DEEPEST = 256
 
 HIDDEN = "script style noscript template iframe object svg textarea select title"
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -66,10 +66,13 @@ ENDS_PARAGRAPH = set(
     "section table ul".split()
 )
 
+#: A quote opens a value only right after an equals sign.
+_ATTRIBUTES = r"(?:[^<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"
+#: Tags that never close match without their last sign, so that no place is read twice.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
-    rf"|<({HIDDEN.replace(' ', '|')})(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>",
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){_ATTRIBUTES}(?<=/)>"
+    rf"|<({HIDDEN.replace(' ', '|')})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s<>/]*+)({_ATTRIBUTES})(>?)|<[!?/][^>]*+(>?)",
     re.I | re.S,
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -155,6 +158,8 @@ def blocks(html: str | None) -> list[tuple[_Element, str]]:
 
     html = html or ""
     for m in _MARKUP.finditer(html):
+        if "" in (m[5], m[6]):
+            continue  # cut off, so no tag but text
         if m.start() > at:
             pieces.append(html[at : m.start()])
         at = m.end()
@@ -182,7 +187,7 @@ def blocks(html: str | None) -> list[tuple[_Element, str]]:
         if tag in ENDS and stack[-1].tag in ENDS[tag]:
             stack.pop()
         if tag not in VOID:
-            stack.append(_Element(tag, names, stack[-1]))
+            stack.append(_Element(tag, names, stack[-1] if len(stack) < DEEPEST else stack[-1].above))
     pieces.append(html[at:])
     end_block()
     _free_articles(found)
@@ -231,10 +236,11 @@ def host_of(url) -> F.Column:
 
 
 def template_branches(pages: DataFrame, url: str, html: str) -> DataFrame:
-    """``host`` and ``template``, the style nodes of low importance on each site of ``FEW_PAGES`` pages or more.
+    """``host`` and ``template``, the style nodes of low importance on each site.
 
     A feature seen on ``k`` of ``m`` pages has entropy ``log k / log m``; a
-    node's importance is one less the mean entropy of what it shows.  Pages of a
+    node's importance is one less the mean entropy of what it shows.  The fewer
+    pages have a node, of all and of the site's, the closer to one it is taken to be.  Pages of a
     site with the same article count once, so that an article under many
     addresses does not pass for a template.
     """
@@ -248,16 +254,13 @@ def template_branches(pages: DataFrame, url: str, html: str) -> DataFrame:
     shared = features.groupBy("host", "node", "key", "value").agg(F.count("*").alias("k"))
     entropy = shared.groupBy("host", "node").agg(
         F.sum(F.when(F.col("key") == "content", F.col("k"))).alias("m"),
-        F.count(F.when(F.col("key") == "content", 1)).alias("texts"),
         *(F.sum(F.when(F.col("key") == kind, F.expr("k * ln(k)"))).alias(kind) for kind in ("content", "children")),
     )
     importance = F.expr(f"1 - ({CONTENT_SHARE} * content + {1 - CONTENT_SHARE} * children) / (m * ln(m))")
-    judged = entropy.where(f"m >= {MIN_PAGES} or m >= {FEW_PAGES} and (texts = 1 or node = '')")
-    nodes = checkpointed(judged.select("host", "node", "m", "texts", importance.alias("importance")))
+    nodes = checkpointed(entropy.where("m > 1").select("host", "node", "m", importance.alias("importance")))
     site = nodes.where("node = ''").select("host", F.col("importance").alias("usual"), F.col("m").alias("pages"))
-    low = nodes.join(site, "host").where(
-        f"m >= {MIN_PAGES} and importance < {LOW_IMPORTANCE} * usual or pages < {MIN_PAGES} and m = pages and texts = 1"
-    )
+    shown = f"(m * m / pages * importance + {DOUBT}) / (m * m / pages + {DOUBT})"
+    low = nodes.join(site, "host").where(f"{shown} < {LOW_IMPORTANCE} * usual")
     return checkpointed(low.groupBy("host").agg(F.collect_list("node").alias("template")))
 
 
