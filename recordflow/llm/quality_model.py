@@ -1,6 +1,6 @@
 """Text quality by random-indexing word vectors and a small neural network.
 
-Every token gets a fixed random index vector of a few plus and minus ones.  The
+Every word gets a fixed random index vector of a few plus and minus ones.  The
 vector of a word is the sum of the index vectors of its neighbours over the
 whole corpus, so words used alike get alike vectors without training.  A
 document is the mean of its words' vectors; a two-layer network learns the
@@ -10,8 +10,8 @@ label from it, and its probabilities are calibrated by a temperature.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.texts import by_text
+from recordflow.session import checkpointed
 from recordflow.tasks import ship_by_value
 
 ship_by_value(__name__)
 
-#: Words share this many vectors by hash, so the table stays small whatever the vocabulary.
-SLOTS = 4096
+#: Words that make up at least this share of the corpus have a vector of their own.  There cannot be more than
+#: half a million of them, however large the corpus, so every task can hold their vectors.
+RAREST = 2e-6
 DIMENSIONS = 32
 #: Plus or minus ones in an index vector.
 ONES = 2
@@ -34,78 +36,118 @@ HIDDEN = 32
 MAX_EXAMPLES = 30_000
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
-#: Slots of marks for what a word's own letters do not tell.
-AGAIN, CAPITALS, MARKS = 0, 1, 2
+#: Numbers of marks for what a word's own letters do not tell; the words' numbers follow.
+AGAIN, CAPITALS, RARE, MARKS = 0, 1, 2, 3
+_ROWS_AT_ONCE = 256
 
 
-class Slots(dict):
-    """Slot number of each token, remembered."""
+def _slices(batches):
+    for batch in batches:
+        for at in range(0, len(batch), _ROWS_AT_ONCE):
+            yield [t for t in batch.column(0).slice(at, _ROWS_AT_ONCE).to_pylist() if t]
+
+
+def _word_counts(batches):
+    counts, size = Counter(), 0
+
+    def part():
+        return pa.RecordBatch.from_pydict({"word": pa.array(counts, pa.string()), "n": pa.array(counts.values(), pa.int64())})
+
+    for texts in _slices(batches):
+        for text in texts:
+            counts.update(_TOKEN.findall(text.lower()))
+            size += len(text)
+        if size > 64 << 20 or len(counts) > 300_000:
+            yield part()
+            counts.clear()
+            size = 0
+    yield part()
+
+
+def common_words(docs: DataFrame, text: str, rarest: float = RAREST) -> list[str]:
+    """The words and punctuation runs that make up at least the share ``rarest`` of all in ``docs``, sorted."""
+    found = docs.select(text).mapInArrow(_word_counts, "word string, n bigint")
+    counts = checkpointed(found.groupBy("word").agg(F.sum("n").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return sorted(counts.where(F.col("n") >= rarest * total).select("word").toArrow()["word"].to_pylist())
+
+
+class Numbers(dict):
+    """The number of each token, remembered; ``RARE`` for words without a vector."""
+
+    def __init__(self, words: list[str]):
+        self.known = {w: i for i, w in enumerate(words, MARKS)}
 
     def __missing__(self, token: str) -> int:
         if len(self) > 500_000:
             self.clear()
-        self[token] = slot = MARKS + crc32(token.lower().encode()) % (SLOTS - MARKS)
-        return slot
+        self[token] = number = self.known.get(token.lower(), RARE)
+        return number
 
 
-def slots_of(text: str | None, slots: Slots) -> np.ndarray:
-    """Slot numbers of a text's words and punctuation runs; a word said again at once becomes ``AGAIN``.
+def numbers_of(text: str | None, numbers: Numbers) -> np.ndarray:
+    """Numbers of a text's words and punctuation runs; a word said again at once becomes ``AGAIN``.
 
     A run of capitals longer than one letter is followed by ``CAPITALS``.
     """
     tokens = _TOKEN.findall(text) if text else []
     if not tokens:
         return np.zeros(0, np.int64)
-    numbers = np.fromiter(map(slots.__getitem__, tokens), np.int64, len(tokens))
-    again = np.zeros(len(numbers), bool)
+    found = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
+    again = np.zeros(len(found), bool)
     for back in (1, 2):  # a punctuation mark may stand between
-        again[back:] |= numbers[back:] == numbers[:-back]
+        again[back:] |= (found[back:] == found[:-back]) & (found[back:] != RARE)
     capitals = np.fromiter((t.isupper() and len(t) > 1 for t in tokens), bool, len(tokens))
-    numbers[again] = AGAIN
-    return np.insert(numbers, np.flatnonzero(capitals) + 1, CAPITALS) if capitals.any() else numbers
+    found[again] = AGAIN
+    return np.insert(found, np.flatnonzero(capitals) + 1, CAPITALS) if capitals.any() else found
 
 
-def index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Where the ones of each slot's index vector lie, and their signs."""
+def index_vectors(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the ones of each number's index vector lie, and their signs."""
     draw = np.random.default_rng(11)
-    return draw.integers(0, DIMENSIONS, (SLOTS, ONES)), draw.choice([-1.0, 1.0], (SLOTS, ONES))
+    return draw.integers(0, DIMENSIONS, (count, ONES)), draw.choice(np.array([-1, 1], np.int32), (count, ONES))
 
 
-def _context_sums(batches):
-    places, signs = index_vectors()
-    sums, slots = np.zeros(SLOTS * DIMENSIONS), Slots()
-    for batch in batches:
-        for at in range(0, len(batch), 256):
-            texts = batch.column(0).slice(at, 256).to_pylist()
-            numbers = np.concatenate([np.append(slots_of(t, slots), -1) for t in texts])  # -1 parts the texts
-            for words, near in ((numbers[1:], numbers[:-1]), (numbers[:-1], numbers[1:])):
-                words, near = words[both := (words >= 0) & (near >= 0)], near[both]
+def _context_sums(words: list[str]):
+    """Task function: the summed index vectors of each word's neighbours, as cells of a table."""
+
+    def run(batches):
+        count, numbers = MARKS + len(words), Numbers(words)
+        places, signs = index_vectors(count)
+        sums = np.zeros(count * DIMENSIONS, np.int32)
+        for texts in _slices(batches):
+            found = np.concatenate([np.append(numbers_of(t, numbers), -1) for t in ["", *texts]])  # -1 parts the texts
+            for own, near in ((found[1:], found[:-1]), (found[:-1], found[1:])):
+                own, near = own[both := (own >= 0) & (near >= 0)], near[both]
                 for k in range(ONES):
-                    sums += np.bincount(words * DIMENSIONS + places[near, k], signs[near, k], len(sums))
-    cells = np.flatnonzero(sums)
-    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(sums[cells])], ["cell", "total"])
+                    np.add.at(sums, own * DIMENSIONS + places[near, k], signs[near, k])
+        cells = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(sums[cells])], ["cell", "total"])
+
+    return run
 
 
-def word_vectors(docs: DataFrame, text: str) -> np.ndarray:
-    """A unit vector for each slot, from the neighbours of its words in all of ``docs``."""
-    parts = docs.select(text).mapInArrow(_context_sums, "cell bigint, total double")
-    cells = parts.groupBy("cell").agg(F.sum("total").alias("total")).toPandas()  # a table of fixed size
-    sums = np.zeros(SLOTS * DIMENSIONS)
-    sums[cells.cell.to_numpy()] = cells.total.to_numpy()
-    vectors = sums.reshape(SLOTS, DIMENSIONS)
-    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+def word_vectors(docs: DataFrame, text: str, words: list[str]) -> np.ndarray:
+    """A unit vector for each mark and each of ``words``, from their neighbours in all of ``docs``."""
+    parts = docs.select(text).mapInArrow(_context_sums(words), "cell int, total int")
+    cells = parts.groupBy("cell").agg(F.sum("total").cast("float").alias("total")).toArrow()
+    sums = np.zeros((MARKS + len(words)) * DIMENSIONS, np.float32)
+    sums[cells["cell"].to_numpy()] = cells["total"].to_numpy()
+    vectors = sums.reshape(-1, DIMENSIONS)
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def pooled(text: str | None, vectors: np.ndarray, slots: Slots) -> np.ndarray:
+def pooled(text: str | None, vectors: np.ndarray, numbers: Numbers) -> np.ndarray:
     """Mean word vector of a text, the shares of marked words, and the logarithm of its length."""
-    numbers = slots_of(text, slots)
-    counts = np.bincount(numbers, minlength=SLOTS).astype(np.float32)
-    n = max(len(numbers), 1)
-    return np.concatenate([counts @ vectors / n, counts[:MARKS] / n, [np.log1p(len(numbers)) / 10]])
+    found, counts = np.unique(numbers_of(text, numbers), return_counts=True)
+    n, marks = max(counts.sum(), 1), np.zeros(MARKS)
+    marks[found[found < MARKS]] = counts[found < MARKS]
+    return np.concatenate([counts.astype(np.float32) @ vectors[found] / n, marks / n, [np.log1p(counts.sum()) / 10]])
 
 
 @dataclass
 class QualityModel:
+    words: list[str]
     vectors: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
@@ -125,14 +167,15 @@ def _with_one(x: np.ndarray) -> np.ndarray:
     return np.hstack([x, np.ones((len(x), 1))])
 
 
-def fit_network(x: np.ndarray, y: np.ndarray, vectors: np.ndarray, rounds: int = 40) -> QualityModel:
+def fit_network(x: np.ndarray, y: np.ndarray, words: list[str], vectors: np.ndarray, rounds: int = 40) -> QualityModel:
     """A network trained with Adam on nine tenths of the rows; the rest set the temperature."""
     draw = np.random.default_rng(5)
     order = draw.permutation(len(x))
     held, used = order[: len(x) // 10], order[len(x) // 10 :]
-    model = QualityModel(
-        vectors, x.mean(0), x.std(0) + 1e-6, draw.normal(0, 0.2, (x.shape[1] + 1, HIDDEN)), draw.normal(0, 0.2, HIDDEN + 1)
-    )
+    first, second = draw.normal(0, 0.2, (x.shape[1] + 1, HIDDEN)), draw.normal(0, 0.2, HIDDEN + 1)
+    spread = x.std(0)
+    spread[spread < 1e-6] = 1  # what no example shows shall not outweigh the rest
+    model = QualityModel(words, vectors, x.mean(0), spread, first, second)
     layers = [model.first, model.second]
     means, squares, step = [0.0, 0.0], [0.0, 0.0], 0
     for _ in range(rounds):
@@ -154,10 +197,10 @@ def fit_network(x: np.ndarray, y: np.ndarray, vectors: np.ndarray, rounds: int =
     return model
 
 
-def _pooling(vectors: np.ndarray):
+def _pooling(words: list[str], vectors: np.ndarray):
     def start():
-        slots = Slots()
-        return lambda texts: pa.array([pooled(t, vectors, slots) for t in texts], pa.list_(pa.float64()))
+        numbers = Numbers(words)
+        return lambda texts: pa.array([pooled(t, vectors, numbers) for t in texts], pa.list_(pa.float64()))
 
     return by_text(start, "array<double>")
 
@@ -169,24 +212,25 @@ def fit(docs: DataFrame, text: str, examples: DataFrame, label: str, max_example
     ``max_examples`` are used, drawn by a hash of the text.  Without examples
     of both labels every text scores near one half.
     """
-    vectors = word_vectors(docs, text)
+    words = common_words(docs, text)
+    vectors = word_vectors(docs, text, words)
     known = examples.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")).dropna()
     share = min(1.0, max_examples / max(1, known.count()))
     drawn = known.where(F.expr(f"pmod(xxhash64(text), 1000000) < {share * 1e6}"))
-    rows = drawn.select(_pooling(vectors)("text").alias("x"), "label").toPandas()  # a few numbers of a bounded sample
-    blank = pooled(None, vectors, Slots())
+    rows = drawn.select(_pooling(words, vectors)("text").alias("x"), "label").toPandas()  # a few numbers of a bounded sample
+    blank = pooled(None, vectors, Numbers(words))
     x = np.array([*rows.x, blank, blank], float)
-    return fit_network(x, np.array([*rows.label, 0.0, 1.0]), vectors)
+    return fit_network(x, np.array([*rows.label, 0.0, 1.0]), words, vectors)
 
 
 def scorer(model: QualityModel):
     """Column function: a text column to the probability of label 1; null and empty texts get one too."""
 
     def start():
-        slots = Slots()
+        numbers = Numbers(model.words)
 
         def scores(texts):
-            x = np.array([pooled(t, model.vectors, slots) for t in texts]).reshape(len(texts), -1)
+            x = np.array([pooled(t, model.vectors, numbers) for t in texts]).reshape(len(texts), -1)
             return pa.array(model.probabilities(x) if len(texts) else [], pa.float64())
 
         return scores
