@@ -11,7 +11,9 @@ classifier trained on those posteriors scores every text.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
+from heapq import heapify, heappop, heapreplace
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,8 @@ ship_by_value(__name__)
 
 #: Labelled texts that the models are fitted on at most; scoring and counting use all rows.
 MAX_EXAMPLES = 20_000
-MAX_VOTERS = 400
-#: Signs among which the voters are chosen.
-CANDIDATES = 4_000
+#: Signs are taken as voters until every text with label 1 has this many.
+SIGNS_PER_TEXT = 3
 STEM_CHARS = (4, 5, 6)
 #: English insults, as a lexicon that needs no examples.
 INSULTS = "clown disgusting dumb fool garbage idiot jerk loser moron pathetic scum stupid trash ugly worthless"
@@ -54,29 +55,39 @@ def _signs(texts: list) -> pa.Array:
     return pa.array(found, pa.list_(pa.string()))
 
 
-def covering(signs_in: list[list[int]], worth: np.ndarray, count: int, times: int = 3) -> list[int]:
-    """Numbers of the signs that together cover most texts, the best first.
+def covering(signs_in: list[list[int]], worth: list[float], times: int = SIGNS_PER_TEXT) -> list[int]:
+    """Numbers of the signs that together cover all texts, the best first.
 
     ``signs_in`` lists each text's signs.  A text counts until ``times`` chosen
     signs are in it, so many signs of the same texts, such as the words of a
-    much-copied one, do not crowd out the rest.
+    much-copied one, do not crowd out the rest, and as many signs are chosen as the texts need.
     """
-    within = np.zeros((len(worth), len(signs_in)), np.float32)
+    texts_of = defaultdict(list)
     for text, signs in enumerate(signs_in):
-        within[signs, text] = 1
-    wanted, left, chosen = np.full(len(signs_in), float(times), np.float32), worth.astype(np.float32), []
-    while len(chosen) < count:
-        gain = (within @ wanted) * left
-        best = int(gain.argmax()) if len(gain) else 0
-        if not len(gain) or gain[best] <= 0:
+        for sign in signs:
+            texts_of[sign].append(text)
+    wanted, chosen = [times] * len(signs_in), []
+
+    def gain(sign: int) -> float:
+        return worth[sign] * sum(wanted[t] for t in texts_of[sign])
+
+    waiting = [(-gain(sign), sign) for sign in texts_of]
+    heapify(waiting)
+    while waiting:
+        known, sign = waiting[0]
+        if (now := -gain(sign)) > known:  # gains only fall, so one that still leads is the largest
+            heapreplace(waiting, (now, sign))
+            continue
+        heappop(waiting)
+        if now >= 0:
             break
-        chosen.append(best)
-        left[best] = 0
-        wanted = np.maximum(wanted - within[best], 0)
+        chosen.append(sign)
+        for text in texts_of[sign]:
+            wanted[text] = max(0, wanted[text] - 1)
     return chosen
 
 
-def choose_signs(examples: DataFrame, text: str, label: str, count: int = MAX_VOTERS) -> list[str]:
+def choose_signs(examples: DataFrame, text: str, label: str) -> list[str]:
     """The words and stems that mark label 1 best: frequent there, rare elsewhere, and in different texts.
 
     Signs are counted once per text.  Those of label 0 are only counted when
@@ -90,11 +101,12 @@ def choose_signs(examples: DataFrame, text: str, label: str, count: int = MAX_VO
     both = ones.join(shared.groupBy("sign").agg(F.count("*").alias("zeros")), "sign", "left")
     worth = F.expr("ln((ones + 0.5) / (coalesce(zeros, 0) + 0.5))")
     telling = both.where("ones > 4 * coalesce(zeros, 0)").withColumn("worth", worth)
-    best = checkpointed(telling.orderBy(F.expr("ones * worth").desc(), "sign").limit(CANDIDATES))
-    names = {r.sign: (i, r.worth) for i, r in enumerate(best.select("sign", "worth").collect())}
+    best = checkpointed(telling.select("sign", "worth"))
+    # Signs of at least three texts of a bounded sample, and which texts have them.
+    names = {r.sign: (i, r.worth) for i, r in enumerate(best.orderBy("sign").collect())}
     rows = each.where(F.col(label) == 1).join(best, "sign").groupBy("id").agg(F.collect_list("sign").alias("signs"))
-    signs_in = [[names[s][0] for s in r.signs] for r in rows.collect()]  # a bounded sample of labelled texts
-    chosen = covering(signs_in, np.array([w for _, w in names.values()]), count)
+    signs_in = [[names[s][0] for s in r.signs] for r in rows.collect()]
+    chosen = covering(signs_in, [w for _, w in names.values()])
     return [[*names][i] for i in chosen]
 
 
