@@ -106,6 +106,23 @@ def record(texts: list[Column], d: Dialect) -> Column:
     return F.concat_ws(d.delimiter, *fields)
 
 
+def quoted_fields(line: Column, delimiter: str) -> Column:
+    """Split a record of a quoting dialect into fields; an unquoted empty field is null, a quoted one ''.
+
+    Text outside of quotes after a quoted field fails the job.
+    """
+    field = f'("(?:[^"]++|"")*+"|[^"{delimiter}][^{delimiter}]*+|){delimiter}'
+    raw = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(field), F.lit(1))
+    broken = F.raise_error(F.concat(F.lit("malformed record: "), line)).cast("array<string>")
+    fields = F.when(F.array_join(raw, delimiter) == line, raw).otherwise(broken)
+
+    def unquote(text):
+        inner = F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(F.startswith(text, F.lit('"')), inner).when(text != "", text)
+
+    return F.transform(fields, unquote)
+
+
 def mysql_fields(line: Column) -> Column:
     """Split a MYSQL record into fields with escapes undone; empty fields are null.
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.delimited import DIALECTS, dialect, field_text, mysql_fields, printer_record, record
-from recordflow.operators.sinks import save
+from recordflow.functions.delimited import DIALECTS, dialect, field_text, mysql_fields, printer_record, quoted_fields, record
+from recordflow.operators.sinks import save, write_lines
+from recordflow.sources.splits import split_lines, with_sums_before
 
 _NULL_MARK = "null"
 
@@ -50,7 +51,25 @@ def export_delimited(
     records = export_records(df, d.name, timestamp_format=timestamp_format, exact_printer=exact_printer).select(
         F.col("record").alias("value")
     )
-    save(records, path, "text", mode, lineSep=d.record_end)
+    write_lines(records, path, "value", mode, lineSep=d.record_end)
+
+
+def quoted_records(spark: SparkSession, path: str, record_end: str = "\r\n") -> DataFrame:
+    """``record`` for every record of quoted text files, whose fields may hold record ends.
+
+    Files are read in splits.  A record end counts only where an even number of
+    quotes precedes it in the file; each split learns from the sums of the splits before it
+    whether it starts inside a field.  Only records of several pieces are put together, each by its own group.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    pieces = split_lines(spark, path, record_end).withColumn("odd", quotes % 2 == 1)
+    placed = with_sums_before(pieces, opened=F.col("odd").cast("int"), place=F.lit(1))
+    whole = (F.col("opened") % 2 == 0) & ~F.col("odd")
+    parts = placed.where(~whole).groupBy("path", F.expr("opened div 2")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "value"))).alias("parts")
+    )
+    joined = parts.select(F.array_join("parts.value", record_end).alias("record"))
+    return placed.where(whole).select(F.col("value").alias("record")).union(joined)
 
 
 def read_delimited(spark: SparkSession, path: str, dialect_name: str, columns: list[str]) -> DataFrame:
@@ -58,24 +77,16 @@ def read_delimited(spark: SparkSession, path: str, dialect_name: str, columns: l
 
     Quoted dialects: quotes removed, doubled quotes undone, an unquoted empty
     field is null and a quoted empty field is ''.  MYSQL: escapes undone, every
-    empty field is null.
+    empty field is null.  Files are read in splits, whatever their fields hold.
     """
     d = dialect(dialect_name)
     if d.quoted:
-        schema = ", ".join(f"`{c}` string" for c in columns)
-        return (
-            spark.read.schema(schema)
-            .option("sep", d.delimiter)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("multiLine", "true")
-            .option("lineSep", d.record_end)
-            .option("nullValue", _NULL_MARK)
-            .option("mode", "FAILFAST")
-            .csv(path)
-        )
-    fields = spark.read.text(path, lineSep=d.record_end).select(mysql_fields(F.col("value")).alias("_f"))
-    return fields.select(*[F.col("_f")[i].alias(c) for i, c in enumerate(columns)])
+        records = quoted_records(spark, path, d.record_end)
+        fields = quoted_fields(F.col("record"), d.delimiter)
+    else:
+        records = spark.read.text(path, lineSep=d.record_end)
+        fields = mysql_fields(F.col("value"))
+    return records.select(fields.alias("_f")).select(*[F.col("_f")[i].alias(c) for i, c in enumerate(columns)])
 
 
 def dialect_names():

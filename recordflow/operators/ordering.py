@@ -119,17 +119,18 @@ def shard_load(df: DataFrame, key: str, n: int) -> DataFrame:
 
 
 def grouped_report(
-    df: DataFrame, key: str, value: str, shards: int = 1, separator: str = SEPARATOR
+    df: DataFrame, key: str, value: str, shards: int = 1, separator: str = SEPARATOR, shard: str | None = None
 ) -> DataFrame:
     """The sort job's report lines: ``[shard, key, line_no, line]``.
 
     Before each group comes the separator (``line_no`` 0, no tab), then one
     ``key<TAB>value`` line per value in ascending order (``line_no`` 1..k).
     Partition ``i`` of the result holds exactly shard ``i``, in report order,
-    so writing it as text gives one report file per shard.
+    so writing it as text gives one report file per shard.  Keys are placed by the
+    multiply-by-127 rule, or by the column ``shard`` names.
     """
     placed = (
-        df.withColumn("shard", shard_of(F.col(key), shards))
+        df.withColumn("shard", F.col(shard) if shard else shard_of(F.col(key), shards))
         .repartitionById(shards, "shard")
         .sortWithinPartitions("shard", key, value)
     )

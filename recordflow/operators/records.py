@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import kv_fields
+from recordflow.operators.sinks import write_quarantine
 
 
 def _with_fields(df: DataFrame, col: str) -> DataFrame:
@@ -35,3 +36,13 @@ def split_key_value(df: DataFrame, col: str = "line", strict: bool = False) -> D
 def rejected_key_value_lines(df: DataFrame, col: str = "line") -> DataFrame:
     """Lines that :func:`split_key_value` rejects, unchanged."""
     return _with_fields(df, col).where(F.size("_f") < 2).drop("_f")
+
+
+def load_key_values(df: DataFrame, quarantine: str, col: str = "line", strict: bool = False) -> DataFrame:
+    """The pairs of :func:`split_key_value`, after the rejected lines were written to ``quarantine``.
+
+    With ``strict`` nothing is set aside: the first rejected line fails the job.
+    """
+    if not strict:
+        write_quarantine(rejected_key_value_lines(df, col), quarantine)
+    return split_key_value(df, col, strict)

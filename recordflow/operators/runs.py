@@ -22,9 +22,13 @@ partition.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.session import checkpointed
+
 APPEND, OVERWRITE, ERROR, IGNORE, PUBLISH = "append", "overwrite", "error", "ignore", "publish"
 ALL_MODES = (APPEND, OVERWRITE, ERROR, IGNORE, PUBLISH)
 SAVE_MODES = (APPEND, OVERWRITE, ERROR, IGNORE)
@@ -178,3 +182,53 @@ def orphaned_staging_records(job_runs: DataFrame, run_records: DataFrame) -> Dat
     return stopped.join(sizes, ["run_id", "attempt"]).select(
         "run_id", "attempt", "target", "n_records", "n_partitions"
     )
+
+
+def wiped_runs(job_runs: DataFrame, run_records: DataFrame) -> DataFrame:
+    """Committed attempts whose staged output other jobs on the target wiped while they ran.
+
+    Jobs on a target share a staging folder.  An attempt clears it when it starts in mode append or
+    overwrite, and when it ends in mode append, overwrite or publish.  Returns ``run_id``, ``attempt``,
+    ``target``, ``n_wipes``, ``last_wiped_at`` and ``n_records``, the attempt's staged records.
+
+    The wipes strictly between start and end are those before the end less those up to the
+    start.  They are counted within each day of a target, and a small table adds the days before.
+    """
+    shared = attempts(job_runs).where(F.col("mode").isin("append", "overwrite", "publish"))
+    ids = ["run_id", "attempt", "target"]
+
+    def moments(when: str, kind: int, rows: DataFrame) -> DataFrame:
+        # At the same instant, ends come before wipes and wipes before starts.
+        return rows.where(F.col(when).isNotNull()).select(*ids, F.col(when).alias("at"), F.lit(kind).alias("kind"))
+
+    committed = shared.where("status = 'succeeded' and finished_at is not null")
+    points = reduce(
+        DataFrame.union,
+        [
+            moments("finished_at", 0, committed),
+            moments("started_at", 1, shared.where("mode != 'publish'")),
+            moments("finished_at", 1, shared),
+            moments("started_at", 2, committed),
+        ],
+    ).withColumn("day", F.to_date("at"))
+    is_wipe = F.col("kind") == 1
+    days = checkpointed(
+        points.where(is_wipe).groupBy("target", "day").agg(F.count("*").alias("wipes"), F.max("at").alias("last"))
+        .union(points.where(~is_wipe).select("target", "day", F.lit(0), F.lit(None).cast("timestamp_ntz")).distinct())
+        .groupBy("target", "day").agg(F.sum("wipes").alias("wipes"), F.max("last").alias("last"))
+    )
+    earlier = Window.partitionBy("target").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select(
+        "target", "day", F.coalesce(F.sum("wipes").over(earlier), F.lit(0)).alias("wipes"), F.max("last").over(earlier).alias("last")
+    )
+    so_far = Window.partitionBy("target", "day").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    wiped_at = F.when(is_wipe, F.col("at"))
+    counted = points.withColumns({"count": F.count(wiped_at).over(so_far), "latest": F.max(wiped_at).over(so_far)})
+    known = counted.where(~is_wipe).join(before, ["target", "day"])
+    sign = F.when(F.col("kind") == 0, 1).otherwise(-1)
+    found = known.groupBy(*ids).agg(
+        F.sum(sign * (F.col("count") + F.col("wipes"))).alias("n_wipes"),
+        F.max(F.when(F.col("kind") == 0, F.coalesce("latest", "last"))).alias("last_wiped_at"),
+    )
+    staged = run_records.groupBy("run_id", "attempt").agg(F.count("*").alias("n_records"))
+    return found.where("n_wipes > 0").join(staged, ["run_id", "attempt"], "left").fillna(0, ["n_records"])

@@ -25,6 +25,7 @@ SAVE_MODES = {
 }
 CODECS = {"gzip": ".gz", "bzip2": ".bz2", "deflate": ".deflate", "lz4": ".lz4", "snappy": ".snappy"}
 SUCCESS = "_SUCCESS"
+MARK = "\ufeff"
 
 
 def check_mode(mode: str) -> str:
@@ -54,9 +55,22 @@ def save(df: DataFrame, path: str, format: str = "parquet", mode: str = "error",
     writer.save(path)
 
 
+def keep_mark(line: F.Column, is_first: F.Column) -> F.Column:
+    """``line`` as a file has to hold it so that its readers give it back.
+
+    Text readers take U+FEFF at the start of a file for a sign of its encoding and drop it.
+    A first line that starts with this character therefore gets another one.
+    """
+    return F.when(is_first & F.startswith(line, F.lit(MARK)), F.concat(F.lit(MARK), line)).otherwise(line)
+
+
 def write_lines(df: DataFrame, path: str, col: str = "line", mode: str = "error", **options) -> None:
-    """One UTF-8 text line per row, LF-terminated, with no quoting or escaping."""
-    save(df.select(F.col(col).alias("value")), path, "text", mode, **options)
+    """One UTF-8 text line per row, LF-terminated, with no quoting or escaping; see :func:`keep_mark` for the first.
+
+    Each partition becomes one file.
+    """
+    is_first = F.monotonically_increasing_id() % (1 << 33) == 0  # of its partition
+    save(df.select(keep_mark(F.col(col), is_first).alias("value")), path, "text", mode, **options)
 
 
 def key_value_lines(df: DataFrame, key: str, value: str, sep: str = "\t", name: str = "line") -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators import delimited, ordering
+from recordflow.operators import delimited, ordering, profiles
 from recordflow.operators.sinks import CODECS, key_value_lines, write_compressed as write_codec, write_lines
 from recordflow.session import table, work_dir
 
@@ -81,3 +81,8 @@ def write_compressed(spark: SparkSession, base: str) -> DataFrame:
         write_codec(lines, path, "line", codec)
         parts.append(spark.read.text(path, lineSep="\n").select(F.lit(codec).alias("codec"), F.col("value").alias("line")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def remote_column_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Every column of the remote tables: nulls, distinct values, skew, key range and text width."""
+    return profiles.profiles({name: table(spark, base, name) for name in ("crm_customers", "crm_accounts")})

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import format_lines
-from recordflow.operators import landing_folders, ordering, records
+from recordflow.operators import landing_folders, landing_tables, ordering, records
 from recordflow.operators.sinks import key_value_lines, write_lines, write_quarantine
 from recordflow.session import table, work_dir
 from recordflow.sources import landing
 
 
+#: Files changed from here on arrive after the first load.
+LOADED_LATER_FROM = "2026-04-15 00:00:00"
+
+
 def listing(spark: SparkSession, base: str) -> DataFrame:
     """The landing listing: one row per file or directory, with file bytes."""
     return table(spark, base, "landing_files")
@@ -86,11 +90,17 @@ def format_offset_lines(spark: SparkSession, base: str) -> DataFrame:
     return rendered
 
 
-def split_key_value(spark: SparkSession, base: str) -> DataFrame:
-    """``path, line_no, key, value`` of every line with at least two fields."""
+def key_values(spark: SparkSession, base: str) -> DataFrame:
+    """``path, line_no, key, value`` of every line with at least two fields; others are skipped."""
     return records.split_key_value(lines(spark, base).select("path", "line_no", "line"))
 
 
+def split_key_value(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Every line's key and value; lines with fewer than two fields are set aside, or fail the job with ``strict``."""
+    numbered = lines(spark, base).select("path", "line_no", "line")
+    return records.load_key_values(numbered, work_dir(spark, "kv-rejected"), strict=strict)
+
+
 def quarantine_key_value_lines(spark: SparkSession, base: str) -> DataFrame:
     """Lines with fewer than two fields, written to a quarantine folder and read back."""
     rejected = records.rejected_key_value_lines(lines(spark, base).select("path", "line_no", "line"))
@@ -99,20 +109,20 @@ def quarantine_key_value_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def kv_sorted_groups(spark: SparkSession, base: str) -> DataFrame:
     """Each key with all its values in ascending byte order, duplicates kept."""
-    return ordering.sorted_groups(split_key_value(spark, base), "key", "value", name="values")
+    return ordering.sorted_groups(key_values(spark, base), "key", "value", name="values")
 
 
 def save_key_value_pairs(spark: SparkSession, base: str, mode: str = "error") -> DataFrame:
     """Write ``key<TAB>value`` lines under a save mode and return what reads back."""
     out = work_dir(spark, "kv-pairs")
-    pairs = key_value_lines(split_key_value(spark, base), "key", "value")
+    pairs = key_value_lines(key_values(spark, base), "key", "value")
     write_lines(pairs, out, "line", mode)
     return spark.read.text(out, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def kv_key_profile(spark: SparkSession, base: str) -> DataFrame:
     """Skew of the key/value feed: per key, its values, distinct values, files and share of all pairs."""
-    return ordering.key_profile(split_key_value(spark, base), "key", "value")
+    return ordering.key_profile(key_values(spark, base), "key", "value")
 
 
 def compact_landing_files(spark: SparkSession, base: str) -> DataFrame:
@@ -122,4 +132,13 @@ def compact_landing_files(spark: SparkSession, base: str) -> DataFrame:
 
 def kv_value_history(spark: SparkSession, base: str) -> DataFrame:
     """Each value that a key of a landing feed took, from when until when, and which is current."""
-    return landing_folders.value_history(split_key_value(spark, base), data_files(spark, base))
+    return landing_folders.value_history(key_values(spark, base), data_files(spark, base))
+
+
+def load_landing_table(spark: SparkSession, base: str) -> DataFrame:
+    """The feeds' pairs in a table by feed and date: earlier files first, later ones added, and a run that finds nothing."""
+    out, files = work_dir(spark, "landing-table"), data_files(spark, base)
+    early = files.where(F.col("modified_at") < F.lit(LOADED_LATER_FROM).cast("timestamp_ntz"))
+    for landed in early, files, files:
+        landing_tables.load_new_files(spark, out, landed)
+    return landing_tables.read_loaded(spark, out).select("feed", "dt", "path", "line_no", "key", "value")

@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.operators import ordering, pairs
+from recordflow.operators import balance, ordering, pairs
+from recordflow.operators.lookups import broadcast_if_small
 from recordflow.operators.sinks import write_quarantine
 from recordflow.plans.sort_job import sort_lines
-from recordflow.session import table, work_dir
+from recordflow.session import checkpointed, table, work_dir
 
 SORT_SHARDS = 3  # shards of the sort job's report
 LOAD_SHARDS = 64  # shards for the shard-load study
+BALANCED_SHARDS = 16  # files of the balanced report
 
 
 def pair_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -133,6 +135,18 @@ def secondary_sort_report(spark: SparkSession, base: str, strict: bool = False)
     return read_report(spark, out)
 
 
+def balanced_sort_report(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """The sort job with 16 report files of nearly equal size; returns each key's pairs and its file.
+
+    A key stays whole in one file.  Malformed lines are set aside, or fail the job with ``strict``.
+    """
+    keys = checkpointed(keys_only(spark, base).groupBy("first_key").agg(F.count("*").alias("n_pairs")))
+    with_shard = balance.balanced_shards(keys, "first_key", "n_pairs", BALANCED_SHARDS)
+    lines = pair_lines(spark, base).select(*LINE_IDS, "line")
+    sort_lines(lines, work_dir(spark, "balanced-report"), BALANCED_SHARDS, strict, with_shard=with_shard)
+    return with_shard(keys)
+
+
 RANGE_SHARDS = 16  # shards of the global sort
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
@@ -204,9 +218,9 @@ def incremental_sorted_groups(spark: SparkSession, base: str) -> DataFrame:
         parsed = pairs.parse_int_pairs(df.select("line"))
         return ordering.sorted_groups(parsed, "first_key", "second_key")
 
-    incremental.publish_groups(groups(early), out)
+    incremental.publish_groups(groups(early), out, "first_key")
     incremental.merge_groups(spark, out, groups(late), "first_key", "second_keys")
-    return incremental.read_groups(spark, out, "first_key").select("first_key", "second_keys", "updated_in_merge")
+    return incremental.read_groups(spark, out).select("first_key", "second_keys", "updated_in_merge")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
@@ -215,21 +229,39 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     The shard is the part file's number.  ``line_no`` is a line's distance from
     the separator before it in the file, and a separator takes the key of the
     line after it, so misplaced lines show.
+
+    Files are read in splits; each learns from a
+    small table of splits how far back the last separator lies and which key the next split starts with.
     """
     is_separator = F.col("line") == ordering.SEPARATOR
+    key = F.when(~is_separator, F.split("line", "\t")[0]).cast("int")
     lines = spark.read.text(path, lineSep="\n").select(
         F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("int").alias("shard"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("at")).alias("place"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"),
         F.col("value").alias("line"),
     )
-    in_file = Window.partitionBy("shard").orderBy("place")
-    so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
-    key = F.when(~is_separator, F.split("line", "\t")[0]).cast("int")
-    numbered = lines.withColumns({"key": key, "no": F.row_number().over(in_file).cast("bigint")})
+    splits = lines.withColumn("key", key).groupBy("shard", "split").agg(
+        F.count("*").alias("lines"),
+        F.min("at").alias("first"),
+        (F.max(F.when(is_separator, F.col("at"))) - F.min("at")).alias("separator"),
+        F.min_by("key", "at").alias("key"),
+    )
+    in_shard = Window.partitionBy("shard").orderBy("split")
+    earlier = in_shard.rowsBetween(Window.unboundedPreceding, -1)
+    counted = splits.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+    last = F.max(F.col("before") + F.col("separator")).over(earlier) - F.col("before")
+    own = F.struct("shard", "split").alias("own")
+    starts = counted.select(own, "first", "lines", last.alias("last"), F.lead("key").over(in_shard).alias("next_key"))
+    placed = lines.join(broadcast_if_small(checkpointed(starts)), F.struct("shard", "split") == F.col("own"))
+    in_split = Window.partitionBy("shard", "split").orderBy("at")
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = placed.withColumns({"key": key, "no": F.col("at") - F.col("first")})
+    following = F.when(F.col("no") == F.col("lines") - 1, F.col("next_key")).otherwise(F.lead("key").over(in_split))
     return numbered.select(
         "shard",
-        F.coalesce("key", F.lead("key").over(in_file)).alias("first_key"),
-        (F.col("no") - F.max(F.when(is_separator, F.col("no"))).over(so_far)).alias("line_no"),
+        F.coalesce("key", following).alias("first_key"),
+        (F.col("no") - F.coalesce(F.max(F.when(is_separator, F.col("no"))).over(so_far), "last")).alias("line_no"),
         "line",
     )
 

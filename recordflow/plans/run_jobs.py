@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordflow.operators import runs
 from recordflow.operators.sinks import publish as publish_dataset
 from recordflow.operators.sinks import mark_success, spread_by_partition, with_folders
 from recordflow.session import table, work_dir
 
-RECORD_SCHEMA = "record_key string, payload string, run_id bigint, target string, part_key string"
+RECORD_SCHEMA = "record_key string, payload string, run_id bigint, target string, exact_part_key string"
 #: When the readers of the output targets last caught up.
 CHANGES_SINCE = "2026-04-15 00:00:00"
 
@@ -27,15 +28,19 @@ def run_records(spark: SparkSession, base: str) -> DataFrame:
 def store_targets(records: DataFrame, applied: DataFrame, out: str) -> DataFrame:
     """Store the ``records`` of all targets below the new folder ``out`` and read them back.
 
-    One write stores them as ``target_folder=…/part_key_folder=…``.  Then each
+    One write stores them, each target in a folder of its own with partitions
+    ``part_key=<value>``.  Folder names cannot tell an empty text from null, so the exact
+    value is stored with each record.  Then each
     target gets a success marker if its ``applied`` attempts ask for one.
     """
-    stored, folders = with_folders(records, ["target", "part_key"])
-    publish_dataset(spread_by_partition(stored, folders), out, folders, mark_success_file=False)
-    marked, (folder, *_) = with_folders(runs.success_markers(applied).where("has_success_marker"), ["target"])
+    stored, (folder,) = with_folders(records.withColumn("exact_part_key", F.col("part_key")), ["target"])
+    partitions = [folder, "part_key"]
+    publish_dataset(spread_by_partition(stored, partitions), out, partitions, mark_success_file=False)
+    marked, _ = with_folders(runs.success_markers(applied).where("has_success_marker"), ["target"])
     for row in marked.select(folder).toLocalIterator():
         mark_success(marked, f"{out}/{folder}={row[0]}")
-    return records.sparkSession.read.schema(RECORD_SCHEMA).parquet(out)
+    back = records.sparkSession.read.schema(RECORD_SCHEMA).parquet(out)
+    return back.drop("part_key").withColumnRenamed("exact_part_key", "part_key")
 
 
 def publish_targets(spark: SparkSession, base: str, out: str, modes=runs.ALL_MODES) -> DataFrame:
@@ -91,3 +96,8 @@ def target_status(spark: SparkSession, base: str) -> DataFrame:
 def orphaned_staging_records(spark: SparkSession, base: str) -> DataFrame:
     """Staged records of failed or killed attempts, which cleanup must remove."""
     return runs.orphaned_staging_records(job_runs(spark, base), run_records(spark, base))
+
+
+def runs_with_wiped_staging(spark: SparkSession, base: str) -> DataFrame:
+    """Committed runs that lost staged output to other jobs on their target, to be run again."""
+    return runs.wiped_runs(job_runs(spark, base), run_records(spark, base))

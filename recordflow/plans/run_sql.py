@@ -98,3 +98,20 @@ SELECT t.target, s.last_run_id IS NOT NULL AS "exists", COALESCE(c.n_records, 0)
        COALESCE(c.n_partitions, 0)::BIGINT AS n_partitions, s.last_run_id, COALESCE(s.marker, FALSE) AS has_success_marker
 FROM t LEFT JOIN s USING (target) LEFT JOIN c USING (target)
 """
+
+
+RUNS_WITH_WIPED_STAGING = """
+WITH a AS (
+  SELECT DISTINCT ON (run_id, attempt) *, lower(trim(save_mode)) AS mode FROM job_runs
+), wipes AS (
+  SELECT target, started_at AS wiped_at, run_id, attempt FROM a WHERE mode IN ('append', 'overwrite')
+  UNION ALL
+  SELECT target, finished_at, run_id, attempt FROM a WHERE mode IN ('append', 'overwrite', 'publish')
+)
+SELECT a.run_id, a.attempt, a.target, COUNT(*)::BIGINT AS n_wipes, MAX(wiped_at) AS last_wiped_at,
+       (SELECT COUNT(*) FROM run_records r WHERE r.run_id = a.run_id AND r.attempt = a.attempt)::BIGINT AS n_records
+FROM a JOIN wipes w ON w.target = a.target AND w.wiped_at > a.started_at AND w.wiped_at < a.finished_at
+ AND (w.run_id, w.attempt) <> (a.run_id, a.attempt)
+WHERE a.status = 'succeeded' AND a.mode IN ('append', 'overwrite', 'publish')
+GROUP BY a.run_id, a.attempt, a.target
+"""

@@ -31,11 +31,19 @@ def run_sort_job(
     return sort_lines(read_text_lines(spark, input_path), output_path, shards, strict, mode)
 
 
-def sort_lines(lines: DataFrame, output_path: str, shards: int, strict: bool = True, mode: str = "error") -> DataFrame:
-    """The job over lines read before, in column ``line``; other columns go to the quarantine with it."""
+def sort_lines(
+    lines: DataFrame, output_path: str, shards: int, strict: bool = True, mode: str = "error", with_shard=None
+) -> DataFrame:
+    """The job over lines read before, in column ``line``; other columns go to the quarantine with it.
+
+    Keys are placed by the multiply-by-127 rule, or by ``with_shard``, which adds a column ``shard`` to the pairs.
+    """
     ignored = check_mode(mode) == "ignore" and path_exists(lines.sparkSession, output_path)
     parsed = pairs.parse_int_pairs(lines.select("line"), strict=strict)
-    report = ordering.grouped_report(parsed, "first_key", "second_key", shards)
+    if with_shard:
+        report = ordering.grouped_report(with_shard(parsed), "first_key", "second_key", shards, shard="shard")
+    else:
+        report = ordering.grouped_report(parsed, "first_key", "second_key", shards)
     write_report(report, output_path, mode=mode)  # refuses an existing target before anything is written
     if not strict and not ignored:
         bad = pairs.quarantine_pair_lines(lines)

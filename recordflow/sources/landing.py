@@ -42,13 +42,14 @@ PROFILE_SCHEMA = (
 )
 
 
-def binary_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+def binary_files(spark: SparkSession, path: str, recursive: bool = True, names: str = "*") -> DataFrame:
     """A listing of the files under folder ``path`` read with Spark's ``binaryFile`` source.
 
-    Without ``recursive`` only the folder's own files are kept.  Spark's file
+    Without ``recursive`` only the folder's own files are kept.  Files whose
+    name does not match the pattern ``names`` are not opened.  Spark's file
     listing already leaves out names starting with '_' or '.'.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", names).load(path)
     if not recursive:
         from recordflow.session import hadoop_fs
 
@@ -145,7 +146,7 @@ def line_bounds(data: bytes):
     order = np.argsort(pos, kind="stable")
     pos, width = pos[order], width[order]
     follow = pos + width
-    starts = np.concatenate([[0], follow[:-1]]).astype(np.int64)
+    starts = np.concatenate([[0], follow])[: len(pos)].astype(np.int64)
     ends = pos
     last = int(follow[-1]) if len(follow) else 0
     if last < n:
@@ -155,36 +156,41 @@ def line_bounds(data: bytes):
     return starts, ends, width
 
 
-def _file_line_batches(path: str, data: bytes):
-    """The lines of one file in Arrow batches, sliced from the file buffer without a Python loop.
+def text_between(data: bytes, first: np.ndarray, last: np.ndarray) -> pa.Array:
+    """The texts from ``first`` to ``last`` of ``data``, sliced from its buffer without a Python loop.
 
-    The bounds of lines and of the terminators between them tile the buffer,
-    so one binary array over those bounds holds every line at an even index.
-    Bounds are 64-bit, as a decompressed file may exceed 2 GiB.  Text is
-    validated as UTF-8 in one cast; a batch with invalid bytes falls back to
-    decoding each line with replacement characters.
+    The bounds of texts and of what lies between them tile the buffer, so one
+    binary array over those bounds holds every text at an even index.  Bounds are
+    64-bit, as a decompressed file may exceed 2 GiB.  Text is validated as
+    UTF-8 in one cast; with invalid bytes, each is decoded with replacement characters.
     """
+    n = len(first)
+    bounds = np.empty(2 * n, dtype=np.int64)
+    bounds[0::2], bounds[1::2] = first, last
+    if not n:
+        return pa.array([], pa.string())
+    pieces = pa.Array.from_buffers(pa.large_binary(), 2 * n - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    raw = pieces.take(pa.array(np.arange(0, 2 * n - 1, 2)))
+    try:
+        return raw.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([b.decode("utf-8", "replace") for b in raw.to_pylist()], pa.string())
+
+
+def _file_line_batches(path: str, data: bytes):
+    """The lines of one file in Arrow batches."""
     starts, ends, _ = line_bounds(data)
     for at in range(0, len(starts), LINES_AT_ONCE):
         first, last = starts[at : at + LINES_AT_ONCE], ends[at : at + LINES_AT_ONCE]
-        n = len(first)
-        bounds = np.empty(2 * n, dtype=np.int64)
-        bounds[0::2] = first
-        bounds[1::2] = last
+        n, text = len(first), first.copy()
         if at == 0 and data.startswith(BOM):
-            bounds[0] = len(BOM)
-        pieces = pa.Array.from_buffers(pa.large_binary(), 2 * n - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-        raw = pieces.take(pa.array(np.arange(0, 2 * n - 1, 2)))
-        try:
-            lines = raw.cast(pa.large_string()).cast(pa.string())
-        except pa.ArrowInvalid:
-            lines = pa.array([b.decode("utf-8", "replace") for b in raw.to_pylist()], pa.string())
+            text[0] = len(BOM)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array([path], pa.string()).take(pa.array(np.zeros(n, dtype=np.int64))),
                 pa.array(np.arange(at + 1, at + n + 1, dtype=np.int64)),
                 pa.array(first.astype(np.int64)),
-                lines,
+                text_between(data, text, last),
             ],
             names=["path", "line_no", "byte_offset", "line"],
         )

@@ -85,6 +85,8 @@ def test_markers_stand_where_attempts_ask_for_them(spark, base, scratch, modes):
     _, _, _, marker, _, _ = _simulate(base, modes)
     assert {unquote_plus(m.replace("~", "%")) for m in marked} == {t for t, wanted in marker.items() if wanted}
     assert not Path(scratch, "out/_SUCCESS").exists()
+    folders = {p.name for p in Path(scratch).glob("out/*/part_key=*")}
+    assert "part_key=dt%3D2026-03-14" in folders and all(f.startswith("part_key=") for f in folders)
 
 
 def test_outcomes_and_status_match_simulation(spark, base):
