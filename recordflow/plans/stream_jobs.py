@@ -57,7 +57,7 @@ def stream_t1_statements(spark: SparkSession, base: str, out: str | None = None)
     """Table t1 kept current as insert statements are logged, in their issued order."""
     out = out or work_dir(spark, "stream-t1")
     statements = read_stream(spark, _source(base, "t1_statements"), logs.T1_STATEMENT_SCHEMA)
-    logs.maintain_t1(statements, f"{out}/log", f"{out}/t1", f"{out}/_checkpoint")
+    logs.maintain_t1(statements, f"{out}/t1", f"{out}/_checkpoint")
     return logs.read_t1(spark, f"{out}/t1")
 
 
@@ -66,5 +66,5 @@ def stream_publish_runs(spark: SparkSession, base: str, out: str | None = None)
     out = out or work_dir(spark, "stream-runs")
     attempts = read_stream(spark, _source(base, "job_runs"), logs.JOB_RUN_SCHEMA)
     records = read_stream(spark, _source(base, "run_records"), logs.RUN_RECORD_SCHEMA)
-    logs.maintain_targets(logs.run_events(attempts, records), f"{out}/log", f"{out}/targets", f"{out}/_checkpoint")
+    logs.maintain_targets(logs.run_events(attempts, records), f"{out}/targets", f"{out}/_checkpoint")
     return logs.read_targets(spark, f"{out}/targets")

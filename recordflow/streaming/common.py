@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.operators.sinks import spread_by_partition
 from recordflow.session import list_names, path_exists
 
 
@@ -109,3 +110,42 @@ def snapshot_upserts(spark: SparkSession, path: str, keys, value_cols) -> int |
     state = read_upserts(spark, path, keys, value_cols, upto_batch=newest)
     state.write.mode("error").parquet(f"{path}/{SNAPSHOTS}/upto={newest}-{uuid.uuid4().hex}")
     return newest
+
+
+STATE, VERSIONS = "state", "versions"
+
+
+def bucket_versions(spark: SparkSession, path: str, before: int | None = None) -> dict[int, int]:
+    """For each bucket of a maintained table that holds rows, the micro-batch that last wrote it.
+
+    ``before`` gives the state that this micro-batch has to start from, also
+    when it is repeated after a failure.
+    """
+    root = f"{path}/{VERSIONS}"
+    done = [int(n.split("=")[1]) for n in list_names(spark, root) if n.startswith("batch_id=")]
+    done = [n for n in done if before is None or n < before]
+    while done:
+        newest = f"{root}/batch_id={done.pop(done.index(max(done)))}"
+        if path_exists(spark, f"{newest}/_SUCCESS"):
+            rows = spark.read.schema("bucket int, version bigint").json(newest).collect()  # one row per bucket
+            return {r.bucket: r.version for r in rows}
+    return {}
+
+
+def read_buckets(spark: SparkSession, path: str, versions: dict[int, int], schema: str, buckets=None) -> DataFrame:
+    """The rows of a maintained table, of all its buckets or of ``buckets``; nothing else is listed or read."""
+    chosen = [b for b in versions if buckets is None or b in buckets]
+    folders = [f"{path}/{STATE}/batch_id={versions[b]}/bucket={b}" for b in sorted(chosen)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def write_buckets(rows: DataFrame, path: str, batch_id: int, versions: dict[int, int], touched: list[int]) -> None:
+    """Store the new content of the ``touched`` buckets (column ``bucket``), and then which version of each is current."""
+    spark, folder = rows.sparkSession, f"{path}/{STATE}/batch_id={batch_id}"
+    spread_by_partition(rows, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+    written = {int(n.split("=")[1]): batch_id for n in list_names(spark, folder) if n.startswith("bucket=")}
+    current = {b: v for b, v in versions.items() if b not in touched} | written
+    listed = spark.createDataFrame(list(current.items()), "bucket int, version bigint")
+    listed.coalesce(1).write.mode("overwrite").json(f"{path}/{VERSIONS}/batch_id={batch_id}")

@@ -3,30 +3,28 @@
 Insert statements and job attempts may arrive late and in any order, but take
 effect in ``issued_at`` or ``finished_at`` order.
 
-* Table t1 is maintained incrementally (:func:`maintain_t1`): each
-  micro-batch logs its statement rows, plus a marker row per overwrite, by
-  hash bucket of their ``(x, y)`` partition, then recomputes only the buckets
-  it touched from their whole history (bucket-pruned) and rewrites them with
-  dynamic partition overwrite.  A late statement is applied in its place
-  because the touched buckets are recomputed, not patched.
+* Table t1 is maintained incrementally (:func:`maintain_t1`).  Its state holds, by hash
+  bucket of the ``(x, y)`` partition, the surviving rows with the time of their
+  statement, and each partition's last overwrite.  That is all a later or a late
+  statement can need, so a micro-batch reads and rewrites the buckets it touches,
+  however long the log has become.
 * Job attempts and their records arrive as one event stream
-  (:func:`maintain_targets`), so the two never race; attempts are logged by
-  target bucket and records by run-id bucket, and each micro-batch recomputes
-  only the target buckets it touches.  An attempt's records are held until its
-  final status row arrives: the replay only applies attempts known to have
-  succeeded.
-* Every micro-batch's log folder (``batch_id=<n>``) is overwritten if the
+  (:func:`maintain_targets`), so the two never race.  Its state holds all attempts, which are
+  small, and by hash bucket of the target only the records that are in it.  A record that a
+  later write removed never comes back, whatever arrives late.  Records wait in
+  a bucket of their own until their attempt's final status arrives.
+* What a micro-batch writes (``batch_id=<n>``) is overwritten if the
   batch is re-run, so a restart never doubles a statement or an attempt.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import runs, tables
-from recordflow.operators.sinks import spread_by_partition
-from recordflow.streaming.common import run_available
+from recordflow.session import checkpointed
+from recordflow.streaming.common import bucket_versions, read_buckets, run_available, write_buckets
 
 T1_STATEMENT_SCHEMA = (
     "stmt_id bigint, kind string, part_x int, part_y string, "
@@ -41,6 +39,10 @@ RUN_RECORD_SCHEMA = "run_id bigint, attempt int, part_key string, record_key str
 T1_BUCKETS = 64  # hash buckets of (x, y) partitions; a micro-batch rewrites only the buckets it touches
 
 
+def _t1_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("x", "y"), F.lit(buckets)).cast("int")
+
+
 def _t1_log_rows(statements: DataFrame, buckets: int) -> DataFrame:
     """Element rows of the statements plus one marker row per overwrite, with their bucket."""
     rows = tables.statement_rows(statements).withColumn("marker", F.lit(False))
@@ -54,59 +56,45 @@ def _t1_log_rows(statements: DataFrame, buckets: int) -> DataFrame:
         F.lit(True).alias("marker"),
     )
     both = rows.unionByName(markers)
-    return both.withColumn("bucket", F.pmod(F.xxhash64("x", "y"), F.lit(buckets)).cast("int"))
+    return both.withColumn("bucket", _t1_bucket(buckets))
+
+
+T1_STATE_SCHEMA = "stmt_id bigint, kind string, issued_at timestamp_ntz, i int, x int, y string, marker boolean"
 
 
-def _replay_log_rows(log_rows: DataFrame) -> DataFrame:
-    """Final ``i, x, y, bucket`` of logged rows: rows at or after their partition's last overwrite."""
+def _surviving(rows: DataFrame) -> DataFrame:
+    """The rows at or after their partition's last overwrite, and that overwrite's marker."""
     at = F.struct("issued_at", "stmt_id")
     last = (
-        log_rows.where("marker")
+        rows.where("marker")
         .groupBy(F.col("x").alias("_x"), F.col("y").alias("_y"))
         .agg(F.max(at).alias("_last"))
     )
     on = F.col("x").eqNullSafe(F.col("_x")) & F.col("y").eqNullSafe(F.col("_y"))
-    kept = (
-        log_rows.where(~F.col("marker"))
-        .join(last, on, "left")
-        .where(F.col("_last").isNull() | (at >= F.col("_last")))
-    )
-    return kept.select("i", "x", "y", "bucket")
+    kept = rows.join(last, on, "left").where(F.col("_last").isNull() | (at >= F.col("_last")))
+    return kept.drop("_x", "_y", "_last")
 
 
-def maintain_t1(statements: DataFrame, log: str, table: str, checkpoint: str, buckets: int = T1_BUCKETS) -> None:
-    """Keep table t1 current: each micro-batch rewrites only the buckets its statements touch."""
+def maintain_t1(statements: DataFrame, table: str, checkpoint: str, buckets: int = T1_BUCKETS) -> None:
+    """Keep table t1 current: each micro-batch merges its statements into the buckets they touch."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = _t1_log_rows(batch, buckets)
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{log}/batch_id={batch_id}")
+        rows = _t1_log_rows(batch, buckets).persist()
         touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]  # at most `buckets`
-        if not touched:
-            return
-        history = spark.read.parquet(log).where(F.col("bucket").isin(touched)).drop("batch_id")
-        current = _replay_log_rows(history).withColumn("present", F.lit(True))
-        placeholders = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
-            F.lit(None).cast("int").alias("i"),
-            F.lit(None).cast("int").alias("x"),
-            F.lit(None).cast("string").alias("y"),
-            "bucket",
-            F.lit(False).alias("present"),
-        )
-        (
-            spread_by_partition(current.unionByName(placeholders), "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table)
-        )
+        versions = bucket_versions(spark, table, before=batch_id)
+        state = read_buckets(spark, table, versions, T1_STATE_SCHEMA, touched)
+        both = state.withColumn("bucket", _t1_bucket(buckets)).unionByName(rows)
+        write_buckets(_surviving(both), table, batch_id, versions, touched)
+        rows.unpersist()
 
     run_available(statements.writeStream.foreachBatch(apply), checkpoint)
 
 
 def read_t1(spark: SparkSession, table: str) -> DataFrame:
     """The maintained table t1: ``i, x, y``."""
-    return spark.read.parquet(table).where("present").select("i", "x", "y")
+    state = read_buckets(spark, table, bucket_versions(spark, table), T1_STATE_SCHEMA)
+    return state.where("not marker").select("i", "x", "y")
 
 
 RUN_BUCKETS = 64  # hash buckets of targets (attempts) and of run ids (records)
@@ -141,60 +129,49 @@ def _bucket_of(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def maintain_targets(events: DataFrame, log: str, table: str, checkpoint: str, buckets: int = RUN_BUCKETS) -> None:
-    """Keep every target's records current; a micro-batch rewrites only the target buckets it touches.
+ATTEMPT_COLUMNS = [c for c, _ in _EVENT_COLUMNS[:8]]
+TARGET_STATE_SCHEMA = "run_id bigint, attempt int, target string, part_key string, record_key string, payload string"
+WAITING = -1  # bucket of records whose attempt is not known yet
 
-    Attempts are logged by target bucket and records by run-id bucket.  A
-    batch touches the targets of its attempts and, through the attempts
-    already logged, the targets of its records; those target buckets are
-    recomputed from the logs (both pruned by bucket) and replaced.
-    """
-    attempt_cols = [c for c, _ in _EVENT_COLUMNS[:8]]
-    record_cols = ["run_id", "attempt", "part_key", "record_key", "payload"]
+
+def _attempt_number(df: DataFrame) -> DataFrame:
+    """Let the payload carry the attempt's number through the replay, which returns run numbers only."""
+    return df.withColumn("payload", F.struct("payload", "attempt"))
+
+
+def maintain_targets(events: DataFrame, table: str, checkpoint: str, buckets: int = RUN_BUCKETS) -> None:
+    """Keep every target's records current; a micro-batch reads and rewrites only the target buckets it touches."""
+    known, held = f"{table}/attempts", f"{table}/records"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        logged = batch.withColumn(
-            "bucket",
-            F.when(F.col("event") == "attempt", _bucket_of("target", buckets)).otherwise(_bucket_of("run_id", buckets)),
-        )
-        logged.write.mode("overwrite").partitionBy("event", "bucket").parquet(f"{log}/batch_id={batch_id}")
-        history = spark.read.parquet(log)
-        attempts = history.where(F.col("event") == "attempt").select(*attempt_cols).dropDuplicates(["run_id", "attempt"])
-        new_attempts = batch.where(F.col("event") == "attempt").select("target")
-        new_records = batch.where(F.col("event") == "record").select("run_id", "attempt").distinct()
-        targets = new_attempts.unionByName(new_records.join(attempts, ["run_id", "attempt"]).select("target"))
-        touched = [r["b"] for r in targets.select(_bucket_of("target", buckets).alias("b")).distinct().collect()]
-        if not touched:
-            return
-        scoped = attempts.where(_bucket_of("target", buckets).isin(touched))
-        run_buckets = [
-            r["b"] for r in scoped.select(_bucket_of("run_id", buckets).alias("b")).distinct().collect()
-        ]  # at most `buckets` values
-        records = (
-            history.where((F.col("event") == "record") & F.col("bucket").isin(run_buckets))
-            .select(*record_cols)
-            .join(scoped.select("run_id", "attempt"), ["run_id", "attempt"], "left_semi")
-        )
-        current = runs.final_records(scoped, records).withColumn("present", F.lit(True))
-        placeholders = spark.createDataFrame([(b,) for b in touched], "tbucket int").select(
-            *[F.lit(None).cast("string").alias(c) for c in ("target", "part_key", "record_key", "payload")],
-            F.lit(None).cast("bigint").alias("run_id"),
-            F.lit(False).alias("present"),
-            "tbucket",
-        )
-        replayed = current.withColumn("tbucket", _bucket_of("target", buckets)).unionByName(placeholders)
-        (
-            spread_by_partition(replayed, "tbucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("tbucket")
-            .parquet(table)
+        spark, ids = batch.sparkSession, ["run_id", "attempt"]
+        of_target = _bucket_of("target", buckets)
+        versions, held_versions = (bucket_versions(spark, t, before=batch_id) for t in (known, held))
+        new = batch.where("event = 'attempt'").select(*ATTEMPT_COLUMNS)
+        attempts = read_buckets(spark, known, versions, JOB_RUN_SCHEMA).select(*ATTEMPT_COLUMNS).union(new)
+        attempts = checkpointed(attempts.dropDuplicates(ids).withColumn("bucket", of_target))
+        changed = [r.b for r in new.select(of_target.alias("b")).distinct().collect()]  # at most `buckets`
+        write_buckets(attempts.where(F.col("bucket").isin(changed)), known, batch_id, versions, changed)
+
+        arrived = batch.where("event = 'record'").select(*ids, "part_key", "record_key", "payload")
+        waiting = read_buckets(spark, held, held_versions, TARGET_STATE_SCHEMA, [WAITING]).drop("target")
+        placed = arrived.unionByName(waiting).join(attempts.select(*ids, "target", "bucket"), ids, "left")
+        placed = checkpointed(placed.fillna(WAITING, ["bucket"]))
+        touched = sorted({*changed, WAITING, *(r.bucket for r in placed.select("bucket").distinct().collect())})
+        scoped = attempts.where(F.col("bucket").isin(touched)).drop("bucket")
+        state = read_buckets(spark, held, held_versions, TARGET_STATE_SCHEMA, set(touched) - {WAITING})
+        records = state.drop("target").unionByName(placed.where(F.col("bucket") != WAITING).drop("target", "bucket"))
+        final = runs.final_records(scoped, _attempt_number(records)).select(
+            "run_id", "payload.attempt", "target", "part_key", "record_key", "payload.payload", of_target.alias("bucket")
         )
+        still_waiting = placed.where(F.col("bucket") == WAITING)
+        write_buckets(final.unionByName(still_waiting), held, batch_id, held_versions, touched)
 
     run_available(events.writeStream.foreachBatch(apply), checkpoint)
 
 
 def read_targets(spark: SparkSession, table: str) -> DataFrame:
     """The maintained target contents: ``target, part_key, record_key, payload, run_id``."""
-    return spark.read.parquet(table).where("present").select(*runs.RECORD_COLUMNS)
+    held = f"{table}/records"
+    versions = {b: v for b, v in bucket_versions(spark, held).items() if b != WAITING}
+    return read_buckets(spark, held, versions, TARGET_STATE_SCHEMA).select(*runs.RECORD_COLUMNS)

@@ -1,12 +1,14 @@
 """Streaming jobs: a stop after part of the input and a restart give the batch result."""
 
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from recordflow.plans import landing_jobs, pair_jobs, run_jobs, stream_jobs, table_jobs
+from recordflow.streaming import common
 from tests.conftest import data_dir
 
 
@@ -132,3 +134,69 @@ def test_t1_stream_late_and_empty_overwrites(spark, scratch):
     from recordflow.operators.tables import replay_statements
 
     assert _rows(replay_statements(batch)) == _rows(got)
+
+
+def test_t1_stream_reads_its_state_and_not_its_history(spark, scratch, monkeypatch):
+    from recordflow.operators.tables import replay_statements
+    from recordflow.streaming import logs
+
+    read = []
+
+    def counting(spark, table, versions, *rest):
+        state = common.read_buckets(spark, table, versions, *rest)
+        read.append(len(state.inputFiles()))
+        return state
+
+    monkeypatch.setattr(logs, "read_buckets", counting)
+    # Made-up statements: one partition is overwritten again and again, late ones among them.
+    src, schema = f"{scratch}/in", logs.T1_STATEMENT_SCHEMA
+    order = [3, 1, 7, 5, 2, 9, 4, 8, 6]
+    for n, minute in enumerate(order):
+        kind = "append_partition" if minute % 3 else "overwrite_partition"
+        row = (n, kind, 1, "a", [(minute, None, None)], datetime(2026, 3, 1, 0, minute))
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(src)
+        logs.maintain_t1(common.read_stream(spark, src, schema), f"{scratch}/t1", f"{scratch}/_checkpoint")
+    assert max(read) <= 2
+    monkeypatch.undo()
+    assert _rows(logs.read_t1(spark, f"{scratch}/t1")) == _rows(replay_statements(spark.read.parquet(src)))
+
+
+def test_a_repeated_batch_starts_from_the_state_before_it(spark, scratch):
+    def write(batch_id, rows, touched):
+        versions = common.bucket_versions(spark, scratch, before=batch_id)
+        old = common.read_buckets(spark, scratch, versions, "v int, bucket int", touched)
+        new = spark.createDataFrame(rows, "v int, bucket int")
+        kept = old.select("v").withColumn("bucket", F.lit(touched[0])).union(new)
+        common.write_buckets(kept, scratch, batch_id, versions, touched)
+
+    write(0, [(1, 5)], [5])
+    write(1, [(2, 5)], [5])
+    write(1, [(2, 5)], [5])  # as after a failure
+    write(2, [(3, 6)], [6])
+    versions = common.bucket_versions(spark, scratch)
+    assert versions == {5: 1, 6: 2}
+    assert sorted(r.v for r in common.read_buckets(spark, scratch, versions, "v int").collect()) == [1, 2, 3]
+
+
+def test_targets_stay_right_in_any_order_of_arrival(spark, scratch):
+    from recordflow.operators import runs
+    from recordflow.streaming import logs
+
+    # Made-up attempts of one target, with records that arrive before or after their attempt.
+    modes = ["error", "append", "publish", "overwrite", "append", "publish", "ignore", "append"]
+    attempts = [
+        (n, 1, "t", mode, "failed" if n == 4 else "succeeded", datetime(2026, 3, 1), datetime(2026, 3, 1, n), None)
+        for n, mode in enumerate(modes)
+    ]
+    records = [(n, 1, part, f"k{n}", None if n == 5 else "v") for n in range(len(modes)) for part in ("p", None, "")[: 1 + n % 3]]
+    runs_df = spark.createDataFrame(attempts, logs.JOB_RUN_SCHEMA)
+    records_df = spark.createDataFrame(records, logs.RUN_RECORD_SCHEMA)
+    events = logs.run_events(runs_df, records_df)
+    src, out = f"{scratch}/in", f"{scratch}/targets"
+    for part in range(4):
+        events.where(F.pmod(F.xxhash64("event", "run_id", "part_key"), F.lit(4)) == part).coalesce(1).write.mode("append").parquet(src)
+        logs.maintain_targets(common.read_stream(spark, src, events.schema), out, f"{scratch}/_checkpoint")
+        seen = spark.read.parquet(src)
+        seen_runs, seen_records = (seen.where(f"event = '{e}'") for e in ("attempt", "record"))
+        want = runs.final_records(seen_runs.select(*runs_df.columns), seen_records.select(*records_df.columns))
+        assert _rows(logs.read_targets(spark, out)) == _rows(want)
