@@ -14,7 +14,7 @@ from recordflow.operators import balance, ordering, pairs
 from recordflow.operators.lookups import broadcast_if_small
 from recordflow.operators.sinks import write_quarantine
 from recordflow.plans.sort_job import sort_lines
-from recordflow.session import checkpointed, table, work_dir
+from recordflow.session import checkpointed, stored, table, work_dir
 
 SORT_SHARDS = 3  # shards of the sort job's report
 LOAD_SHARDS = 64  # shards for the shard-load study
@@ -230,7 +230,7 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     the separator before it in the file, and a separator takes the key of the
     line after it, so misplaced lines show.
 
-    Files are read in splits; each learns from a
+    Files are read in splits, once, and their lines stored: a second reading could find other splits.  Each learns from a
     small table of splits how far back the last separator lies and which key the next split starts with.
     """
     is_separator = F.col("line") == ordering.SEPARATOR
@@ -241,6 +241,7 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("at"),
         F.col("value").alias("line"),
     )
+    lines = stored(lines, "report-lines")
     splits = lines.withColumn("key", key).groupBy("shard", "split").agg(
         F.count("*").alias("lines"),
         F.min("at").alias("first"),

@@ -62,6 +62,18 @@ def table(spark: SparkSession, base: str, name: str):
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def stored(df, name: str):
+    """``df`` as written to a new folder for job ``name`` and read back.
+
+    For rows that are read more than once and would not come out alike each
+    time, such as lines numbered by the split that Spark read them in: splits
+    change with the executors at hand.  Later passes read only the columns they need.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df):
     """``df.checkpoint()`` into the session's shared checkpoint folder (set up if needed).
 

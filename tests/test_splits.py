@@ -87,6 +87,29 @@ def test_reports_do_not_depend_on_splits(spark, scratch, split_bytes):
     assert Counter(map(tuple, read_report(spark, scratch).collect())) == whole
 
 
+def test_splits_may_change_after_reading(spark, scratch, split_bytes):
+    """As when executors join or leave between two jobs."""
+    lines = [f"{i}\t{i * i}" for i in range(300)]
+    Path(scratch, "lines").mkdir()
+    Path(scratch, "lines", "part-00000.txt").write_text("\n".join(["-" * 48, *lines]) + "\n")
+    quoted = spark.createDataFrame([(str(i), 'a "b"\r\n' * (i % 4)) for i in range(200)], "id string, text string")
+    delimited.export_delimited(quoted.coalesce(1), f"{scratch}/csv", "DEFAULT")
+    write_ordered_lines(spark.createDataFrame([("f", 0, t) for t in lines], "folder string, file int, line string"), f"{scratch}/o", ["line"])
+    readers = [
+        lambda: read_report(spark, f"{scratch}/lines"),
+        lambda: read_file_lines(spark, f"{scratch}/lines"),
+        lambda: delimited.read_delimited(spark, f"{scratch}/csv", "DEFAULT", quoted.columns),
+        lambda: read_ordered_lines(spark, f"{scratch}/o"),
+    ]
+    for read in readers:
+        split_bytes(1 << 27)
+        want = Counter(map(tuple, read().collect()))
+        split_bytes(500)
+        df = read()
+        split_bytes(170)
+        assert Counter(map(tuple, df.collect())) == want
+
+
 def test_a_mark_at_the_start_of_a_line_stays(spark, scratch):
     texts = ["\ufefffirst", "\ufeff\ufeffsecond", "third\ufeff", "\ufeff"]
     lines = spark.createDataFrame([(t,) for t in texts], "line string")
