@@ -157,7 +157,8 @@ def total_order_sort(spark: SparkSession, base: str) -> DataFrame:
     """Sort all pairs into 16 ordered shard files and return the rows as read back."""
     from recordflow.operators import ranges
 
-    placed = ranges.total_order_sort(valid_pairs(spark, base), RANGE_SHARDS)
+    parsed = stored(valid_pairs(spark, base), "parsed-pairs")  # read for the bounds and for the sort
+    placed = ranges.total_order_sort(parsed, RANGE_SHARDS)
     out = work_dir(spark, "total-order")
     placed.select("first_key", "second_key", "shard").write.mode("error").parquet(out)
     return spark.read.parquet(out)
