@@ -54,8 +54,8 @@ def export_delimited(
     write_lines(records, path, "value", mode, lineSep=d.record_end)
 
 
-def quoted_records(spark: SparkSession, path: str, record_end: str = "\r\n") -> DataFrame:
-    """``record`` for every record of quoted text files, whose fields may hold record ends.
+def quoted_records(spark: SparkSession, path: str | list[str], record_end: str = "\r\n") -> DataFrame:
+    """``path`` of the file and ``record`` for every record of quoted text files, whose fields may hold record ends.
 
     Files are read in splits.  A record end counts only where an even number of
     quotes precedes it in the file; each split learns from the sums of the splits before it
@@ -68,8 +68,8 @@ def quoted_records(spark: SparkSession, path: str, record_end: str = "\r\n") ->
     parts = placed.where(~whole).groupBy("path", F.expr("opened div 2")).agg(
         F.sort_array(F.collect_list(F.struct("place", "value"))).alias("parts")
     )
-    joined = parts.select(F.array_join("parts.value", record_end).alias("record"))
-    return placed.where(whole).select(F.col("value").alias("record")).union(joined)
+    joined = parts.select("path", F.array_join("parts.value", record_end).alias("record"))
+    return placed.where(whole).select("path", F.col("value").alias("record")).union(joined)
 
 
 def read_delimited(spark: SparkSession, path: str, dialect_name: str, columns: list[str]) -> DataFrame:
@@ -117,3 +117,27 @@ def write_all_dialects(records: DataFrame, path: str, mode: str = "error") -> No
     )
     lines = records.select("dialect", F.concat(F.col("record"), ends).alias("value"))
     save(lines, path, "text", mode, lineSep="\n", partitionBy="dialect")
+
+
+def read_all_dialects(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """``dialect`` and the text fields of every record that :func:`write_all_dialects` wrote under ``path``.
+
+    Fields are parsed as by :func:`read_delimited`.  Quoted dialects end their records
+    alike, so the files of all of them are read and put together in one pass.
+    """
+    quoted = [d for d in DIALECTS.values() if d.quoted]
+    (record_end,) = {d.record_end for d in quoted}
+    records = quoted_records(spark, [f"{path}/dialect={d.name}" for d in quoted], record_end)
+    named = records.select(F.regexp_extract("path", "^.*/dialect=([^/]+)/", 1).alias("dialect"), "record")
+    fields = F.coalesce(
+        *[
+            F.when(F.col("dialect").isin([d.name for d in quoted if d.delimiter == end]), quoted_fields(F.col("record"), end))
+            for end in sorted({d.delimiter for d in quoted})
+        ]
+    )
+    back = named.select("dialect", fields.alias("_f")).select("dialect", *[F.col("_f")[i].alias(c) for i, c in enumerate(columns)])
+    for d in DIALECTS.values():
+        if not d.quoted:
+            plain = read_delimited(spark, f"{path}/dialect={d.name}", d.name, columns)
+            back = back.union(plain.select(F.lit(d.name), *columns))
+    return back

@@ -54,14 +54,10 @@ def csv_byte_identical_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_delimited_roundtrip(spark: SparkSession, base: str) -> DataFrame:
-    """Write every dialect in one job, parse each folder back and return the fields as text."""
+    """Write every dialect in one job, parse them back and return the fields as text."""
     out = work_dir(spark, "delimited-roundtrip")
     delimited.write_all_dialects(delimited.all_dialect_records(customers(spark, base)), out)
-    parts = []
-    for name in delimited.dialect_names():
-        back = delimited.read_delimited(spark, f"{out}/dialect={name}", name, CUSTOMER_COLUMNS)
-        parts.append(back.select(F.lit(name).alias("dialect"), *CUSTOMER_COLUMNS))
-    return reduce(DataFrame.unionByName, parts)
+    return delimited.read_all_dialects(spark, out, CUSTOMER_COLUMNS)
 
 
 def write_key_values(spark: SparkSession, base: str, sep: str = "\t") -> DataFrame:
