@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.tokens import BAD_FIRST, BAD_SECOND, BLANK, VALID, classify_pairs
+from recordflow.session import stored
 
 
 def keep_rows(df: DataFrame, keep, cols) -> DataFrame:
@@ -53,6 +54,19 @@ def quarantine_pair_lines(df: DataFrame, col: str = "line") -> DataFrame:
     return keep_rows(classified, F.col("reason").isin(BAD_FIRST, BAD_SECOND), cols)
 
 
+def pairs_and_quarantine(df: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """The keys of valid lines and, as :func:`quarantine_pair_lines` gives them, the malformed lines, from one pass.
+
+    The pass stores two numbers for each valid line and the text of malformed ones only.
+    """
+    malformed = F.struct(*df.columns, F.col("status").alias("reason"))
+    malformed = F.when(F.col("status").isin(BAD_FIRST, BAD_SECOND), malformed).alias("malformed")
+    kept = keep_rows(classify_pairs(df, col), F.col("status") != BLANK, ["first_key", "second_key", malformed])
+    rows = stored(kept, "parsed-lines")
+    valid = rows.where("malformed is null").select("first_key", "second_key")
+    return valid, rows.where("malformed is not null").select("malformed.*")
+
+
 def line_counts(df: DataFrame, col: str = "line") -> DataFrame:
     """Per ``(src_file, byte_offset)``: deliveries and blank, malformed, valid counts."""
     status = F.col("status")

@@ -38,14 +38,17 @@ def sort_lines(
 
     Keys are placed by the multiply-by-127 rule, or by ``with_shard``, which adds a column ``shard`` to the pairs.
     """
-    ignored = check_mode(mode) == "ignore" and path_exists(lines.sparkSession, output_path)
-    parsed = pairs.parse_int_pairs(lines.select("line"), strict=strict)
+    kept = check_mode(mode) in ("ignore", "errorifexists") and path_exists(lines.sparkSession, output_path)
+    aside = not strict and not kept
+    if aside:
+        parsed, bad = pairs.pairs_and_quarantine(lines)
+    else:
+        parsed = pairs.parse_int_pairs(lines.select("line"), strict=strict)
     if with_shard:
         report = ordering.grouped_report(with_shard(parsed), "first_key", "second_key", shards, shard="shard")
     else:
         report = ordering.grouped_report(parsed, "first_key", "second_key", shards)
     write_report(report, output_path, mode=mode)  # refuses an existing target before anything is written
-    if not strict and not ignored:
-        bad = pairs.quarantine_pair_lines(lines)
+    if aside:
         save(bad, f"{output_path.rstrip('/')}_quarantine", "json", "append")
     return report
