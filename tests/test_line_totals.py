@@ -1,6 +1,7 @@
 """Totals of pair files hold a short row for each stretch of a file, not one for every line."""
 
 import datetime
+import re
 
 from pyspark.sql import functions as F
 
@@ -25,3 +26,11 @@ def test_file_totals_hold_no_row_for_every_line(spark):
     lines = spark.createDataFrame(_file("a", range(0, 80_000, 8)), SCHEMA)
     held = pairs.by_stretch(lines, F.count("*").alias("n_rows")).agg(F.count("*"), F.sum("n_rows"), F.sum("n_lines"))
     assert tuple(held.first()) == (157, 10_000, 10_000)
+
+
+def test_summary_counts_lines_of_repeated_deliveries_once(spark):
+    rows = 2 * _file("a", range(0, 4000, 8)) + _file("b", [0, 2**33], "1 x") + _file("b", [5], "")
+    got = pairs.pair_lines_summary(spark.createDataFrame(rows, SCHEMA).repartition(3))
+    assert tuple(got.first()) == (1003, 503, 2, 1, 2, 1000)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "keys=[src_file#" in plan and not re.search(r"keys=\[src_file#\d+, byte_offset#", plan)  # no group for every line
