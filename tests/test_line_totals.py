@@ -34,3 +34,10 @@ def test_summary_counts_lines_of_repeated_deliveries_once(spark):
     assert tuple(got.first()) == (1003, 503, 2, 1, 2, 1000)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "keys=[src_file#" in plan and not re.search(r"keys=\[src_file#\d+, byte_offset#", plan)  # no group for every line
+
+
+def test_late_files_count_lines_without_a_group_for_each(spark):
+    rows = 2 * _file("in/batch=20260303/a", range(0, 4000, 8)) + _file("in/batch=20260305/b", [0])
+    got = pairs.late_pair_files(spark.createDataFrame(rows, SCHEMA).repartition(3))
+    assert [tuple(r) for r in got.collect()] == [("in/batch=20260303/a", datetime.date(2026, 3, 3), DAY, 2, 500)]
+    assert not re.search(r"keys=\[src_file#\d+, byte_offset#", got._jdf.queryExecution().executedPlan().toString())
