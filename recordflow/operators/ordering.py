@@ -1,19 +1,25 @@
 """Sharding, secondary sort and grouped reports.
 
 The sort job routes every key to an output shard, orders each group by its
-value and writes one report per shard.  Here that is one exchange: rows are
-placed on their shard with ``repartitionById`` and sorted inside the
-partition; windows partitioned by ``(shard, key)`` reuse that placement and
-order, so numbering the rows of a group costs no second shuffle.
+value and writes one report per shard.  Here rows are sorted in ranges, by as
+many tasks as there are, and travel to their shard's task as lists of sorted values;
+windows partitioned by ``(shard, key)`` reuse that placement and order.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.shard import shard_of
 from recordflow.session import checkpointed
+from recordflow.tasks import ship_by_value
+
+ship_by_value(__name__)
 
 SEPARATOR = "-" * 48  # the line written before each group of the report
 
@@ -118,6 +124,21 @@ def shard_load(df: DataFrame, key: str, n: int) -> DataFrame:
     )
 
 
+def _packed(key: str):
+    """Task function: sorted rows with the values of neighbouring rows of one key in a list."""
+
+    def run(batches):
+        for batch in batches:
+            if len(batch):
+                ends = pc.run_end_encode(batch.column(key)).run_ends.to_numpy()
+                starts = np.concatenate([[0], ends])
+                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), batch.column(2))
+                firsts = batch.select([0, 1]).take(pa.array(starts[:-1]))
+                yield pa.RecordBatch.from_arrays([*firsts.columns, lists], names=["shard", key, "_values"])
+
+    return run
+
+
 def grouped_report(
     df: DataFrame, key: str, value: str, shards: int = 1, separator: str = SEPARATOR, shard: str | None = None
 ) -> DataFrame:
@@ -128,25 +149,24 @@ def grouped_report(
     Partition ``i`` of the result holds exactly shard ``i``, in report order,
     so writing it as text gives one report file per shard.  Keys are placed by the
     multiply-by-127 rule, or by the column ``shard`` names.
+
+    Pairs are sorted in ranges by many tasks.  A shard's own task only puts short lists of sorted values in order.
     """
-    placed = (
-        df.withColumn("shard", F.col(shard) if shard else shard_of(F.col(key), shards))
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions("shard", key, value)
-    )
-    window = Window.partitionBy("shard", key).orderBy(value)
-    numbered = placed.withColumn("_no", F.row_number().over(window).cast("bigint"))
-    text = F.concat(F.col(key).cast("string"), F.lit("\t"), F.col(value).cast("string"))
-    entries = F.when(
-        F.col("_no") == 1,
-        F.array(
-            F.struct(F.lit(0).cast("bigint").alias("line_no"), F.lit(separator).alias("line")),
-            F.struct(F.col("_no").alias("line_no"), text.alias("line")),
-        ),
-    ).otherwise(F.array(F.struct(F.col("_no").alias("line_no"), text.alias("line"))))
-    return numbered.select("shard", key, F.explode(entries).alias("_e")).select(
-        "shard", key, "_e.line_no", "_e.line"
-    )
+    pairs = df.select((F.col(shard) if shard else shard_of(F.col(key), shards)).alias("shard"), key, value)
+    ranged = pairs.repartitionByRange("shard", key, value).sortWithinPartitions("shard", key, value)
+    kinds = [pairs.schema[name].dataType.simpleString() for name in ("shard", key, value)]
+    lists = ranged.mapInArrow(_packed(key), f"shard {kinds[0]}, `{key}` {kinds[1]}, _values array<{kinds[2]}>")
+    order = ["_first", "_last"]
+    ends = lists.withColumns({"_first": F.get("_values", F.lit(0)), "_last": F.element_at("_values", -1)})
+    placed = ends.repartitionById(shards, "shard").sortWithinPartitions("shard", key, *order)
+    earlier = Window.partitionBy("shard", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.withColumn("_before", F.sum(F.size("_values")).over(earlier))
+    is_first = F.col("_before").isNull()
+    line = F.concat(F.col(key).cast("string"), F.lit("\t"), F.col("_value").cast("string"))
+    entries = F.when(is_first, F.concat(F.array(F.lit(None).cast(kinds[2])), "_values")).otherwise(F.col("_values"))
+    numbered = before.select("shard", key, F.coalesce(F.col("_before") + 1, F.lit(0)).alias("_start"), F.posexplode(entries).alias("_at", "_value"))
+    line_no = F.col("_start") + F.col("_at")
+    return numbered.select("shard", key, line_no.alias("line_no"), F.when(line_no == 0, F.lit(separator)).otherwise(line).alias("line"))
 
 
 def report_shard_sizes(df: DataFrame, key: str, value: str, shards: int) -> DataFrame:
